@@ -1,11 +1,17 @@
 """Joins against small tables, broadcast only behind a size check.
 
 A broadcast copies one side to every executor, so it is only safe for a side
-whose size is known to be small. ``broadcast_if_small`` measures the side
-(rows and bytes, reading at most ``max_rows + 1`` rows) and adds the hint only
-when both bounds hold. Otherwise the side is joined as is: Spark plans a
-shuffle join and adaptive execution may still switch to a broadcast once it
-has measured the shuffled data.
+whose size is known to be small. Two checks are used:
+
+* Sides read straight from a configuration table are measured up front by
+  ``broadcast_if_small`` (rows and bytes, reading at most ``max_rows + 1``
+  rows) and get the broadcast hint only when both bounds hold.
+* Sides derived from the hit log (per-campaign counts, totals, the active
+  campaigns) are joined without a hint: measuring them first would run the
+  hit scan twice. Adaptive execution measures their shuffle output when it
+  is produced and switches to a broadcast only below
+  ``spark.sql.adaptive.autoBroadcastJoinThreshold``; above it the join stays
+  a sort-merge join.
 """
 
 from __future__ import annotations

@@ -31,7 +31,8 @@ def raw_proposals(rows: DataFrame, goal: float = GOAL_PCT) -> DataFrame:
 
 def with_completion(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach contract and month completion from every totals row of the campaign (NULL if none)."""
-    return rows.join(broadcast_if_small(totals.select("campaign", "contract_pct", "mtd_pct")), "campaign", "left")
+    # Totals come from the hit scan; adaptive execution decides the join (see operators.joins).
+    return rows.join(totals.select("campaign", "contract_pct", "mtd_pct"), "campaign", "left")
 
 
 def maxed_out_flags(rows: DataFrame, maxed_out: DataFrame) -> DataFrame:

@@ -91,7 +91,8 @@ def report_projection(snapshot: DataFrame) -> DataFrame:
 
 def distinct_snapshot(snapshot: DataFrame, active: DataFrame) -> DataFrame:
     """Deduplicated report projection of active rows at the report's levels."""
-    rows = semi_join_small(projection_level_filter(snapshot), active.select("campaign"), "campaign")
+    # ``active`` comes from the hit scan: no up-front measurement (see operators.joins).
+    rows = projection_level_filter(snapshot).join(active.select("campaign").distinct(), "campaign", "left_semi")
     return report_projection(rows).distinct()
 
 

@@ -2,7 +2,7 @@
 
 Counts come from the session rollup (one row per campaign) and are attached
 to report rows by a join on the campaign; the count table holds one row per
-campaign, so it is broadcast when its measured size allows.
+campaign, so adaptive execution broadcasts it once its size is measured.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacewise.functions.numeric import percent
-from pacewise.operators.joins import broadcast_if_small
 
 TOTALS_COLUMNS = ["campaign", "contracted_total", "contract_pct", "month_sessions", "monthly_target", "mtd_pct"]
 
@@ -33,7 +32,8 @@ def mtd_pct_col() -> Column:
 
 
 def _with_counts(df: DataFrame, counts: DataFrame, cols: list[str]) -> DataFrame:
-    return df.join(broadcast_if_small(counts.select("campaign", *cols)), "campaign", "left")
+    # Counts come from the hit scan; adaptive execution decides the join (see operators.joins).
+    return df.join(counts.select("campaign", *cols), "campaign", "left")
 
 
 def contract_completion(rows: DataFrame, counts: DataFrame) -> DataFrame:

@@ -1,10 +1,15 @@
 """The pacing report: monitoring rows, campaign totals and the quick guide.
 
 ``PacingReport`` builds every output of one report from one set of inputs.
-Shared pieces (the session counts, the monitoring rows, the totals) are
-built once and reused by every output that needs them; with
-``materialize=True`` they are checkpointed to the shared folder, so each is
-computed exactly once and a lost executor does not recompute the hit scan.
+The hit log is read once, by the session rollup; the active campaigns, the
+lifetime and the month counts all come from it. The rollup (one row per
+campaign) and the monitoring rows (snapshot-sized) are kept for reuse:
+persisted by default, or checkpointed to the shared folder with
+``materialize=True``, so a lost executor does not recompute the hit scan.
+
+``share_scan=False`` suits outputs that need the active campaigns but no
+counts (the monitoring rows alone): they then come from a cheaper scan of
+distinct hit campaign names.
 """
 
 from __future__ import annotations
@@ -43,6 +48,7 @@ class PacingReport:
         preset: str | None = None,
         goal: float = GOAL_PCT,
         materialize: bool = False,
+        share_scan: bool = True,
     ):
         self.t = tables
         self.as_of = as_of
@@ -50,11 +56,12 @@ class PacingReport:
         self.preset = preset
         self.goal = goal
         self.materialize = materialize
+        self.share_scan = share_scan
         if materialize:
             ensure_checkpoint_dir(tables.spark)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.materialize else df
+        return df.checkpoint(eager=True) if self.materialize else df.persist()
 
     # -- shared pieces -------------------------------------------------
     @cached_property
@@ -68,8 +75,8 @@ class PacingReport:
 
     @cached_property
     def active(self) -> DataFrame:
-        """Monitored campaigns with any hit; read off the counts when they are materialized."""
-        if self.materialize:
+        """Monitored campaigns with any hit, read off the session rollup when the scan is shared."""
+        if self.share_scan:
             return self.counts.select("campaign")
         return hit_ops.active_campaigns(self.hits, self.t.snapshot)
 
