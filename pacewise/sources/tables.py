@@ -74,13 +74,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one input table as a stream of the files that land for it.
 
-    The source watches ``root`` for files named like ``<name>.parquet``, so new
-    files (or a folder of parts under that name) are picked up as they arrive.
+    The source watches ``root`` for files named ``<name>*.parquet`` (for
+    example ``campaign_hits.parquet`` or ``campaign_hits-20240215T0600.parquet``)
+    and reads each new file once, in the order they arrive.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root.rstrip("/"))
 
 
 class Tables:
