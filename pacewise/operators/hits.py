@@ -128,22 +128,39 @@ def daily_sessions(hits: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_sessions(hits: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As ``daily_sessions`` with sessions estimated by HyperLogLog++ (relative error ``rsd``)."""
+# Sketch size for approximate session counts: 2^16 registers once a group is
+# large (relative standard error about 0.4%); small groups keep an exact list
+# of hashed keys, so their estimates are exact in practice.
+SKETCH_LG_K = 16
+
+
+def approx_sessions(session_key) -> F.Column:
+    """Approximate distinct sessions with a mergeable HLL sketch.
+
+    Keys are hashed to 64 bits first, because the sketch skips empty text
+    while the empty string is a session here; NULL keys stay NULL and are
+    not counted.
+    """
+    hashed = F.when(session_key.isNotNull(), F.xxhash64(session_key))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_LG_K))
+
+
+def approx_daily_sessions(hits: DataFrame) -> DataFrame:
+    """As ``daily_sessions`` with sessions estimated by a sketch: no per-session shuffle."""
     dated = hits.where(F.col("campaign").isNotNull() & F.col("hit_date").isNotNull())
     return dated.groupBy("campaign", "hit_date").agg(
         F.count_distinct("hit_id").alias("hits"),
-        F.approx_count_distinct("session_key", rsd).alias("approx_sessions"),
+        approx_sessions(F.col("session_key")).alias("approx_sessions"),
     )
 
 
-def approx_lifetime_sessions(hits: DataFrame, snapshot: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Lifetime sessions estimated by HyperLogLog++; one sketch pass, no per-session shuffle.
+def approx_lifetime_sessions(hits: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Lifetime sessions estimated by a sketch per campaign; partial sketches merge before the shuffle.
 
     Not for the 100% stop, which needs exact counts.
     """
     monitored = _monitored(hits.select("campaign", "session_key"), snapshot)
-    return monitored.groupBy("campaign").agg(F.approx_count_distinct("session_key", rsd).alias("approx_sessions"))
+    return monitored.groupBy("campaign").agg(approx_sessions(F.col("session_key")).alias("approx_sessions"))
 
 
 def monthly_sessions_history(hits: DataFrame, snapshot: DataFrame) -> DataFrame:
