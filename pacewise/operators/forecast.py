@@ -26,7 +26,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacewise.functions.dates import month_bounds
+from pacewise.functions.dates import month_bounds, utc_hour, utc_weekday
 from pacewise.functions.numeric import nan_to_null, safe_divide
 from pacewise.operators.hits import monitored_campaigns
 from pacewise.operators.joins import semi_join_small
@@ -67,7 +67,7 @@ def monitor_forecast(hits: DataFrame, snapshot: DataFrame, as_of: dt.date, monit
     window_start = as_of - dt.timedelta(days=LOOKBACK_DAYS - 1)
     business = monitor == MONITOR_10H
     if business:
-        in_units = F.weekday("first_ts").isin(*BUSINESS_DAYS) & F.hour("first_ts").isin(*BUSINESS_HOURS)
+        in_units = utc_weekday(F.col("first_ts")).isin(*BUSINESS_DAYS) & utc_hour(F.col("first_ts")).isin(*BUSINESS_HOURS)
         window_units = _weekdays(window_start, as_of) * len(BUSINESS_HOURS)
         remaining = _weekdays(as_of + dt.timedelta(days=1), month_end) * len(BUSINESS_HOURS)
         unit = "business hour"

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacewise.functions.dates import datekey_to_date, month_bounds
+from pacewise.functions.dates import datekey_to_date, month_bounds, utc_day
 from pacewise.operators import config, forecast, geo, hits as hit_ops, snapshot as snap, totals as tot
 from pacewise.plans import loads
 from pacewise.plans.report import PacingReport, order_guide, order_rows
@@ -38,7 +38,7 @@ TOP_K = 20
 
 def report_as_of(snapshot: DataFrame) -> dt.date:
     """Day of the latest snapshot refresh."""
-    return snapshot.agg(F.max(F.to_date("refreshed_at")).alias("d")).first()["d"]
+    return snapshot.agg(F.max(utc_day(F.col("refreshed_at"))).alias("d")).first()["d"]
 
 
 def _report(spark: SparkSession, root: str, **kw) -> PacingReport:
@@ -93,7 +93,7 @@ def snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
     current = None
     for i, day in enumerate(sorted(loads.refresh_days(snapshot), reverse=True)):
         target = f"{out}/current/v={i}"
-        batch = snapshot.where(F.to_date("refreshed_at") == F.lit(day))
+        batch = snapshot.where(utc_day(F.col("refreshed_at")) == F.lit(day))
         loads.upsert_snapshot(spark, current, batch, target)
         current = target
     if current is None:

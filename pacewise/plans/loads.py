@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pacewise.functions.dates import datekey_is_valid, datekey_to_date
+from pacewise.functions.dates import datekey_is_valid, datekey_to_date, utc_day
 from pacewise.operators.snapshot import latest_refresh, snapshot_typed
 from pacewise.sources.sinks import log_step, logged_steps, read_if_exists
 from pacewise.sources.tables import SCHEMAS, check_schema
@@ -46,30 +46,33 @@ def reject_reason() -> Column:
     )
 
 
-def clean_hits(raw: DataFrame, files_per_day: int = 1) -> DataFrame:
+def clean_hits(raw: DataFrame) -> DataFrame:
     """One row per valid hit_id, typed and renamed; replays collapse to one row.
 
-    Rows are shuffled once, on (hit_date, bucket of hit_id): replays share
-    both, so they meet in one task and are removed there, and each day's rows
-    land in ``files_per_day`` tasks, which bounds the files written per day.
+    Deduplication shuffles on hit_id, which is spread evenly whatever the
+    campaigns or days; partial aggregation drops replays before the shuffle.
     """
     valid = raw.where(F.col("group_name").isNotNull() & datekey_is_valid(F.col("datekey")))
-    keyed = valid.select(
+    return valid.dropDuplicates(["hit_id"]).select(
         "hit_id",
         F.col("group_name").alias("campaign"),
         F.col("portal_session_key").alias("session_key"),
         datekey_to_date(F.col("datekey")).alias("hit_date"),
         "hit_ts",
         "loaded_at",
-        F.pmod(F.xxhash64("hit_id"), F.lit(files_per_day)).alias("_bucket"),
-    )
-    return (
-        keyed.repartition("hit_date", "_bucket")
-        .dropDuplicates(["hit_date", "_bucket", "hit_id"])
-        .select(*CLEAN_COLUMNS)
     )
 
 
+def by_day(clean: DataFrame, *more: str) -> DataFrame:
+    """Shuffle rows to writers by day (and ``more``) with the rebalance hint.
+
+    Adaptive execution splits a day too large for one task and merges small
+    days, so each day is written as a few files of bounded size even when one
+    day holds a large share of all hits.
+    """
+    return clean.hint("rebalance", *more, "hit_date")
+
+
 def rejected_hits(raw: DataFrame) -> DataFrame:
     """Every raw row that cannot be loaded, repeats kept, with its reason."""
     return raw.select("hit_id", "group_name", "datekey", reject_reason().alias("reason")).where(
@@ -78,10 +81,10 @@ def rejected_hits(raw: DataFrame) -> DataFrame:
 
 
 # -- full load -----------------------------------------------------------
-def load_hit_log(raw: DataFrame, table_path: str, rejects_path: str, files_per_day: int = 1) -> None:
+def load_hit_log(raw: DataFrame, table_path: str, rejects_path: str) -> None:
     """Replace the clean hit table (partitioned by hit_date) and the quarantine."""
     check_schema(raw.schema, SCHEMAS["campaign_hits"], "campaign_hits")
-    clean_hits(raw, files_per_day).write.mode("overwrite").partitionBy("hit_date").parquet(table_path)
+    by_day(clean_hits(raw)).write.mode("overwrite").partitionBy("hit_date").parquet(table_path)
     rejected_hits(raw).write.mode("overwrite").parquet(rejects_path)
 
 
@@ -95,7 +98,7 @@ SLICED_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("load_day", T.
 
 def arrival_days(raw: DataFrame) -> list[dt.date]:
     """The UTC days of ``loaded_at``, in order: one per slice."""
-    rows = raw.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()
+    rows = raw.select(utc_day(F.col("loaded_at")).alias("d")).distinct().orderBy("d").collect()
     return [r["d"] for r in rows]
 
 
@@ -104,7 +107,7 @@ def arrival_slices(raw: DataFrame, days: list[dt.date]) -> DataFrame:
     first = dt.datetime.combine(min(days), dt.time(), dt.timezone.utc)
     last = dt.datetime.combine(max(days), dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
     window = (F.col("loaded_at") >= F.lit(first)) & (F.col("loaded_at") < F.lit(last))
-    return raw.where(window).withColumn("load_day", F.to_date("loaded_at")).where(F.col("load_day").isin(*days))
+    return raw.where(window).withColumn("load_day", utc_day(F.col("loaded_at"))).where(F.col("load_day").isin(*days))
 
 
 def _pending(spark: SparkSession, raw: DataFrame, log_path: str, max_slices: int | None) -> list[list[dt.date]]:
@@ -116,7 +119,7 @@ def _pending(spark: SparkSession, raw: DataFrame, log_path: str, max_slices: int
     return [days[i : i + size] for i in range(0, len(days), size)]
 
 
-def merge_hit_slices(spark: SparkSession, raw: DataFrame, days: list[dt.date], table_path: str, rejects_path: str, files_per_day: int = 1) -> None:
+def merge_hit_slices(spark: SparkSession, raw: DataFrame, days: list[dt.date], table_path: str, rejects_path: str) -> None:
     """Merge the slices of ``days`` into the clean table by hit_id; known hit_ids stay as they are.
 
     Each slice owns the ``load_day=<day>`` partitions and they are replaced
@@ -125,27 +128,14 @@ def merge_hit_slices(spark: SparkSession, raw: DataFrame, days: list[dt.date], t
     slices are removed with an anti-join on (hit_date, hit_id).
     """
     piece = arrival_slices(raw, days)
-    new = (
-        piece.where(F.col("group_name").isNotNull() & datekey_is_valid(F.col("datekey")))
-        .select(
-            "hit_id",
-            F.col("group_name").alias("campaign"),
-            F.col("portal_session_key").alias("session_key"),
-            datekey_to_date(F.col("datekey")).alias("hit_date"),
-            "hit_ts",
-            "loaded_at",
-            "load_day",
-            F.pmod(F.xxhash64("hit_id"), F.lit(files_per_day)).alias("_bucket"),
-        )
-        .repartition("hit_date", "_bucket")
-        .dropDuplicates(["hit_date", "_bucket", "hit_id"])
-    )
+    # Replays share their arrival time, so all copies of a hit are in one slice.
+    new = clean_hits(piece).withColumn("load_day", utc_day(F.col("loaded_at")))
     loaded = read_if_exists(spark, table_path, SLICED_SCHEMA)
     if loaded is not None:
         others = loaded.where(~F.col("load_day").isin(*days)).select("hit_date", "hit_id")
         new = new.join(others, ["hit_date", "hit_id"], "left_anti")
     (
-        new.select(*CLEAN_COLUMNS, "load_day")
+        by_day(new.select(*CLEAN_COLUMNS, "load_day"), "load_day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_day", "hit_date")
@@ -168,7 +158,6 @@ def merge_hit_log(
     rejects_path: str,
     log_path: str,
     max_slices: int | None = None,
-    files_per_day: int = 1,
 ) -> list[dt.date]:
     """Merge every slice after the last one logged; returns the slices merged now.
 
@@ -178,7 +167,7 @@ def merge_hit_log(
     check_schema(raw.schema, SCHEMAS["campaign_hits"], "campaign_hits")
     merged = []
     for group in _pending(spark, raw, log_path, max_slices):
-        merge_hit_slices(spark, raw, group, table_path, rejects_path, files_per_day)
+        merge_hit_slices(spark, raw, group, table_path, rejects_path)
         log_step(spark, log_path, *[day.isoformat() for day in group])
         merged.extend(group)
     return merged
@@ -271,7 +260,7 @@ def load_snapshot(snapshot: DataFrame, table_path: str) -> None:
 
 
 def refresh_days(snapshot: DataFrame) -> list[dt.date]:
-    rows = snapshot.select(F.to_date("refreshed_at").alias("d")).distinct().orderBy("d").collect()
+    rows = snapshot.select(utc_day(F.col("refreshed_at")).alias("d")).distinct().orderBy("d").collect()
     return [r["d"] for r in rows]
 
 
