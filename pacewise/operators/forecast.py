@@ -111,3 +111,35 @@ def monitor_forecast(hits: DataFrame, snapshot: DataFrame, as_of: dt.date, monit
         "rate_classification",
         F.when(ratio < low, "Under Pacing").when(ratio > high, "Over Pacing").when(ratio.isNotNull(), "On Pace"),
     )
+
+
+def stored_projection(snapshot: DataFrame, monitor: str) -> DataFrame:
+    """The campaign-level projected engagements of the monitor's latest refresh."""
+    rows = snapshot.where((F.col("monitor_name") == monitor) & F.col("stream_name").isNull())
+    latest = rows.groupBy("campaign").agg(F.max(F.struct("refreshed_at", "projected_engagements")).alias("m"))
+    return latest.select("campaign", F.col("m.projected_engagements").alias("stored_projection"))
+
+
+def forecast_drift(hits: DataFrame, snapshot: DataFrame, as_of: dt.date, monitors=(MONITOR_10H, MONITOR_7D)) -> DataFrame:
+    """Stored against recomputed month-end projection per campaign and monitor.
+
+    drift_pct = (recomputed - stored) / stored x 100, rounded to 2 places;
+    NULL without a stored projection or when it is 0.
+    """
+    parts = []
+    for monitor in monitors:
+        recomputed = monitor_forecast(hits, snapshot, as_of, monitor).select(
+            "campaign", "monitor_name", F.col("projected_engagements").alias("recomputed_projection")
+        )
+        parts.append(recomputed.join(stored_projection(snapshot, monitor), "campaign", "left"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    drift = safe_divide(F.col("recomputed_projection") - F.col("stored_projection"), F.col("stored_projection"))
+    return out.select(
+        "campaign",
+        "monitor_name",
+        "stored_projection",
+        "recomputed_projection",
+        F.round(nan_to_null(drift * F.lit(100.0)), 2).alias("drift_pct"),
+    )

@@ -285,6 +285,12 @@ def monitor_forecast_7d(spark: SparkSession, root: str) -> DataFrame:
     return forecast.monitor_forecast(h, t.snapshot, report_as_of(t.snapshot), snap.MONITOR_7D)
 
 
+def forecast_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Stored month-end projections beside the ones recomputed from the hits, per monitor."""
+    t, h = _hits(spark, root)
+    return forecast.forecast_drift(h, t.snapshot, report_as_of(t.snapshot))
+
+
 # -- totals ----------------------------------------------------------------
 def campaign_totals(spark: SparkSession, root: str) -> DataFrame:
     return tot.order_totals(_report(spark, root).totals)
