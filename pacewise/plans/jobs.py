@@ -414,13 +414,18 @@ def campaign_report_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- geo -------------------------------------------------------------------
+def write_geo_expressions(geo_lists: DataFrame, out_root: str, run_ts: dt.datetime) -> str:
+    """Validate and render every list; write the results under the ``yyyyMMddHHmm`` stamp of ``run_ts``."""
+    path = dataset_path(out_root, run_ts.strftime(GEO_STAMP), "geo_expressions")
+    write_dataset(geo.geo_expressions(geo_lists), path)
+    return path
+
+
 def geo_expressions(spark: SparkSession, root: str) -> DataFrame:
-    """Validate and render every geo list, write the results under a run stamp; returns them."""
+    """Validate and render every geo list, stamped with the newest list's time; returns what was written."""
     t = Tables(spark, root)
     run_ts = t.geo_lists.agg(F.max("created_at").alias("m")).first()["m"] or dt.datetime.now(dt.timezone.utc)
-    path = dataset_path(run_folder(spark, "geo_expressions"), run_ts.strftime(GEO_STAMP), "geo_expressions")
-    write_dataset(geo.geo_expressions(t.geo_lists), path)
-    return read_dataset(spark, path)
+    return read_dataset(spark, write_geo_expressions(t.geo_lists, run_folder(spark, "geo_expressions"), run_ts))
 
 
 def geo_tokens(spark: SparkSession, root: str) -> DataFrame:

@@ -132,8 +132,10 @@ def merge_hit_slices(spark: SparkSession, raw: DataFrame, days: list[dt.date], t
     new = clean_hits(piece).withColumn("load_day", utc_day(F.col("loaded_at")))
     loaded = read_if_exists(spark, table_path, SLICED_SCHEMA)
     if loaded is not None:
-        others = loaded.where(~F.col("load_day").isin(*days)).select("hit_date", "hit_id")
-        new = new.join(others, ["hit_date", "hit_id"], "left_anti")
+        # Only the day partitions the slices touch can hold one of their hits.
+        touched = [r["hit_date"] for r in new.select("hit_date").distinct().collect()]
+        others = loaded.where(F.col("hit_date").isin(*touched) & ~F.col("load_day").isin(*days))
+        new = new.join(others.select("hit_date", "hit_id"), ["hit_date", "hit_id"], "left_anti")
     (
         by_day(new.select(*CLEAN_COLUMNS, "load_day"), "load_day")
         .write.mode("overwrite")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pacewise.plans import jobs
+from tests.conftest import data_dir
 from tests.tables import hit, snap, write_tables
 
 D = dt.date
@@ -46,3 +47,12 @@ def test_totals_order(spark, scratch):
     root = write_tables(spark, scratch, campaign_hits=hits, monitor_output=snapshot)
     order = [(r.campaign, r.contract_pct) for r in jobs.campaign_totals(spark, root).collect()]
     assert order == [("C", 30.0), ("B", 20.0), ("A", 10.0), ("N", None)]
+
+
+def test_report_orders(spark):
+    root = data_dir("odd")
+    rows = [(r.campaign,) for r in jobs.monitoring_table(spark, root).collect()]
+    assert rows == sorted(rows)
+    guide = [(r.category, r.campaign) for r in jobs.quick_guide(spark, root).collect()]
+    keyed = [(c is None, c or "", n) for c, n in guide]
+    assert keyed == sorted(keyed)
