@@ -34,6 +34,8 @@ DEFAULT_CATEGORY = "Oncology"
 LATENESS_HOURS = 24.0
 # Length of the head of the totals sheet.
 TOP_K = 20
+# The daily report run is stamped with the report date at this UTC time.
+REPORT_RUN_TIME = dt.time(6, 0)
 
 
 def report_as_of(snapshot: DataFrame) -> dt.date:
@@ -399,16 +401,17 @@ def write_report(report: PacingReport, out_root: str, stamp: str, fmt: str = "pa
 
 
 def campaign_report_run(spark: SparkSession, root: str) -> DataFrame:
-    """Write the full report under a run stamp taken from the report time; returns row counts.
+    """Write the full report under the run stamp of the report date; returns row counts.
 
-    The shared monitoring rows and session counts are checkpointed once and
-    feed all four outputs.
+    The stamp is ``as_of`` at ``REPORT_RUN_TIME`` (``yyyyMMdd_HHmmss``), so a
+    rerun for the same date replaces the same four datasets. The shared
+    monitoring rows and session counts are checkpointed once and feed all
+    four outputs.
     """
     t = Tables(spark, root)
     as_of = report_as_of(t.snapshot)
     report = PacingReport(t, as_of, materialize=True)
-    run_ts = t.snapshot.agg(F.max("refreshed_at").alias("m")).first()["m"]
-    stamp = run_ts.strftime(REPORT_STAMP) if run_ts else as_of.strftime(REPORT_STAMP)
+    stamp = dt.datetime.combine(as_of, REPORT_RUN_TIME).strftime(REPORT_STAMP)
     paths = write_report(report, run_folder(spark, "campaign_report_run"), stamp)
     return row_counts(spark, paths)
 
