@@ -184,27 +184,27 @@ def distinct_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monitoring_table(spark: SparkSession, root: str) -> DataFrame:
-    return order_rows(_report(spark, root, share_scan=False).monitoring)
+    return order_rows(_report(spark, root, share_scan=False, materialize=False).monitoring)
 
 
 def monitoring_for_category(spark: SparkSession, root: str) -> DataFrame:
-    return order_rows(_report(spark, root, category=DEFAULT_CATEGORY, share_scan=False).rows)
+    return order_rows(_report(spark, root, category=DEFAULT_CATEGORY, share_scan=False, materialize=False).rows)
 
 
 def monitoring_for_preset(spark: SparkSession, root: str) -> DataFrame:
-    return order_rows(_report(spark, root, preset=DEFAULT_PRESET, share_scan=False).rows)
+    return order_rows(_report(spark, root, preset=DEFAULT_PRESET, share_scan=False, materialize=False).rows)
 
 
 def projection_10h(spark: SparkSession, root: str) -> DataFrame:
-    return order_rows(snap.monitor_slice(_report(spark, root, share_scan=False).rows, snap.MONITOR_10H))
+    return order_rows(snap.monitor_slice(_report(spark, root, share_scan=False, materialize=False).rows, snap.MONITOR_10H))
 
 
 def projection_7d(spark: SparkSession, root: str) -> DataFrame:
-    return order_rows(snap.monitor_slice(_report(spark, root, share_scan=False).rows, snap.MONITOR_7D))
+    return order_rows(snap.monitor_slice(_report(spark, root, share_scan=False, materialize=False).rows, snap.MONITOR_7D))
 
 
 def target_disagreements(spark: SparkSession, root: str) -> DataFrame:
-    return snap.target_disagreements(_report(spark, root, share_scan=False).monitoring)
+    return snap.target_disagreements(_report(spark, root, share_scan=False, materialize=False).monitoring)
 
 
 # -- hits and sessions -----------------------------------------------------
@@ -356,7 +356,7 @@ def proposals_all_monitors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def maxed_out_flags(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root, share_scan=False).maxed_out_flags()
+    return _report(spark, root, share_scan=False, materialize=False).maxed_out_flags()
 
 
 def quick_guide(spark: SparkSession, root: str) -> DataFrame:
@@ -387,7 +387,7 @@ def category_pacing_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def campaigns_without_manufacturer(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root, share_scan=False).campaigns_without_manufacturer()
+    return _report(spark, root, share_scan=False, materialize=False).campaigns_without_manufacturer()
 
 
 def write_report(report: PacingReport, out_root: str, stamp: str, fmt: str = "parquet") -> dict[str, str]:

@@ -3,9 +3,11 @@
 ``PacingReport`` builds every output of one report from one set of inputs.
 The hit log is read once, by the session rollup; the active campaigns, the
 lifetime and the month counts all come from it. The rollup (one row per
-campaign) and the monitoring rows (snapshot-sized) are kept for reuse:
-persisted by default, or checkpointed to the shared folder with
-``materialize=True``, so a lost executor does not recompute the hit scan.
+campaign) and the monitoring rows (snapshot-sized) are checkpointed to the
+shared folder (``spark.checkpoint.dir``) and reused by every output: each is
+computed once, a lost executor does not recompute the hit scan, and a later
+report in the same session never sees stale rows, as it could from a cache.
+``materialize=False`` keeps them lazy instead (one query plan, no writes).
 
 ``share_scan=False`` suits outputs that need the active campaigns but no
 counts (the monitoring rows alone): they then come from a cheaper scan of
@@ -47,7 +49,7 @@ class PacingReport:
         category: str | None = None,
         preset: str | None = None,
         goal: float = GOAL_PCT,
-        materialize: bool = False,
+        materialize: bool = True,
         share_scan: bool = True,
     ):
         self.t = tables
@@ -61,7 +63,7 @@ class PacingReport:
             ensure_checkpoint_dir(tables.spark)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.materialize else df.persist()
+        return df.checkpoint(eager=True) if self.materialize else df
 
     # -- shared pieces -------------------------------------------------
     @cached_property

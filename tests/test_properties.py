@@ -83,9 +83,7 @@ def test_month_filter_reaches_the_scan_and_columns_are_pruned(spark):
 def test_report_reads_the_hit_log_once(spark):
     report = PacingReport(Tables(spark, data_dir("sf0.01")), AS_OF)
     leaves = report.quick_guide._jdf.queryExecution().sparkPlan().collectLeaves()
-    nodes = [(leaves.apply(i).nodeName(), leaves.apply(i).toString()) for i in range(leaves.size())]
-    # The guide reads the persisted rollup and monitoring rows, never the hit log itself.
-    assert not [t for n, t in nodes if "InMemory" not in n and "campaign_hits" in t]
-    assert any("InMemory" in n for n, _ in nodes)
-    report.counts.unpersist()
-    report.monitoring.unpersist()
+    nodes = [leaves.apply(i).toString() for i in range(leaves.size())]
+    # The guide reads the checkpointed rollup and monitoring rows, never the hit log itself.
+    assert not [t for t in nodes if "campaign_hits" in t]
+    assert any("ExistingRDD" in t for t in nodes)
