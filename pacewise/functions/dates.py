@@ -50,12 +50,3 @@ def utc_hour(ts: Column) -> Column:
 def utc_weekday(ts: Column) -> Column:
     """UTC day of week of an instant, Monday = 0 ... Sunday = 6 (1970-01-01 was a Thursday)."""
     return F.pmod(F.floor(F.unix_seconds(ts) / F.lit(86400)) + F.lit(3), F.lit(7)).cast("int")
-
-
-def to_date(value: dt.date | str) -> dt.date:
-    """Accept a ``date`` or an ISO ``yyyy-mm-dd`` string."""
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(value)

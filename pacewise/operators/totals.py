@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from pacewise.functions.numeric import percent
 
-TOTALS_COLUMNS = ["campaign", "contracted_total", "contract_pct", "month_sessions", "monthly_target", "mtd_pct"]
-
-
 def contract_pct_col() -> Column:
     """0 without a lifetime count, else sessions / contract * 100 (2 places, halves to even)."""
     return F.when(F.col("lifetime_sessions").isNull(), F.lit(0.0)).otherwise(

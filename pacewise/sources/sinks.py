@@ -19,10 +19,6 @@ REPORT_STAMP = "%Y%m%d_%H%M%S"
 GEO_STAMP = "%Y%m%d%H%M"
 
 
-def run_stamp(run_ts: dt.datetime, fmt: str = REPORT_STAMP) -> str:
-    return run_ts.strftime(fmt)
-
-
 def dataset_path(root: str, stamp: str, name: str) -> str:
     return f"{root.rstrip('/')}/{stamp}/{name}"
 

@@ -42,13 +42,6 @@ DAILY_SCHEMA = T.StructType(
         T.StructField("sessions", T.LongType()),
     ]
 )
-COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("campaign", T.StringType()),
-        T.StructField("lifetime_sessions", T.LongType()),
-        T.StructField("month_sessions", T.LongType()),
-    ]
-)
 
 
 def _monitored(stream: DataFrame, snapshot: DataFrame) -> DataFrame:

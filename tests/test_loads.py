@@ -13,7 +13,7 @@ from pacewise.sources.sinks import logged_steps
 from pacewise.sources.tables import SchemaMismatch, Tables
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_dir
-from tests.tables import hit, snap, write_tables
+from tests.tables import hit, snap
 
 UTC = dt.timezone.utc
 
