@@ -321,7 +321,7 @@ def month_target_met(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_contract_completion(spark: SparkSession, root: str) -> DataFrame:
-    return tot.top_contract_completion(_report(spark, root).totals, TOP_K)
+    return tot.top_contract_completion(_report(spark, root).totals, TOP_K).orderBy("rank", "campaign")
 
 
 def monthly_totals_backfill(spark: SparkSession, root: str) -> DataFrame:
