@@ -105,19 +105,23 @@ def snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 # -- configuration ---------------------------------------------------------
 def custom_targets_current(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly-target override in force per campaign: latest non-NULL setting, ties to the largest."""
     return config.custom_targets_current(Tables(spark, root).custom_targets)
 
 
 def analyst_notes_current(spark: SparkSession, root: str) -> DataFrame:
+    """The analyst note shown per campaign: latest non-NULL note, ties to the greatest text."""
     return config.analyst_notes_current(Tables(spark, root).notes)
 
 
 def config_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Campaigns whose current custom target or note is ambiguous (several values at the latest time)."""
     t = Tables(spark, root)
     return config.config_conflicts(t.custom_targets, t.notes)
 
 
 def stale_config_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Configuration rows naming campaigns that no forecast has, per table, for clean-up."""
     t = Tables(spark, root)
     return config.stale_config_entries(
         t.snapshot,
@@ -131,79 +135,97 @@ def stale_config_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preset_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The categories the standing preset stands for (preset matched in any case)."""
     return config.preset_categories(Tables(spark, root).presets, DEFAULT_PRESET)
 
 
 def campaign_manufacturers(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign-to-manufacturer pairs, to group throttle changes by client."""
     return config.campaign_manufacturers(Tables(spark, root).labels)
 
 
 def multi_manufacturer_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Campaigns with several manufacturers, whose guide rows repeat per manufacturer."""
     return config.multi_manufacturer_campaigns(config.campaign_manufacturers(Tables(spark, root).labels))
 
 
 # -- snapshot --------------------------------------------------------------
 def projection_level_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast rows at the levels the report uses (at least one level flag false)."""
     return snap.projection_level_filter(Tables(spark, root).snapshot)
 
 
 def subscription_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised subscription flag per campaign and raw flag text."""
     return snap.subscription_flags(Tables(spark, root).snapshot)
 
 
 def control_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Survey control campaigns, never stopped at 100% nor treated as subscriptions."""
     return snap.control_campaigns(Tables(spark, root).snapshot)
 
 
 def projected_pct(spark: SparkSession, root: str) -> DataFrame:
+    """Stored month-end projection of every forecast row as a percentage of target."""
     return snap.projected_pct(Tables(spark, root).snapshot)
 
 
 def custom_target_reprojection(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast percentage recomputed against each campaign's current custom target."""
     t = Tables(spark, root)
     return snap.custom_target_reprojection(t.snapshot, config.custom_targets_current(t.custom_targets))
 
 
 def excluded_campaign_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast rows without the campaigns on the exclusion list."""
     t = Tables(spark, root)
     return snap.exclude_campaigns(t.snapshot, t.excluded)
 
 
 def trigger_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    """Current throttle (kind, value, label) of every distinct trigger text."""
     return snap.trigger_thresholds(Tables(spark, root).snapshot)
 
 
 def threshold_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Campaigns whose trigger text holds contradictory throttles, which block a proposal."""
     return snap.threshold_conflicts(Tables(spark, root).snapshot)
 
 
 def distinct_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The deduplicated report projection of active forecast rows, before overrides."""
     t = Tables(spark, root)
     hits = hit_ops.prepare_hits(t.hits)
     return snap.distinct_snapshot(t.snapshot, hit_ops.active_campaigns(hits, t.snapshot))
 
 
 def monitoring_table(spark: SparkSession, root: str) -> DataFrame:
+    """Active forecast rows with custom targets applied and exclusions removed: the base of the report."""
     return order_rows(_report(spark, root, share_scan=False, materialize=False).monitoring)
 
 
 def monitoring_for_category(spark: SparkSession, root: str) -> DataFrame:
+    """Monitoring rows of the standing single-category review."""
     return order_rows(_report(spark, root, category=DEFAULT_CATEGORY, share_scan=False, materialize=False).rows)
 
 
 def monitoring_for_preset(spark: SparkSession, root: str) -> DataFrame:
+    """Monitoring rows of the standing preset of categories."""
     return order_rows(_report(spark, root, preset=DEFAULT_PRESET, share_scan=False, materialize=False).rows)
 
 
 def projection_10h(spark: SparkSession, root: str) -> DataFrame:
+    """The 10-business-hour forecast slice of the monitoring rows."""
     return order_rows(snap.monitor_slice(_report(spark, root, share_scan=False, materialize=False).rows, snap.MONITOR_10H))
 
 
 def projection_7d(spark: SparkSession, root: str) -> DataFrame:
+    """The 7-day forecast slice of the monitoring rows."""
     return order_rows(snap.monitor_slice(_report(spark, root, share_scan=False, materialize=False).rows, snap.MONITOR_7D))
 
 
 def target_disagreements(spark: SparkSession, root: str) -> DataFrame:
+    """Campaigns whose report rows disagree on target or contract, which multiplies their totals."""
     return snap.target_disagreements(_report(spark, root, share_scan=False, materialize=False).monitoring)
 
 
@@ -214,75 +236,90 @@ def _hits(spark: SparkSession, root: str) -> tuple[Tables, DataFrame]:
 
 
 def monitored_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Raw hits of campaigns that have a forecast: the input of all session counting."""
     t = Tables(spark, root)
     return hit_ops.monitored_hits(t.hits, t.snapshot)
 
 
 def month_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Raw hits whose day key falls in the report month."""
     t = Tables(spark, root)
     return hit_ops.month_hits(t.hits, report_as_of(t.snapshot))
 
 
 def active_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Monitored campaigns with any hit; only these appear in the report."""
     t, h = _hits(spark, root)
     return hit_ops.active_campaigns(h, t.snapshot)
 
 
 def lifetime_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct sessions per monitored campaign: the numerator of contract completion."""
     t, h = _hits(spark, root)
     return hit_ops.lifetime_sessions(h, t.snapshot)
 
 
 def month_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct sessions per monitored campaign this month: the numerator of month completion."""
     t, h = _hits(spark, root)
     return hit_ops.month_sessions(h, t.snapshot, report_as_of(t.snapshot))
 
 
 def daily_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Hits and distinct sessions per campaign and business day, for pacing charts."""
     _, h = _hits(spark, root)
     return hit_ops.daily_sessions(h)
 
 
 def approx_daily_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sketched daily sessions per campaign for trend charts (not for the 100% stop)."""
     _, h = _hits(spark, root)
     return hit_ops.approx_daily_sessions(h)
 
 
 def approx_lifetime_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sketched lifetime sessions per monitored campaign for dashboards (not for the 100% stop)."""
     t, h = _hits(spark, root)
     return hit_ops.approx_lifetime_sessions(h, t.snapshot)
 
 
 def monthly_sessions_history(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sessions per monitored campaign and calendar month of the hit log."""
     t, h = _hits(spark, root)
     return hit_ops.monthly_sessions_history(h, t.snapshot)
 
 
 def mtd_session_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Month-to-date distinct sessions per monitored campaign for each day up to the report date."""
     t, h = _hits(spark, root)
     return hit_ops.mtd_session_curve(h, t.snapshot, report_as_of(t.snapshot))
 
 
 def unmonitored_hit_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Hit-log campaign names without any forecast, with their delivery."""
     t, h = _hits(spark, root)
     return hit_ops.unmonitored_hit_campaigns(h, t.snapshot)
 
 
 def campaign_name_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Hit-log names that miss a forecast campaign only by case or surrounding white space."""
     t, h = _hits(spark, root)
     return hit_ops.campaign_name_mismatches(h, t.snapshot)
 
 
 def late_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Hits that arrived more than a day after they happened."""
     return hit_ops.late_hits(Tables(spark, root).hits, LATENESS_HOURS)
 
 
 def monitor_forecast_10h(spark: SparkSession, root: str) -> DataFrame:
+    """The 10-business-hour month-end projection rebuilt from the hits."""
     t, h = _hits(spark, root)
     return forecast.monitor_forecast(h, t.snapshot, report_as_of(t.snapshot), snap.MONITOR_10H)
 
 
 def monitor_forecast_7d(spark: SparkSession, root: str) -> DataFrame:
+    """The 7-day month-end projection rebuilt from the hits."""
     t, h = _hits(spark, root)
     return forecast.monitor_forecast(h, t.snapshot, report_as_of(t.snapshot), snap.MONITOR_7D)
 
@@ -295,32 +332,39 @@ def forecast_drift(spark: SparkSession, root: str) -> DataFrame:
 
 # -- totals ----------------------------------------------------------------
 def campaign_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Contract and month completion per campaign and (contract, target) pair."""
     return tot.order_totals(_report(spark, root).totals)
 
 
 def campaign_totals_for_preset(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign totals paired from the preset's monitoring rows only."""
     return tot.order_totals(_report(spark, root, preset=DEFAULT_PRESET).totals)
 
 
 def contract_completion(spark: SparkSession, root: str) -> DataFrame:
+    """Contract completion for every monitoring row."""
     r = _report(spark, root)
     return tot.contract_completion(r.monitoring, r.counts)
 
 
 def mtd_completion(spark: SparkSession, root: str) -> DataFrame:
+    """Month-to-date completion for every monitoring row."""
     r = _report(spark, root)
     return tot.mtd_completion(r.monitoring, r.counts)
 
 
 def over_contract_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Campaigns that delivered more distinct sessions than contracted."""
     return tot.over_contract_campaigns(_report(spark, root).totals)
 
 
 def month_target_met(spark: SparkSession, root: str) -> DataFrame:
+    """Campaigns that reached their monthly target this month."""
     return tot.month_target_met(_report(spark, root).totals)
 
 
 def top_contract_completion(spark: SparkSession, root: str) -> DataFrame:
+    """The campaigns furthest through their contracts (ties at the boundary kept)."""
     return tot.top_contract_completion(_report(spark, root).totals, TOP_K).orderBy("rank", "campaign")
 
 
@@ -340,42 +384,52 @@ def monthly_totals_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 # -- proposals and the guide -------------------------------------------
 def raw_threshold_proposals(spark: SparkSession, root: str) -> DataFrame:
+    """The throttle that would bring each 10-hour forecast row in at the goal."""
     return _report(spark, root).raw_proposals
 
 
 def restricted_proposals(spark: SparkSession, root: str) -> DataFrame:
+    """Raw proposals after the ordered clamp, suppress and stop rules, with the deciding rule."""
     return _report(spark, root).restricted_proposals
 
 
 def open_override_proposals(spark: SparkSession, root: str) -> DataFrame:
+    """Final proposals: subscription and maxed-out campaigns are left open."""
     return _report(spark, root).open_override_proposals
 
 
 def proposals_all_monitors(spark: SparkSession, root: str) -> DataFrame:
+    """Final proposals computed from every monitor's forecast, to compare monitors."""
     return _report(spark, root).proposals_all_monitors
 
 
 def maxed_out_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each reported campaign has exhausted its audience."""
     return _report(spark, root, share_scan=False, materialize=False).maxed_out_flags()
 
 
 def quick_guide(spark: SparkSession, root: str) -> DataFrame:
+    """The flagship report: current throttle, completion, projection and proposal per 10-hour row."""
     return order_guide(_report(spark, root).quick_guide)
 
 
 def quick_guide_for_preset(spark: SparkSession, root: str) -> DataFrame:
+    """The quick guide of the standing preset of categories."""
     return order_guide(_report(spark, root, preset=DEFAULT_PRESET).quick_guide)
 
 
 def quick_guide_for_category(spark: SparkSession, root: str) -> DataFrame:
+    """The quick guide of the standing single-category review."""
     return order_guide(_report(spark, root, category=DEFAULT_CATEGORY).quick_guide)
 
 
 def stop_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Campaigns the guide proposes to stop because their month target is met."""
     return _report(spark, root).stop_candidates()
 
 
 def threshold_change_list(spark: SparkSession, root: str) -> DataFrame:
+    """The throttle changes to apply, by manufacturer."""
     changes = _report(spark, root).threshold_change_list()
     return changes.orderBy(
         F.asc_nulls_last("manufacturer"), "campaign", F.asc_nulls_last("threshold_label"), F.asc_nulls_last("proposed_threshold")
@@ -383,10 +437,12 @@ def threshold_change_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_pacing_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per category, how many guide rows propose a stop, an opening or no change."""
     return _report(spark, root).category_pacing_summary()
 
 
 def campaigns_without_manufacturer(spark: SparkSession, root: str) -> DataFrame:
+    """Reported campaigns without a manufacturer label."""
     return _report(spark, root, share_scan=False, materialize=False).campaigns_without_manufacturer()
 
 
@@ -432,18 +488,22 @@ def geo_expressions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def geo_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Every token of every geo list with its position and kind."""
     return geo.geo_tokens_table(Tables(spark, root).geo_lists)
 
 
 def geo_invalid_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Geo lists that cannot be rendered, with their first bad token."""
     return geo.geo_invalid_lists(Tables(spark, root).geo_lists)
 
 
 def geo_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Size and make-up of every geo list."""
     return geo.geo_token_counts(Tables(spark, root).geo_lists)
 
 
 def geo_zip_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """How many valid lists and campaigns target each ZIP."""
     return geo.geo_zip_frequency(Tables(spark, root).geo_lists)
 
 
@@ -462,6 +522,7 @@ def hit_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_lifetime_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Live lifetime sessions per monitored campaign over the hits landed so far."""
     out = run_folder(spark, "streaming_lifetime_sessions")
     counts = live.live_lifetime_sessions(stream_table(spark, root, "campaign_hits"), Tables(spark, root).snapshot)
     _run_all([live.run_live(counts, ["campaign"], f"{out}/table", f"{out}/checkpoint")])
@@ -469,6 +530,7 @@ def streaming_lifetime_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_month_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Live month sessions per monitored campaign over the hits landed so far."""
     out = run_folder(spark, "streaming_month_sessions")
     t = Tables(spark, root)
     counts = live.live_month_sessions(stream_table(spark, root, "campaign_hits"), t.snapshot, report_as_of(t.snapshot))
@@ -477,6 +539,7 @@ def streaming_month_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_daily_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Live daily hits and sessions; late hits update their own day."""
     out = run_folder(spark, "streaming_daily_sessions")
     counts = live.live_daily_sessions(stream_table(spark, root, "campaign_hits"))
     _run_all([live.run_live(counts, ["campaign", "hit_date"], f"{out}/table", f"{out}/checkpoint")])
@@ -484,6 +547,7 @@ def streaming_daily_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_campaign_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Live campaign totals, refreshed after every micro-batch of hits."""
     out = run_folder(spark, "streaming_campaign_totals")
     t = Tables(spark, root)
     counts = live.live_session_counts(stream_table(spark, root, "campaign_hits"), t.snapshot, report_as_of(t.snapshot))
