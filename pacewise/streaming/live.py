@@ -28,6 +28,7 @@ from pacewise.functions.dates import month_bounds
 from pacewise.operators import config, snapshot as snap, totals as tot
 from pacewise.operators.hits import monitored_campaigns, prepare_hits
 from pacewise.operators.joins import broadcast_if_small
+from pacewise.session import ensure_checkpoint_dir
 from pacewise.streaming.tables import last_version, read_current, upsert_batch
 
 LIFETIME_SCHEMA = T.StructType(
@@ -135,18 +136,35 @@ def run_live(
 class LiveTotals:
     """Campaign totals recomputed after every micro-batch from live session counts.
 
-    The forecast snapshot and configuration tables are read whole; campaigns
-    become active (and enter the monitoring rows) with their first hit.
+    The forecast snapshot and configuration tables are read whole. Their part
+    of the monitoring rows does not change during the stream, so it is built
+    and checkpointed once; each micro-batch only keeps the campaigns that have
+    hits so far (a campaign becomes active with its first hit) and pairs them
+    with the current counts.
     """
 
     def __init__(self, snapshot, custom_targets, excluded, totals_root: str):
         self.snapshot = snapshot
-        self.targets = config.custom_targets_current(custom_targets)
+        self.custom_targets = custom_targets
         self.excluded = excluded
         self.totals_root = totals_root
+        self._base = None
+
+    def base(self) -> DataFrame:
+        """Monitoring rows of every monitored campaign, as if all were active."""
+        if self._base is None:
+            ensure_checkpoint_dir(self.snapshot.sparkSession)
+            rows = snap.monitoring_table(
+                self.snapshot,
+                monitored_campaigns(self.snapshot),
+                config.custom_targets_current(self.custom_targets),
+                self.excluded,
+            )
+            self._base = rows.checkpoint(eager=True)
+        return self._base
 
     def totals_from(self, counts: DataFrame) -> DataFrame:
-        rows = snap.monitoring_table(self.snapshot, counts.select("campaign"), self.targets, self.excluded)
+        rows = self.base().join(counts.select("campaign"), "campaign", "left_semi")
         return tot.campaign_totals(rows, counts)
 
     def __call__(self, counts_version: DataFrame, batch_id: int) -> None:
