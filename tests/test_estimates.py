@@ -72,3 +72,20 @@ def test_forecasts_match_a_direct_computation(spark, scratch):
         days_left = (dt.date(2024, 2, 29) - as_of).days
         weekdays_left = sum(1 for d in range(1, days_left + 1) if (as_of + dt.timedelta(days=d)).weekday() < 5)
         assert got.remaining_units == (weekdays_left * 10 if business else days_left)
+
+
+def test_forecast_drift_compares_stored_and_recomputed(spark, scratch):
+    ts = dt.datetime(2024, 2, 12, 9, tzinfo=UTC)
+    rows = [hit(i, "A", f"s{i}", ts.date(), ts, ts) for i in range(10)]
+    snapshot = [
+        snap("A", monitor=MONITOR_7D, target=100.0, projection=40.0),
+        snap("A", monitor=MONITOR_7D, target=100.0, projection=99.0, stream_name="Stream 1", stream=True),
+        snap("B", monitor=MONITOR_10H, target=100.0, projection=0.0),
+    ]
+    root = write_tables(spark, scratch, campaign_hits=rows, monitor_output=snapshot)
+    got = {(r.campaign, r.monitor_name): r for r in jobs.forecast_drift(spark, root).collect()}
+    a = got["A", MONITOR_7D]
+    assert a.stored_projection == 40.0
+    assert a.drift_pct == round((a.recomputed_projection - 40.0) / 40.0 * 100, 2)
+    b = got["B", MONITOR_10H]
+    assert b.stored_projection == 0.0 and b.drift_pct is None
