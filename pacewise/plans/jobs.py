@@ -22,7 +22,15 @@ from pacewise.operators import config, forecast, geo, hits as hit_ops, snapshot
 from pacewise.plans import loads
 from pacewise.plans.report import PacingReport, order_guide, order_rows
 from pacewise.session import run_folder
-from pacewise.sources.sinks import GEO_STAMP, REPORT_STAMP, dataset_path, read_dataset, row_counts, write_dataset
+from pacewise.sources.sinks import (
+    GEO_STAMP,
+    REPORT_STAMP,
+    dataset_path,
+    read_dataset,
+    read_if_exists,
+    row_counts,
+    write_dataset,
+)
 from pacewise.sources.tables import Tables, stream_table
 from pacewise.streaming import ingest, live
 
@@ -39,8 +47,15 @@ REPORT_RUN_TIME = dt.time(6, 0)
 
 
 def report_as_of(snapshot: DataFrame) -> dt.date:
-    """Day of the latest snapshot refresh."""
-    return snapshot.agg(F.max(utc_day(F.col("refreshed_at"))).alias("d")).first()["d"]
+    """Day of the latest snapshot refresh; today (UTC) for an empty snapshot, which has nothing to report."""
+    day = snapshot.agg(F.max(utc_day(F.col("refreshed_at"))).alias("d")).first()["d"]
+    return day or dt.datetime.now(dt.timezone.utc).date()
+
+
+def _written(spark: SparkSession, path: str | None, schema) -> DataFrame:
+    """What a job wrote at ``path``; empty when it had nothing to write."""
+    found = read_if_exists(spark, path, schema) if path else None
+    return found if found is not None else spark.createDataFrame([], schema)
 
 
 def _report(spark: SparkSession, root: str, **kw) -> PacingReport:
@@ -67,14 +82,14 @@ def hit_log_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge the hit log slice by slice (one arrival day each) into the clean table."""
     out = run_folder(spark, "hit_log_merge")
     loads.merge_hit_log(spark, Tables(spark, root).hits, f"{out}/hits", f"{out}/rejects", f"{out}/log")
-    return loads.read_merged(spark, f"{out}/hits")
+    return _written(spark, f"{out}/hits", loads.SLICED_SCHEMA).select(*loads.CLEAN_COLUMNS)
 
 
 def session_state_merge(spark: SparkSession, root: str) -> DataFrame:
     """Maintain the per-session state table slice by slice; returns the final state."""
     out = run_folder(spark, "session_state_merge")
     current = loads.merge_session_state(spark, Tables(spark, root).hits, f"{out}/state", f"{out}/log")
-    return spark.read.schema(loads.STATE_SCHEMA).parquet(current)
+    return _written(spark, current, loads.STATE_SCHEMA)
 
 
 def snapshot_load(spark: SparkSession, root: str) -> DataFrame:
@@ -518,7 +533,7 @@ def hit_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "hit_stream_ingest")
     qs = ingest.start_ingest(stream_table(spark, root, "campaign_hits"), f"{out}/hits", f"{out}/rejects", f"{out}/checkpoints")
     _run_all(qs)
-    return ingest.read_ingested(spark, f"{out}/hits")
+    return _written(spark, f"{out}/hits", ingest.INGESTED_SCHEMA).select(*loads.CLEAN_COLUMNS)
 
 
 def streaming_lifetime_sessions(spark: SparkSession, root: str) -> DataFrame:

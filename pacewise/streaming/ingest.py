@@ -75,9 +75,11 @@ def start_ingest(
     return queries
 
 
+INGESTED_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+
+
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    schema = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(table_path).select(*CLEAN_COLUMNS)
+    return spark.read.schema(INGESTED_SCHEMA).parquet(table_path).select(*CLEAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, rejects_path: str) -> DataFrame:
