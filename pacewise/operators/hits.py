@@ -59,23 +59,24 @@ def month_hits(raw_hits: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def _monitored(hits: DataFrame, snapshot: DataFrame) -> DataFrame:
-    return semi_join_small(hits, monitored_campaigns(snapshot), "campaign")
+def _monitored(hits: DataFrame, snapshot: DataFrame, small: bool | None = None) -> DataFrame:
+    return semi_join_small(hits, monitored_campaigns(snapshot), "campaign", small=small)
 
 
-def session_rollup(hits: DataFrame, snapshot: DataFrame, as_of: dt.date) -> DataFrame:
+def session_rollup(hits: DataFrame, snapshot: DataFrame, as_of: dt.date, small: bool | None = None) -> DataFrame:
     """One pass over the hits for every per-campaign count the report needs.
 
     ``hits`` is the output of ``prepare_hits``. Returns one row per monitored
     campaign with at least one hit: ``lifetime_sessions``, ``month_sessions``
     (NULL when it has no hit dated in the month of ``as_of``) and
     ``has_month_hit``. A campaign whose hits all lack a session key still gets
-    a row, with count 0.
+    a row, with count 0. ``small`` says whether the snapshot is known to be
+    small enough to broadcast its campaign names (measured when omitted).
     """
     start, end = month_bounds(as_of)
     in_month = F.coalesce(F.col("hit_date").between(start, end), F.lit(False))
     per_session = (
-        _monitored(hits.select("campaign", "session_key", "hit_date"), snapshot)
+        _monitored(hits.select("campaign", "session_key", "hit_date"), snapshot, small)
         .groupBy("campaign", "session_key")
         .agg(F.max(in_month).alias("in_month"))
     )

@@ -5,7 +5,10 @@ whose size is known to be small. Two checks are used:
 
 * Sides read straight from a configuration table are measured up front by
   ``broadcast_if_small`` (rows and bytes, reading at most ``max_rows + 1``
-  rows) and get the broadcast hint only when both bounds hold.
+  rows) and get the broadcast hint only when both bounds hold. A job that
+  joins several such sides measures their source tables together in one
+  pass (``measure_tables``); a filter, projection or aggregate of a table
+  within bounds is within bounds too.
 * Sides derived from the hit log (per-campaign counts, totals, the active
   campaigns) are joined without a hint: measuring them first would run the
   hit scan twice. Adaptive execution measures their shuffle output when it
@@ -40,21 +43,48 @@ def measure(df: DataFrame, max_rows: int) -> tuple[int, int]:
     return int(row["n"]), int(row["b"] or 0)
 
 
+def within_bounds(rows: int, size: int, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    return rows <= max_rows and size <= max_bytes
+
+
 def broadcast_if_small(
-    df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+    df: DataFrame,
+    max_rows: int = MAX_BROADCAST_ROWS,
+    max_bytes: int = MAX_BROADCAST_BYTES,
+    small: bool | None = None,
 ) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows and ``max_bytes`` bytes."""
-    rows, size = measure(df, max_rows)
-    if rows <= max_rows and size <= max_bytes:
-        return F.broadcast(df)
-    return df
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows and ``max_bytes`` bytes.
+
+    ``small`` is a decision already proven by the caller, for a side that is
+    a filter, projection or aggregate of a table measured small (it cannot
+    be larger); without it the side is measured here.
+    """
+    if small is None:
+        small = within_bounds(*measure(df, max_rows), max_rows, max_bytes)
+    return F.broadcast(df) if small else df
+
+
+def measure_tables(tables: dict[str, DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> dict[str, tuple[int, int]]:
+    """(rows, bytes) of several tables in one job, reading at most ``max_rows + 1`` rows of each."""
+    if not tables:
+        return {}
+    parts = [
+        df.limit(max_rows + 1)
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b"))
+        .select(F.lit(name).alias("name"), "n", "b")
+        for name, df in tables.items()
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r["name"]: (int(r["n"]), int(r["b"] or 0)) for r in union.collect()}
 
 
-def semi_join_small(big: DataFrame, keys: DataFrame, on, **bounds) -> DataFrame:
+def semi_join_small(big: DataFrame, keys: DataFrame, on, small: bool | None = None, **bounds) -> DataFrame:
     """Rows of ``big`` with a match in ``keys`` (deduplicated first)."""
-    return big.join(broadcast_if_small(keys.distinct(), **bounds), on, "left_semi")
+    return big.join(broadcast_if_small(keys.distinct(), small=small, **bounds), on, "left_semi")
 
 
-def anti_join_small(big: DataFrame, keys: DataFrame, on, **bounds) -> DataFrame:
+def anti_join_small(big: DataFrame, keys: DataFrame, on, small: bool | None = None, **bounds) -> DataFrame:
     """Rows of ``big`` with no match in ``keys`` (deduplicated first)."""
-    return big.join(broadcast_if_small(keys.distinct(), **bounds), on, "left_anti")
+    return big.join(broadcast_if_small(keys.distinct(), small=small, **bounds), on, "left_anti")

@@ -35,9 +35,11 @@ def with_completion(rows: DataFrame, totals: DataFrame) -> DataFrame:
     return rows.join(totals.select("campaign", "contract_pct", "mtd_pct"), "campaign", "left")
 
 
-def maxed_out_flags(rows: DataFrame, maxed_out: DataFrame) -> DataFrame:
+def maxed_out_flags(rows: DataFrame, maxed_out: DataFrame, small: bool | None = None) -> DataFrame:
     """Per distinct campaign of ``rows``: is it on the maxed-out list (exact name)?"""
-    listed = broadcast_if_small(maxed_out.select("campaign").distinct().withColumn("is_maxed_out", F.lit(True)))
+    listed = broadcast_if_small(
+        maxed_out.select("campaign").distinct().withColumn("is_maxed_out", F.lit(True)), small=small
+    )
     return (
         rows.select("campaign")
         .distinct()
@@ -46,14 +48,19 @@ def maxed_out_flags(rows: DataFrame, maxed_out: DataFrame) -> DataFrame:
     )
 
 
-def proposals(rows: DataFrame, totals: DataFrame, maxed_out: DataFrame, goal: float = GOAL_PCT) -> DataFrame:
+def proposals(
+    rows: DataFrame, totals: DataFrame, maxed_out: DataFrame, goal: float = GOAL_PCT, small: bool | None = None
+) -> DataFrame:
     """Every step of the proposal for each report row, one row per matching totals row.
 
     Adds threshold, threshold_kind, threshold_label, raw_proposal,
     contract_pct, mtd_pct, rule, restricted_proposal, is_maxed_out and
-    final_proposal to the columns of ``rows``.
+    final_proposal to the columns of ``rows``. ``small`` says whether the
+    maxed-out list is known to be small enough to broadcast.
     """
-    listed = broadcast_if_small(maxed_out.select("campaign").distinct().withColumn("_listed", F.lit(True)))
+    listed = broadcast_if_small(
+        maxed_out.select("campaign").distinct().withColumn("_listed", F.lit(True)), small=small
+    )
     staged = with_completion(raw_proposals(rows, goal), totals).join(listed, "campaign", "left")
     rule, restricted = restriction(
         F.col("raw_proposal"), F.col("threshold"), F.col("threshold_kind"), F.col("mtd_pct"), is_control(F.col("campaign"))

@@ -65,9 +65,9 @@ def control_campaigns(snapshot: DataFrame, marker: str = CONTROL_MARKER) -> Data
     return snapshot.select("campaign").distinct().where(F.col("campaign").contains(marker))
 
 
-def exclude_campaigns(df: DataFrame, excluded: DataFrame) -> DataFrame:
+def exclude_campaigns(df: DataFrame, excluded: DataFrame, small: bool | None = None) -> DataFrame:
     """Rows whose campaign is not on the exclusion list (exact names)."""
-    return anti_join_small(df, excluded.select("campaign"), "campaign")
+    return anti_join_small(df, excluded.select("campaign"), "campaign", small=small)
 
 
 def report_projection(snapshot: DataFrame) -> DataFrame:
@@ -96,13 +96,13 @@ def distinct_snapshot(snapshot: DataFrame, active: DataFrame) -> DataFrame:
     return report_projection(rows).distinct()
 
 
-def apply_custom_targets(rows: DataFrame, targets_current: DataFrame) -> DataFrame:
+def apply_custom_targets(rows: DataFrame, targets_current: DataFrame, small: bool | None = None) -> DataFrame:
     """Replace the monthly target by the campaign's current custom target, and reproject.
 
     With a custom target the projected percentage is recomputed from the
     projected engagements, halves to even, NULL for a target of 0.
     """
-    targets = broadcast_if_small(targets_current.select("campaign", F.col("custom_target").alias("_ct")))
+    targets = broadcast_if_small(targets_current.select("campaign", F.col("custom_target").alias("_ct")), small=small)
     has = F.col("_has")
     joined = rows.join(targets.withColumn("_has", F.lit(True)), "campaign", "left")
     return joined.select(
@@ -120,11 +120,20 @@ def apply_custom_targets(rows: DataFrame, targets_current: DataFrame) -> DataFra
 
 
 def monitoring_table(
-    snapshot: DataFrame, active: DataFrame, targets_current: DataFrame, excluded: DataFrame
+    snapshot: DataFrame,
+    active: DataFrame,
+    targets_current: DataFrame,
+    excluded: DataFrame,
+    small=None,
 ) -> DataFrame:
-    """Active forecast rows with custom targets applied and exclusions removed."""
-    rows = distinct_snapshot(exclude_campaigns(snapshot, excluded), active)
-    return apply_custom_targets(rows, targets_current)
+    """Active forecast rows with custom targets applied and exclusions removed.
+
+    ``small(table_name)``, when given, answers whether a configuration table
+    is known to be small enough to broadcast; otherwise sides are measured.
+    """
+    known = small or (lambda name: None)
+    rows = distinct_snapshot(exclude_campaigns(snapshot, excluded, known("excluded_campaigns")), active)
+    return apply_custom_targets(rows, targets_current, known("custom_targets"))
 
 
 def filter_category(rows: DataFrame, category: str | None) -> DataFrame:
@@ -134,17 +143,22 @@ def filter_category(rows: DataFrame, category: str | None) -> DataFrame:
     return rows.where(F.col("category") == F.lit(category))
 
 
-def filter_preset(rows: DataFrame, presets: DataFrame, preset: str) -> DataFrame:
+def filter_preset(rows: DataFrame, presets: DataFrame, preset: str, small: bool | None = None) -> DataFrame:
     """Rows whose category belongs to a named preset; an unknown preset keeps nothing."""
-    return semi_join_small(rows, preset_categories(presets, preset), "category").select(*rows.columns)
+    categories = preset_categories(presets, preset)
+    return semi_join_small(rows, categories, "category", small=small).select(*rows.columns)
 
 
 def filter_rows(
-    rows: DataFrame, presets: DataFrame | None = None, preset: str | None = None, category: str | None = None
+    rows: DataFrame,
+    presets: DataFrame | None = None,
+    preset: str | None = None,
+    category: str | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
     """The report filter: a preset wins over a single category."""
     if preset:
-        return filter_preset(rows, presets, preset)
+        return filter_preset(rows, presets, preset, small)
     return filter_category(rows, category)
 
 

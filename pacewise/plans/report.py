@@ -73,7 +73,9 @@ class PacingReport:
     @cached_property
     def counts(self) -> DataFrame:
         """Lifetime and month sessions per monitored campaign, from one scan of the hits."""
-        return self._keep(hit_ops.session_rollup(self.hits, self.t.snapshot, self.as_of))
+        return self._keep(
+            hit_ops.session_rollup(self.hits, self.t.snapshot, self.as_of, self.t.small("monitor_output"))
+        )
 
     @cached_property
     def active(self) -> DataFrame:
@@ -90,13 +92,17 @@ class PacingReport:
     def monitoring(self) -> DataFrame:
         """Unfiltered monitoring rows."""
         return self._keep(
-            snap.monitoring_table(self.t.snapshot, self.active, self.targets_current, self.t.excluded)
+            snap.monitoring_table(
+                self.t.snapshot, self.active, self.targets_current, self.t.excluded, small=self.t.small
+            )
         )
 
     @cached_property
     def rows(self) -> DataFrame:
         """Monitoring rows after the category or preset filter."""
-        return snap.filter_rows(self.monitoring, self.t.presets, self.preset, self.category)
+        return snap.filter_rows(
+            self.monitoring, self.t.presets, self.preset, self.category, self.t.small("category_presets")
+        )
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -123,7 +129,9 @@ class PacingReport:
 
     @cached_property
     def proposals_10h(self) -> DataFrame:
-        return prop_ops.proposals(self.rows_10h, self.totals, self.t.maxed_out, self.goal)
+        return prop_ops.proposals(
+            self.rows_10h, self.totals, self.t.maxed_out, self.goal, self.t.small("maxed_out_campaigns")
+        )
 
     @cached_property
     def restricted_proposals(self) -> DataFrame:
@@ -140,7 +148,8 @@ class PacingReport:
 
     @cached_property
     def proposals_all_monitors(self) -> DataFrame:
-        return prop_ops.proposals(self.rows, self.totals, self.t.maxed_out, self.goal).select(
+        listed_small = self.t.small("maxed_out_campaigns")
+        return prop_ops.proposals(self.rows, self.totals, self.t.maxed_out, self.goal, listed_small).select(
             "campaign", "monitor_name", "threshold_label", "projected_pct", "mtd_pct",
             F.col("final_proposal").alias("proposed_threshold"),
         )
@@ -149,8 +158,8 @@ class PacingReport:
     @cached_property
     def guide_detail(self) -> DataFrame:
         """Guide rows with the current numeric threshold kept alongside."""
-        makers = broadcast_if_small(self.manufacturers)
-        notes = broadcast_if_small(self.notes_current)
+        makers = broadcast_if_small(self.manufacturers, small=self.t.small("campaign_labels"))
+        notes = broadcast_if_small(self.notes_current, small=self.t.small("analyst_notes"))
         return (
             self.proposals_10h.join(makers, "campaign", "left")
             .join(notes, "campaign", "left")
@@ -185,10 +194,13 @@ class PacingReport:
 
     def campaigns_without_manufacturer(self) -> DataFrame:
         campaigns = self.monitoring.select("campaign").distinct()
-        return campaigns.join(broadcast_if_small(self.manufacturers.select("campaign").distinct()), "campaign", "left_anti")
+        makers = broadcast_if_small(
+            self.manufacturers.select("campaign").distinct(), small=self.t.small("campaign_labels")
+        )
+        return campaigns.join(makers, "campaign", "left_anti")
 
     def maxed_out_flags(self) -> DataFrame:
-        return prop_ops.maxed_out_flags(self.monitoring, self.t.maxed_out)
+        return prop_ops.maxed_out_flags(self.monitoring, self.t.maxed_out, self.t.small("maxed_out_campaigns"))
 
     # -- outputs as written ------------------------------------------
     def outputs(self) -> dict[str, DataFrame]:

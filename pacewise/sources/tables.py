@@ -13,6 +13,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from pacewise.operators.joins import measure_tables, within_bounds
+
 _S, _D, _L, _B, _TS = T.StringType(), T.DoubleType(), T.LongType(), T.BooleanType(), T.TimestampType()
 
 
@@ -84,12 +86,35 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root.rstrip("/"))
 
 
+# Tables small enough, as a rule, to broadcast after a size check.
+SMALL_CANDIDATES = (
+    "monitor_output", "campaign_labels", "custom_targets", "category_presets",
+    "excluded_campaigns", "maxed_out_campaigns", "analyst_notes",
+)
+
+
 class Tables:
     """The input tables of one root folder, each read and checked on first use."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._small: dict[str, bool] | None = None
+
+    def small(self, name: str) -> bool:
+        """Is the table within the broadcast bounds? Measured for all candidates in one job, once."""
+        if self._small is None:
+            sizes = measure_tables({n: self._read_cached(n) for n in SMALL_CANDIDATES})
+            self._small = {n: within_bounds(*sizes[n]) for n in SMALL_CANDIDATES}
+        return self._small.get(name, False)
+
+    def _read_cached(self, name: str) -> DataFrame:
+        attr = {
+            "monitor_output": "snapshot", "campaign_labels": "labels", "custom_targets": "custom_targets",
+            "category_presets": "presets", "excluded_campaigns": "excluded", "maxed_out_campaigns": "maxed_out",
+            "analyst_notes": "notes",
+        }[name]
+        return getattr(self, attr)
 
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
