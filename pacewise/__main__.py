@@ -18,6 +18,7 @@ from pacewise.plans import jobs
 
 
 def available_jobs() -> dict:
+    """Every job of ``pacewise.plans.jobs``, by name."""
     return {
         name: fn
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
@@ -28,6 +29,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job, show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m pacewise", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("root", nargs="?", help="folder holding the <table>.parquet inputs")

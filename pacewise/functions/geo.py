@@ -38,6 +38,7 @@ def geo_tokens(raw_list: Column) -> Column:
 
 
 def token_kind(token: Column) -> Column:
+    """``zip``, ``state`` or ``invalid``, by the shape of the token."""
     return (
         F.when(token.rlike(ZIP_PATTERN), F.lit(ZIP))
         .when(token.rlike(STATE_PATTERN), F.lit(STATE))
@@ -46,6 +47,7 @@ def token_kind(token: Column) -> Column:
 
 
 def count_kind(tokens: Column, kind: str) -> Column:
+    """Number of tokens of one kind in the list."""
     return F.size(F.filter(tokens, lambda t: token_kind(t) == kind))
 
 

@@ -42,6 +42,7 @@ def geo_tokens_table(geo_lists: DataFrame) -> DataFrame:
 
 
 def geo_invalid_lists(geo_lists: DataFrame) -> DataFrame:
+    """Lists with at least one invalid token: the first one and how many there are."""
     t = F.col("tokens")
     return (
         _tokens(geo_lists)
@@ -56,6 +57,7 @@ def geo_invalid_lists(geo_lists: DataFrame) -> DataFrame:
 
 
 def geo_token_counts(geo_lists: DataFrame) -> DataFrame:
+    """Per list: all tokens, ZIPs, states, invalid and distinct tokens."""
     t = F.col("tokens")
     return _tokens(geo_lists).select(
         "list_id",

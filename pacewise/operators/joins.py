@@ -44,6 +44,7 @@ def measure(df: DataFrame, max_rows: int) -> tuple[int, int]:
 
 
 def within_bounds(rows: int, size: int, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Do the measured rows and bytes fit the broadcast bounds?"""
     return rows <= max_rows and size <= max_bytes
 
 

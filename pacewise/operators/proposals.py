@@ -18,6 +18,7 @@ from pacewise.operators.joins import broadcast_if_small
 
 
 def with_thresholds(rows: DataFrame) -> DataFrame:
+    """Rows with the threshold kind, value and label of their trigger text."""
     cols = threshold_columns(F.col("trigger_text"))
     return rows.withColumns(cols)
 

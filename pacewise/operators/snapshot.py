@@ -43,6 +43,7 @@ def stored_projected_pct() -> Column:
 
 
 def projected_pct(snapshot: DataFrame) -> DataFrame:
+    """Stored projection of every forecast row as a percentage."""
     return snapshot.select("campaign", "monitor_name", "stream_name", stored_projected_pct().alias("projected_pct"))
 
 
@@ -54,6 +55,7 @@ def projection_level_filter(snapshot: DataFrame) -> DataFrame:
 
 
 def subscription_flags(snapshot: DataFrame) -> DataFrame:
+    """Normalised subscription flag per campaign and raw flag text."""
     return (
         snapshot.select("campaign", "subscription_program")
         .distinct()
@@ -62,6 +64,7 @@ def subscription_flags(snapshot: DataFrame) -> DataFrame:
 
 
 def control_campaigns(snapshot: DataFrame, marker: str = CONTROL_MARKER) -> DataFrame:
+    """Campaigns whose name marks them as survey controls."""
     return snapshot.select("campaign").distinct().where(F.col("campaign").contains(marker))
 
 
@@ -163,6 +166,7 @@ def filter_rows(
 
 
 def monitor_slice(rows: DataFrame, monitor: str) -> DataFrame:
+    """Rows of one monitor, matched exactly."""
     return rows.where(F.col("monitor_name") == F.lit(monitor))
 
 

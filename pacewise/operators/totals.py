@@ -82,10 +82,12 @@ def order_totals(totals: DataFrame) -> DataFrame:
 
 
 def over_contract_campaigns(totals: DataFrame) -> DataFrame:
+    """Distinct totals rows past 100% of contract."""
     return totals.where(F.col("contract_pct") > 100).select("campaign", "contracted_total", "contract_pct").distinct()
 
 
 def month_target_met(totals: DataFrame) -> DataFrame:
+    """Distinct totals rows at or past 100% of the monthly target."""
     return (
         totals.where(F.col("mtd_pct") >= 100)
         .select("campaign", "monthly_target", "month_sessions", "mtd_pct")

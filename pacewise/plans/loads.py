@@ -40,6 +40,7 @@ MISSING_CAMPAIGN, BAD_DATEKEY = "missing_campaign", "bad_datekey"
 
 # -- row rules -----------------------------------------------------------
 def reject_reason() -> Column:
+    """Why a raw hit cannot be loaded, or NULL when it can."""
     return (
         F.when(F.col("group_name").isNull(), F.lit(MISSING_CAMPAIGN))
         .when(~datekey_is_valid(F.col("datekey")), F.lit(BAD_DATEKEY))
@@ -89,6 +90,7 @@ def load_hit_log(raw: DataFrame, table_path: str, rejects_path: str) -> None:
 
 
 def read_clean(spark: SparkSession, table_path: str) -> DataFrame:
+    """The clean hit table written by ``load_hit_log``."""
     return spark.read.schema(CLEAN_SCHEMA).parquet(table_path).select(*CLEAN_COLUMNS)
 
 
@@ -176,10 +178,12 @@ def merge_hit_log(
 
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
+    """The clean hit table built by the slice merges."""
     return spark.read.schema(SLICED_SCHEMA).parquet(table_path).select(*CLEAN_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
+    """The quarantine of unloadable hit rows."""
     return spark.read.parquet(rejects_path).select(*REJECT_COLUMNS)
 
 
@@ -262,6 +266,7 @@ def load_snapshot(snapshot: DataFrame, table_path: str) -> None:
 
 
 def refresh_days(snapshot: DataFrame) -> list[dt.date]:
+    """The UTC days of the snapshot's refreshes, in order."""
     rows = snapshot.select(utc_day(F.col("refreshed_at")).alias("d")).distinct().orderBy("d").collect()
     return [r["d"] for r in rows]
 

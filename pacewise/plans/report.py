@@ -68,6 +68,7 @@ class PacingReport:
     # -- shared pieces -------------------------------------------------
     @cached_property
     def hits(self) -> DataFrame:
+        """Normalised hits: campaign, session key and parsed day."""
         return hit_ops.prepare_hits(self.t.hits)
 
     @cached_property
@@ -86,6 +87,7 @@ class PacingReport:
 
     @cached_property
     def targets_current(self) -> DataFrame:
+        """The custom monthly target in force per campaign."""
         return config.custom_targets_current(self.t.custom_targets)
 
     @cached_property
@@ -106,41 +108,49 @@ class PacingReport:
 
     @cached_property
     def totals(self) -> DataFrame:
+        """Campaign totals paired from the filtered monitoring rows."""
         return tot.campaign_totals(self.rows, self.counts)
 
     @cached_property
     def manufacturers(self) -> DataFrame:
+        """Campaign-to-manufacturer pairs."""
         return config.campaign_manufacturers(self.t.labels)
 
     @cached_property
     def notes_current(self) -> DataFrame:
+        """The analyst note shown per campaign."""
         return config.analyst_notes_current(self.t.notes)
 
     # -- proposals -----------------------------------------------------
     @cached_property
     def rows_10h(self) -> DataFrame:
+        """Monitoring rows of the 10-business-hour monitor."""
         return snap.monitor_slice(self.rows, snap.MONITOR_10H)
 
     @cached_property
     def raw_proposals(self) -> DataFrame:
+        """Raw throttle proposals of the 10-hour rows."""
         return prop_ops.raw_proposals(self.rows_10h, self.goal).select(
             "campaign", "threshold", "threshold_kind", "projected_pct", "raw_proposal"
         )
 
     @cached_property
     def proposals_10h(self) -> DataFrame:
+        """Every proposal step for the 10-hour rows, one row per matching totals row."""
         return prop_ops.proposals(
             self.rows_10h, self.totals, self.t.maxed_out, self.goal, self.t.small("maxed_out_campaigns")
         )
 
     @cached_property
     def restricted_proposals(self) -> DataFrame:
+        """Proposals after the ordered restrictions, with the deciding rule."""
         return self.proposals_10h.select(
             "campaign", "threshold", "threshold_kind", "raw_proposal", "mtd_pct", "rule", "restricted_proposal"
         )
 
     @cached_property
     def open_override_proposals(self) -> DataFrame:
+        """Final proposals with the subscription and maxed-out override."""
         return self.proposals_10h.select(
             "campaign", "threshold", "threshold_kind", "raw_proposal", "mtd_pct", "rule", "restricted_proposal",
             "is_subscription", "is_maxed_out", "final_proposal",
@@ -148,6 +158,7 @@ class PacingReport:
 
     @cached_property
     def proposals_all_monitors(self) -> DataFrame:
+        """Final proposals computed from every monitor's rows."""
         listed_small = self.t.small("maxed_out_campaigns")
         return prop_ops.proposals(self.rows, self.totals, self.t.maxed_out, self.goal, listed_small).select(
             "campaign", "monitor_name", "threshold_label", "projected_pct", "mtd_pct",
@@ -168,12 +179,15 @@ class PacingReport:
 
     @cached_property
     def quick_guide(self) -> DataFrame:
+        """The guide's 12 columns."""
         return self.guide_detail.select(*GUIDE_COLUMNS)
 
     def stop_candidates(self) -> DataFrame:
+        """Campaigns the guide proposes to stop."""
         return self.quick_guide.where(F.col("proposed_threshold") == STOP).select("campaign", "mtd_pct").distinct()
 
     def threshold_change_list(self) -> DataFrame:
+        """Distinct guide proposals that change the current threshold."""
         proposed = F.col("proposed_threshold")
         changed = proposed.isNotNull() & (F.col("threshold").isNull() | (proposed != F.col("threshold").cast("double")))
         return (
@@ -183,6 +197,7 @@ class PacingReport:
         )
 
     def category_pacing_summary(self) -> DataFrame:
+        """Stops, openings and unchanged rows of the guide per category."""
         p = F.col("proposed_threshold")
         return self.quick_guide.groupBy("category").agg(
             F.count(F.lit(1)).alias("guide_rows"),
@@ -193,6 +208,7 @@ class PacingReport:
         )
 
     def campaigns_without_manufacturer(self) -> DataFrame:
+        """Reported campaigns with no manufacturer label."""
         campaigns = self.monitoring.select("campaign").distinct()
         makers = broadcast_if_small(
             self.manufacturers.select("campaign").distinct(), small=self.t.small("campaign_labels")
@@ -200,6 +216,7 @@ class PacingReport:
         return campaigns.join(makers, "campaign", "left_anti")
 
     def maxed_out_flags(self) -> DataFrame:
+        """Whether each reported campaign is on the maxed-out list."""
         return prop_ops.maxed_out_flags(self.monitoring, self.t.maxed_out, self.t.small("maxed_out_campaigns"))
 
     # -- outputs as written ------------------------------------------

@@ -21,6 +21,7 @@ RECOMMENDED_CONF = {
 
 
 def build_session(app_name: str = "pacewise", master: str | None = None, conf: dict | None = None) -> SparkSession:
+    """A Spark session with the settings the jobs are written for, plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

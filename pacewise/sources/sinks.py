@@ -20,6 +20,7 @@ GEO_STAMP = "%Y%m%d%H%M"
 
 
 def dataset_path(root: str, stamp: str, name: str) -> str:
+    """Folder of one report dataset under its run stamp."""
     return f"{root.rstrip('/')}/{stamp}/{name}"
 
 
@@ -32,6 +33,7 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def read_dataset(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
+    """Read a dataset written by ``write_dataset``."""
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True)

@@ -56,6 +56,7 @@ class SchemaMismatch(ValueError):
 
 
 def check_schema(actual: T.StructType, expected: T.StructType, name: str) -> None:
+    """Raise ``SchemaMismatch`` unless names and types match in order."""
     got = [(f.name, f.dataType.simpleString()) for f in actual.fields]
     want = [(f.name, f.dataType.simpleString()) for f in expected.fields]
     if got != want:
@@ -63,6 +64,7 @@ def check_schema(actual: T.StructType, expected: T.StructType, name: str) -> Non
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of one input table under the root folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -79,10 +79,12 @@ INGESTED_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("batch_id",
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
+    """The clean hit table written by the ingest stream."""
     return spark.read.schema(INGESTED_SCHEMA).parquet(table_path).select(*CLEAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, rejects_path: str) -> DataFrame:
+    """The quarantine written by the ingest stream."""
     schema = T.StructType(
         [
             T.StructField("hit_id", T.LongType()),

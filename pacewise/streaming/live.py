@@ -50,6 +50,7 @@ def _monitored(stream: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def live_lifetime_sessions(hits_stream: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Streaming lifetime sessions per monitored campaign."""
     h = _monitored(prepare_hits(hits_stream).select("campaign", "session_key"), snapshot)
     return (
         h.dropDuplicates(["campaign", "session_key"])
@@ -59,6 +60,7 @@ def live_lifetime_sessions(hits_stream: DataFrame, snapshot: DataFrame) -> DataF
 
 
 def live_month_sessions(hits_stream: DataFrame, snapshot: DataFrame, as_of: dt.date) -> DataFrame:
+    """Streaming month sessions per monitored campaign; the month comes from the day key."""
     start, end = month_bounds(as_of)
     h = prepare_hits(hits_stream).where(F.col("hit_date").between(start, end)).select("campaign", "session_key")
     return (
@@ -164,6 +166,7 @@ class LiveTotals:
         return self._base
 
     def totals_from(self, counts: DataFrame) -> DataFrame:
+        """Campaign totals for the current counts."""
         rows = self.base().join(counts.select("campaign"), "campaign", "left_semi")
         return tot.campaign_totals(rows, counts)
 
@@ -173,6 +176,7 @@ class LiveTotals:
 
 
 def read_live(spark: SparkSession, table_root: str, schema: T.StructType) -> DataFrame:
+    """A live result table as of its last committed micro-batch."""
     return read_current(spark, table_root, schema)
 
 

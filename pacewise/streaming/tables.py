@@ -25,6 +25,7 @@ def _version(root: str, batch_id: int) -> str:
 
 
 def last_version(spark: SparkSession, root: str) -> int | None:
+    """The last committed micro-batch, or None before the first."""
     steps = logged_steps(spark, _log(root))
     return max((int(s) for s in steps), default=None)
 
