@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pacewise.functions.dates import month_bounds
 from pacewise.functions.numeric import percent
 
 def contract_pct_col() -> Column:
@@ -133,3 +134,37 @@ def monthly_totals_backfill(
     return months.join(history, ["campaign", "month"], "left").select(
         "month", "campaign", "monthly_target", "month_sessions", mtd_pct_col().alias("mtd_pct")
     )
+
+
+# Pace band: below it a campaign is behind the calendar, above it ahead.
+PACE_BAND = (0.9, 1.1)
+
+
+def month_pace(totals: DataFrame, as_of: dt.date) -> DataFrame:
+    """Month-to-date completion against the share of the month already gone.
+
+    expected_pct = days elapsed up to ``as_of`` / days in the month x 100;
+    pace_index = mtd_pct / expected_pct. It needs no forecast, so it still
+    flags pacing when the snapshot is stale.
+    """
+    start, end = month_bounds(as_of)
+    expected = ((as_of - start).days + 1) / end.day * 100.0
+    low, high = PACE_BAND
+    pace = F.col("mtd_pct") / F.lit(expected)
+    return (
+        totals.select("campaign", "monthly_target", "month_sessions", "mtd_pct")
+        .distinct()
+        .select(
+            "campaign",
+            "monthly_target",
+            "month_sessions",
+            "mtd_pct",
+            F.lit(round(expected, 2)).alias("expected_pct"),
+            F.round(pace, 3).alias("pace_index"),
+            F.when(F.col("mtd_pct").isNull(), F.lit(None))
+            .when(pace < low, F.lit("Behind"))
+            .when(pace > high, F.lit("Ahead"))
+            .otherwise(F.lit("On Pace"))
+            .alias("pace_status"),
+        )
+    )

@@ -397,6 +397,12 @@ def monthly_totals_backfill(spark: SparkSession, root: str) -> DataFrame:
     return tot.monthly_totals_backfill(r.monitoring, history, first_month, start)
 
 
+def month_pace(spark: SparkSession, root: str) -> DataFrame:
+    """Month-to-date completion against the elapsed share of the month, per campaign and target."""
+    r = _report(spark, root)
+    return tot.month_pace(r.totals, r.as_of)
+
+
 # -- proposals and the guide -------------------------------------------
 def raw_threshold_proposals(spark: SparkSession, root: str) -> DataFrame:
     """The throttle that would bring each 10-hour forecast row in at the goal."""

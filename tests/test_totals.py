@@ -39,6 +39,12 @@ def test_campaign_totals_cases(spark, scratch):
     monitoring = {r.campaign: r for r in jobs.monitoring_table(spark, root).collect() if r.campaign == "C"}
     assert monitoring["C"].projected_pct == 150.0 and monitoring["C"].monthly_target == 2.0
 
+    # 15 of February's 29 days have gone: 51.72% of the month is expected.
+    pace = {(r.campaign, r.monthly_target): r for r in jobs.month_pace(spark, root).collect()}
+    assert pace["A", 4.0].expected_pct == 51.72
+    assert (pace["A", 4.0].pace_index, pace["A", 4.0].pace_status) == (0.967, "On Pace")
+    assert pace["B", 5.0].pace_status == "Behind" and pace["C", 2.0].pace_status == "Ahead"
+
 
 def test_totals_order(spark, scratch):
     hits = [hit(i, c, f"s{i}", D(2024, 2, 3)) for i, c in enumerate(["A", "B", "B", "C", "C", "C"])]
