@@ -61,6 +61,13 @@ class PacingReport:
         self.share_scan = share_scan
         if materialize:
             ensure_checkpoint_dir(tables.spark)
+        # Read the small tables this report joins now, so that their sizes are
+        # checked together in one job.
+        tables.read("monitor_output", "custom_targets", "excluded_campaigns")
+        if preset:
+            tables.read("category_presets")
+        if share_scan:
+            tables.read("maxed_out_campaigns", "campaign_labels", "analyst_notes")
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True) if self.materialize else df

@@ -95,6 +95,14 @@ SMALL_CANDIDATES = (
 )
 
 
+# Attribute of ``Tables`` that reads each candidate.
+_ATTRS = {
+    "monitor_output": "snapshot", "campaign_labels": "labels", "custom_targets": "custom_targets",
+    "category_presets": "presets", "excluded_campaigns": "excluded", "maxed_out_campaigns": "maxed_out",
+    "analyst_notes": "notes",
+}
+
+
 class Tables:
     """The input tables of one root folder, each read and checked on first use."""
 
@@ -104,19 +112,29 @@ class Tables:
         self._small: dict[str, bool] | None = None
 
     def small(self, name: str) -> bool:
-        """Is the table within the broadcast bounds? Measured for all candidates in one job, once."""
+        """Is the table within the broadcast bounds?
+
+        The first question measures, in one job, the table asked about and
+        every other candidate already read; answers are kept for the run.
+        """
         if self._small is None:
-            sizes = measure_tables({n: self._read_cached(n) for n in SMALL_CANDIDATES})
-            self._small = {n: within_bounds(*sizes[n]) for n in SMALL_CANDIDATES}
-        return self._small.get(name, False)
+            self._small = {}
+        if name not in SMALL_CANDIDATES:
+            return False
+        if name not in self._small:
+            attrs = {n: a for n, a in _ATTRS.items() if n not in self._small}
+            batch = [n for n, a in attrs.items() if n == name or a in self.__dict__]
+            sizes = measure_tables({n: self._read_cached(n) for n in batch})
+            self._small.update({n: within_bounds(*sizes[n]) for n in batch})
+        return self._small[name]
 
     def _read_cached(self, name: str) -> DataFrame:
-        attr = {
-            "monitor_output": "snapshot", "campaign_labels": "labels", "custom_targets": "custom_targets",
-            "category_presets": "presets", "excluded_campaigns": "excluded", "maxed_out_campaigns": "maxed_out",
-            "analyst_notes": "notes",
-        }[name]
-        return getattr(self, attr)
+        return getattr(self, _ATTRS[name])
+
+    def read(self, *names: str) -> None:
+        """Read (and check) the named tables now, so a later size check covers them in one job."""
+        for name in names:
+            self._read_cached(name)
 
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
