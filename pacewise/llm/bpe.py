@@ -32,6 +32,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pacewise.llm.batches import small_batches
+
 # The split pattern of the public rank files. White space is spelled out as the
 # Unicode property: Python's own class also takes in some control characters.
 SPLIT = regex.compile(
@@ -41,7 +43,7 @@ SPLIT = regex.compile(
 # A space beside other white space: only there can a match cross the space.
 _WIDE_GAP = re.compile(r" \s|\s ")
 # Entries a worker remembers before it starts afresh.
-_CACHE_SIZE = 500_000
+_CACHE_SIZE = 400_000
 
 Ranks = dict[bytes, int]
 
@@ -232,19 +234,6 @@ class Encoder:
         ]
 
 
-def slices(texts: list[str], size: int = 8_000_000) -> Iterator[list[str]]:
-    """Consecutive texts of about ``size`` characters together, or one longer text."""
-    part, length = [], 0
-    for t in texts:
-        if part and length + len(t) > size:
-            yield part
-            part, length = [], 0
-        part.append(t)
-        length += len(t)
-    if part:
-        yield part
-
-
 @functools.lru_cache(maxsize=1)
 def _encoder(shared: Broadcast) -> Encoder:
     """A worker keeps its encoder for all batches that come with the same broadcast."""
@@ -260,9 +249,8 @@ def encode(docs: DataFrame, ranks: Ranks, id_col: str = "doc_id", text_col: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
-        for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            packed = [ids for part in slices(texts) for ids in encoder.encode(part)]
+        for batch in small_batches(batches):
+            packed = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
             offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["id", "token_ids"])

@@ -26,6 +26,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacewise.llm.batches import small_batches
+
 _PREFIXES = (3, 4, 5, 6)
 # A-Z become a-z; ASCII other than letters parts words.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
@@ -243,7 +245,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, scores = shared.value, _scores(shared)
-        for batch in batches:
+        for batch in small_batches(batches, size=16 << 20):
             texts = batch.column(1).to_pylist()
             own = [np.array([scores[w] for w in words_of(t)], np.float64) for t in texts]
             lengths = np.array([len(s) for s in own], int)
