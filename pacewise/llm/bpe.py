@@ -42,6 +42,7 @@ SPLIT = regex.compile(
 )
 # A space beside other white space: only there can a match cross the space.
 _WIDE_GAP = re.compile(r" \s|\s ")
+_RARE_SPACE = re.compile(r"[^\S \n]")
 # Entries a worker remembers before it starts afresh.
 _CACHE_SIZE = 400_000
 
@@ -198,6 +199,13 @@ def encode_pieces(vocabulary: Vocabulary, pieces: Iterable[str]) -> dict[str, by
     return packed
 
 
+def has_wide_gap(text: str) -> bool:
+    """Whether a space lies beside other white space; the usual cases need no search by pattern."""
+    if _RARE_SPACE.search(text):
+        return _WIDE_GAP.search(text) is not None
+    return "  " in text or " \n" in text or "\n " in text
+
+
 class Encoder:
     """Encodes texts, and remembers the ids of the stretches between single spaces.
 
@@ -212,7 +220,8 @@ class Encoder:
     def learn(self, stretches: set[str]) -> None:
         """Encode all stretches (each follows a space) that are not known yet."""
         if len(self.known) > _CACHE_SIZE:
-            self.known = {}
+            # What this batch needs is likely to be needed again.
+            self.known = {s: self.known[s] for s in stretches if s in self.known}
         new = stretches.difference(self.known)
         words = {s for s in new if s.isalpha()}
         mixed = {s: SPLIT.findall(" " + s) for s in new - words}
@@ -224,7 +233,7 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
         # A text with a space beside other white space is encoded as one stretch.
-        cut = [[t] if _WIDE_GAP.search(t) else t.split(" ") for t in texts]
+        cut = [[t] if has_wide_gap(t) else t.split(" ") for t in texts]
         self.learn({s for stretches in cut for s in stretches[1:]})
         heads = [SPLIT.findall(stretches[0]) for stretches in cut]
         packed = encode_pieces(self.vocabulary, {p for pieces in heads for p in pieces})
@@ -265,10 +274,12 @@ def decode(encoded: DataFrame, ranks: Ranks, ids_col: str = "token_ids") -> Data
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_of = {rank: token for token, rank in shared.value.items()}
+        token_of = np.full(max(shared.value.values()) + 1, b"", object)
+        for token, rank in shared.value.items():
+            token_of[rank] = token
         for batch in batches:
             at = batch.schema.get_field_index(ids_col)
-            texts = [b"".join(map(token_of.__getitem__, ids.values.to_numpy().tolist())) if ids.is_valid else b"" for ids in batch.column(at)]
+            texts = [b"".join(token_of[ids.values.to_numpy()]) if ids.is_valid else b"" for ids in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
     kept = encoded.drop("decoded")
