@@ -28,7 +28,10 @@ from pacewise.llm.batches import small_batches
 
 # Words of the run that names a group.
 RUN = 4
+# Windows in one stretch at most, as their marks are the bits of one number.
+MOST = 32
 _BASE = 0x9E3779B97F4A7C15 | 1
+_NO_ID = -(1 << 63)
 _STRETCH = "run bigint, text binary, ids array<bigint>, starts array<int>"
 
 
@@ -70,13 +73,16 @@ class Words:
         hashes ^= hashes >> np.uint64(32)
         hashes *= np.uint64(0xD6E8FEB86659FD93)
         hashes ^= hashes >> np.uint64(32)
-        best, place = hashes[:n].copy(), np.arange(n)
-        for k in range(1, self.window - run + 1):
-            better = hashes[k : k + n] < best
-            np.copyto(best, hashes[k : k + n], where=better)
-            np.copyto(place, np.arange(k, k + n), where=better)
-        first = np.concatenate([[0], np.flatnonzero(np.diff(place)) + 1])
-        return best[first].view(np.int64), first, np.concatenate([first[1:] - 1, [n - 1]])
+        # The smallest hash of each window's runs, from minima over spans that double.
+        span, width = 1, self.window - run + 1
+        while span < width:
+            step = min(span, width - span)
+            hashes = np.minimum(hashes[:-step], hashes[step:])
+            span += step
+        changes = np.concatenate([[0], np.flatnonzero(np.diff(hashes)) + 1, [n]])
+        if (np.diff(changes) > MOST).any():
+            changes = np.union1d(changes, np.arange(0, n, MOST))
+        return hashes[changes[:-1]].view(np.int64), changes[:-1], changes[1:] - 1
 
 
 def _runs(docs: DataFrame, window: int) -> DataFrame:
@@ -118,21 +124,23 @@ def _stretches(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(run, _STRETCH)
 
 
-def deep_nodes(suffixes: list[tuple[list[bytes], int, object]], window: int) -> Iterator[tuple[int, list[object]]]:
-    """The repeats among ``(words, document, place)``: the smallest document and all places of each.
+def deep_nodes(suffixes: list[tuple[list[bytes], int, int, object]], window: int) -> Iterator[tuple[int, list[object]]]:
+    """The repeats among suffixes: the smallest document and all places of each.
 
-    Grows the subtree of these suffixes by splitting them by their next words.
+    A suffix is ``(words, first, document, place)`` and starts at ``words[first]``.
+    The subtree grows by splitting its suffixes by their next words, all at
+    once where few are left.
     """
     open_nodes = [(0, suffixes)]
     while open_nodes:
         depth, node = open_nodes.pop()
         if depth == window:
-            yield min(s[1] for s in node), [s[2] for s in node]
+            yield min(s[2] for s in node), [s[3] for s in node]
             continue
-        until = min(window, depth + 4)
+        until = window if len(node) <= 64 else min(window, depth + 4)
         branches = defaultdict(list)
         for s in node:
-            branches[tuple(s[0][depth:until])].append(s)
+            branches[tuple(s[0][s[1] + depth : s[1] + until])].append(s)
         open_nodes += ((until, b) for b in branches.values() if len(b) > 1)
 
 
@@ -147,10 +155,10 @@ def _covered(stretches: DataFrame, window: int) -> DataFrame:
         for text, (ids, _) in group.items():
             words = text.split()
             firsts[text] = [min(ids)] * (len(words) - window + 1)
-            suffixes += [(words[i : i + window], firsts[text][0], (text, i)) for i in range(len(firsts[text]))]
+            suffixes += [(words, i, firsts[text][0], (firsts[text], i)) for i in range(len(firsts[text]))]
         for first, places in deep_nodes(suffixes, window):
-            for text, i in places:
-                firsts[text][i] = first
+            for lowest, i in places:
+                lowest[i] = first
         for text, (ids, starts) in group.items():
             lowest = firsts[text]
             for doc, start in zip(ids, starts):
@@ -190,8 +198,9 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     numbers; rows with one id count as one document, and rows with a null id
     stay as they are. Null texts have no words.
     """
-    source = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    runs = _runs(source.where("id is not null"), window)
+    # Without nulls, both joins below take the same rows, and the texts are shuffled once for both.
+    source = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(_NO_ID)).alias("id"), F.col(text_col).alias("text"))
+    runs = _runs(source.where(F.col("id") != _NO_ID), window)
     common = runs.groupBy("run").count().where("count > 1").select("run")
     shared = runs.join(common, "run", "left_semi").groupBy(F.col("id").alias("of_id")).agg(F.collect_set("run").alias("shared"))
     candidates = source.join(shared, F.col("id") == F.col("of_id")).select("id", "text", "shared")
@@ -217,4 +226,6 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "n_removed", "kept"])
 
     rows = source.join(marks, F.col("id") == F.col("of_id"), "left").select("id", "text", "starts", "windows")
-    return rows.mapInArrow(run, "id bigint, n_words bigint, n_removed bigint, kept string").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(run, "id bigint, n_words bigint, n_removed bigint, kept string").select(
+        F.when(F.col("id") != _NO_ID, F.col("id")).alias(id_col), "n_words", "n_removed", "kept"
+    )
