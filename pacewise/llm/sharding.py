@@ -23,8 +23,8 @@ from pyspark.sql import Window
 BUCKETS = 8192
 
 
-def karmarkar_karp(sizes: list[int], shards: int) -> list[int]:
-    """The shard of each size, so that the shards' sums differ little."""
+def difference(sizes: list[int], shards: int) -> list[int]:
+    """The shard of each size after one round of differencing."""
     if not sizes:
         return []
     # A partial partition: spread, number, and per shard its sum and pieces (as a linked pair).
@@ -50,6 +50,35 @@ def karmarkar_karp(sizes: list[int], shards: int) -> list[int]:
     return shard_of
 
 
+def karmarkar_karp(sizes: list[int], shards: int) -> list[int]:
+    """The shard of each size, so that the shards' sums differ little.
+
+    Differencing is tightest between two shards, so after the round over all of
+    them the fullest and the emptiest are differenced again while that helps.
+    A shard that a single piece fills is left alone.
+    """
+    shard_of = difference(sizes, shards)
+    pieces: list[list[int]] = [[] for _ in range(shards)]
+    for piece, shard in enumerate(shard_of):
+        pieces[shard].append(piece)
+    sums = [sum(sizes[p] for p in own) for own in pieces]
+    for _ in range(20 * shards):
+        low = min(range(shards), key=sums.__getitem__)
+        high = max((s for s in range(shards) if len(pieces[s]) > 1), key=sums.__getitem__, default=low)
+        both = pieces[low] + pieces[high]
+        halves = difference([sizes[p] for p in both], 2) if high != low else []
+        new = [[p for p, h in zip(both, halves) if h == side] for side in (0, 1)]
+        totals = [sum(sizes[p] for p in own) for own in new]
+        if abs(totals[0] - totals[1]) >= sums[high] - sums[low]:
+            break
+        for shard, own, total in zip((low, high), new, totals):
+            pieces[shard], sums[shard] = own, total
+    for shard, own in enumerate(pieces):
+        for piece in own:
+            shard_of[piece] = shard
+    return shard_of
+
+
 def balanced_shards(docs: DataFrame, shards: int, overhead: int = 16, id_col: str = "doc_id", text_col: str = "text", buckets: int = BUCKETS) -> DataFrame:
     """Shard and place of every row: ``(id_col, size, text_crc32, shard, slot)``.
 
