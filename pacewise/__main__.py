@@ -24,7 +24,7 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if fn.__module__ == jobs.__name__
         and not name.startswith("_")
-        and list(inspect.signature(fn).parameters) == ["spark", "root"]
+        and list(inspect.signature(fn).parameters) in (["spark", "root"], ["spark", "root", "out"])
     }
 
 
@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("root", nargs="?", help="folder holding the <table>.parquet inputs")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
+    parser.add_argument("--work", help="lasting folder in which a load, stream or report job continues its earlier work")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
     parser.add_argument("--list", action="store_true", help="list the jobs")
@@ -50,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     from pacewise.sources.sinks import write_dataset
 
     spark = build_session(f"pacewise {args.job}")
-    result = known[args.job](spark, args.root)
+    result = known[args.job](spark, args.root, **({"out": args.work} if args.work else {}))
     if args.out:
         write_dataset(result, args.out, args.format)
     else:

@@ -11,9 +11,9 @@ measure the arrival rate over the trailing five weeks (35 days ending on
 
 * ``7d, 5w avg``: arrivals per day over all seven days of the week,
   projected over the remaining calendar days;
-* ``10 bizhr, 5w avg``: arrivals per business hour, counting only the ten
-  business hours (08:00-18:00 UTC) of each weekday, projected over the
-  remaining business hours.
+* ``10 bizhr, 5w avg``: all arrivals, also those of nights and weekends,
+  spread over the window's business hours (ten on each weekday) and
+  projected over the remaining ones.
 
 projection = month-to-date sessions + rate x remaining units. The ratio to
 the campaign's current delivery target classifies the pace.
@@ -26,14 +26,14 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacewise.functions.dates import month_bounds, utc_hour, utc_weekday
+from pacewise.functions.dates import datekey_range, month_bounds
 from pacewise.functions.numeric import nan_to_null, safe_divide
 from pacewise.operators.hits import monitored_campaigns
 from pacewise.operators.joins import semi_join_small
 from pacewise.operators.snapshot import MONITOR_10H, MONITOR_7D
 
 LOOKBACK_DAYS = 35
-BUSINESS_HOURS = range(8, 18)  # hour of day, UTC
+BUSINESS_HOURS = 10  # per business day
 BUSINESS_DAYS = range(0, 5)  # Monday to Friday
 ON_PACE_BAND = (0.95, 1.05)
 
@@ -67,20 +67,21 @@ def monitor_forecast(hits: DataFrame, snapshot: DataFrame, as_of: dt.date, monit
     window_start = as_of - dt.timedelta(days=LOOKBACK_DAYS - 1)
     business = monitor == MONITOR_10H
     if business:
-        in_units = utc_weekday(F.col("first_ts")).isin(*BUSINESS_DAYS) & utc_hour(F.col("first_ts")).isin(*BUSINESS_HOURS)
-        window_units = _weekdays(window_start, as_of) * len(BUSINESS_HOURS)
-        remaining = _weekdays(as_of + dt.timedelta(days=1), month_end) * len(BUSINESS_HOURS)
+        window_units = _weekdays(window_start, as_of) * BUSINESS_HOURS
+        remaining = _weekdays(as_of + dt.timedelta(days=1), month_end) * BUSINESS_HOURS
         unit = "business hour"
     elif monitor == MONITOR_7D:
-        in_units = F.lit(True)
         window_units = LOOKBACK_DAYS
         remaining = (month_end - as_of).days
         unit = "day"
     else:
         raise ValueError(f"no forecast rule for monitor {monitor!r}")
 
-    a = arrivals(hits, snapshot)
-    in_window = F.col("first_day").between(window_start, as_of) & in_units
+    # Arrivals are first sightings in a month, so whole months are needed, and none before the window's first.
+    first = window_start.replace(day=1)
+    recent = hits.where(datekey_range(first, as_of, F.col("datekey")) & F.col("hit_date").between(first, as_of))
+    a = arrivals(recent, snapshot)
+    in_window = F.col("first_day").between(window_start, as_of)
     in_mtd = (F.col("month") == F.lit(month_start)) & (F.col("first_day") <= F.lit(as_of))
     metrics = a.groupBy("campaign").agg(
         F.count(F.when(in_mtd, 1)).alias("mtd_sessions"),

@@ -147,11 +147,15 @@ def approx_sessions(session_key) -> F.Column:
 
 
 def approx_daily_sessions(hits: DataFrame) -> DataFrame:
-    """As ``daily_sessions`` with sessions estimated by a sketch: no per-session shuffle."""
+    """As ``daily_sessions`` with sessions estimated by a sketch.
+
+    Replays are removed first, so that one sketch is built per campaign and
+    day, not per hit.
+    """
     dated = hits.where(F.col("campaign").isNotNull() & F.col("hit_date").isNotNull())
-    return dated.groupBy("campaign", "hit_date").agg(
-        F.count_distinct("hit_id").alias("hits"),
-        approx_sessions(F.col("session_key")).alias("approx_sessions"),
+    once = dated.groupBy("campaign", "hit_date", "hit_id").agg(F.max("session_key").alias("session_key"))
+    return once.groupBy("campaign", "hit_date").agg(
+        F.count("hit_id").alias("hits"), approx_sessions(F.col("session_key")).alias("approx_sessions")
     )
 
 

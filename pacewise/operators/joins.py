@@ -4,8 +4,7 @@ A broadcast copies one side to every executor, so it is only safe for a side
 whose size is known to be small. Two checks are used:
 
 * Sides read straight from a configuration table are measured up front by
-  ``broadcast_if_small`` (rows and bytes, reading at most ``max_rows + 1``
-  rows) and get the broadcast hint only when both bounds hold. A job that
+  ``broadcast_if_small`` (rows and bytes, added up where the rows are) and get the broadcast hint only when both bounds hold. A job that
   joins several such sides measures their source tables together in one
   pass (``measure_tables``); a filter, projection or aggregate of a table
   within bounds is within bounds too.
@@ -37,9 +36,9 @@ def _row_bytes(df: DataFrame):
     return sum(parts[1:], parts[0]) if parts else F.lit(0)
 
 
-def measure(df: DataFrame, max_rows: int) -> tuple[int, int]:
-    """(rows, bytes) of ``df``, reading no more than ``max_rows + 1`` rows."""
-    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
+def measure(df: DataFrame) -> tuple[int, int]:
+    """(rows, bytes) of ``df``; only one partial sum per task leaves the executors."""
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
     return int(row["n"]), int(row["b"] or 0)
 
 
@@ -61,17 +60,16 @@ def broadcast_if_small(
     be larger); without it the side is measured here.
     """
     if small is None:
-        small = within_bounds(*measure(df, max_rows), max_rows, max_bytes)
+        small = within_bounds(*measure(df), max_rows, max_bytes)
     return F.broadcast(df) if small else df
 
 
-def measure_tables(tables: dict[str, DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> dict[str, tuple[int, int]]:
-    """(rows, bytes) of several tables in one job, reading at most ``max_rows + 1`` rows of each."""
+def measure_tables(tables: dict[str, DataFrame]) -> dict[str, tuple[int, int]]:
+    """(rows, bytes) of several tables in one job."""
     if not tables:
         return {}
     parts = [
-        df.limit(max_rows + 1)
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b"))
+        df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b"))
         .select(F.lit(name).alias("name"), "n", "b")
         for name, df in tables.items()
     ]

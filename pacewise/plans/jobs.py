@@ -13,6 +13,7 @@ refresh: a report describes the month its forecasts were made in.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pacewise.functions.dates import datekey_to_date, month_bounds, utc_day
 from pacewise.operators import config, forecast, geo, hits as hit_ops, snapshot as snap, totals as tot
 from pacewise.plans import loads
 from pacewise.plans.report import PacingReport, order_guide, order_rows
-from pacewise.session import run_folder
+from pacewise.session import run_folder, shared_dir
 from pacewise.sources.sinks import (
     GEO_STAMP,
     REPORT_STAMP,
@@ -64,9 +65,9 @@ def _report(spark: SparkSession, root: str, **kw) -> PacingReport:
 
 
 # -- loads ---------------------------------------------------------------
-def hit_log_load(spark: SparkSession, root: str) -> DataFrame:
+def hit_log_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the raw hit log into the clean, hit_date-partitioned table; returns the table."""
-    out = run_folder(spark, "hit_log_load")
+    out = out or run_folder(spark, "hit_log_load")
     loads.load_hit_log(Tables(spark, root).hits, f"{out}/hits", f"{out}/rejects")
     return loads.read_clean(spark, f"{out}/hits")
 
@@ -78,16 +79,16 @@ def hit_log_rejects(spark: SparkSession, root: str) -> DataFrame:
     return read_dataset(spark, f"{out}/rejects")
 
 
-def hit_log_merge(spark: SparkSession, root: str) -> DataFrame:
+def hit_log_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge the hit log slice by slice (one arrival day each) into the clean table."""
-    out = run_folder(spark, "hit_log_merge")
+    out = out or run_folder(spark, "hit_log_merge")
     loads.merge_hit_log(spark, Tables(spark, root).hits, f"{out}/hits", f"{out}/rejects", f"{out}/log")
     return _written(spark, f"{out}/hits", loads.SLICED_SCHEMA).select(*loads.CLEAN_COLUMNS)
 
 
-def session_state_merge(spark: SparkSession, root: str) -> DataFrame:
+def session_state_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Maintain the per-session state table slice by slice; returns the final state."""
-    out = run_folder(spark, "session_state_merge")
+    out = out or run_folder(spark, "session_state_merge")
     current = loads.merge_session_state(spark, Tables(spark, root).hits, f"{out}/state", f"{out}/log")
     return _written(spark, current, loads.STATE_SCHEMA)
 
@@ -477,11 +478,12 @@ def write_report(report: PacingReport, out_root: str, stamp: str, fmt: str = "pa
     return paths
 
 
-def campaign_report_run(spark: SparkSession, root: str) -> DataFrame:
+def campaign_report_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the full report under the run stamp of the report date; returns row counts.
 
     The stamp is ``as_of`` at ``REPORT_RUN_TIME`` (``yyyyMMdd_HHmmss``), so a
-    rerun for the same date replaces the same four datasets. The shared
+    rerun for the same date replaces the same four datasets in ``out``, by
+    default one folder for each input folder. The shared
     monitoring rows and session counts are checkpointed once and feed all
     four outputs.
     """
@@ -489,7 +491,8 @@ def campaign_report_run(spark: SparkSession, root: str) -> DataFrame:
     as_of = report_as_of(t.snapshot)
     report = PacingReport(t, as_of, materialize=True)
     stamp = dt.datetime.combine(as_of, REPORT_RUN_TIME).strftime(REPORT_STAMP)
-    paths = write_report(report, run_folder(spark, "campaign_report_run"), stamp)
+    out = out or f"{shared_dir(spark)}/pacewise/reports/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+    paths = write_report(report, out, stamp)
     return row_counts(spark, paths)
 
 
@@ -534,42 +537,42 @@ def _run_all(queries) -> None:
         q.awaitTermination()
 
 
-def hit_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+def hit_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Ingest every hit that has landed, as a stream; returns the clean table."""
-    out = run_folder(spark, "hit_stream_ingest")
+    out = out or run_folder(spark, "hit_stream_ingest")
     qs = ingest.start_ingest(stream_table(spark, root, "campaign_hits"), f"{out}/hits", f"{out}/rejects", f"{out}/checkpoints")
     _run_all(qs)
     return _written(spark, f"{out}/hits", ingest.INGESTED_SCHEMA).select(*loads.CLEAN_COLUMNS)
 
 
-def streaming_lifetime_sessions(spark: SparkSession, root: str) -> DataFrame:
+def streaming_lifetime_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Live lifetime sessions per monitored campaign over the hits landed so far."""
-    out = run_folder(spark, "streaming_lifetime_sessions")
+    out = out or run_folder(spark, "streaming_lifetime_sessions")
     counts = live.live_lifetime_sessions(stream_table(spark, root, "campaign_hits"), Tables(spark, root).snapshot)
     _run_all([live.run_live(counts, ["campaign"], f"{out}/table", f"{out}/checkpoint")])
     return live.read_live(spark, f"{out}/table", live.LIFETIME_SCHEMA)
 
 
-def streaming_month_sessions(spark: SparkSession, root: str) -> DataFrame:
+def streaming_month_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Live month sessions per monitored campaign over the hits landed so far."""
-    out = run_folder(spark, "streaming_month_sessions")
+    out = out or run_folder(spark, "streaming_month_sessions")
     t = Tables(spark, root)
     counts = live.live_month_sessions(stream_table(spark, root, "campaign_hits"), t.snapshot, report_as_of(t.snapshot))
     _run_all([live.run_live(counts, ["campaign"], f"{out}/table", f"{out}/checkpoint")])
     return live.read_live(spark, f"{out}/table", live.MONTH_SCHEMA)
 
 
-def streaming_daily_sessions(spark: SparkSession, root: str) -> DataFrame:
+def streaming_daily_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Live daily hits and sessions; late hits update their own day."""
-    out = run_folder(spark, "streaming_daily_sessions")
+    out = out or run_folder(spark, "streaming_daily_sessions")
     counts = live.live_daily_sessions(stream_table(spark, root, "campaign_hits"))
     _run_all([live.run_live(counts, ["campaign", "hit_date"], f"{out}/table", f"{out}/checkpoint")])
     return live.read_live(spark, f"{out}/table", live.DAILY_SCHEMA)
 
 
-def streaming_campaign_totals(spark: SparkSession, root: str) -> DataFrame:
+def streaming_campaign_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Live campaign totals, refreshed after every micro-batch of hits."""
-    out = run_folder(spark, "streaming_campaign_totals")
+    out = out or run_folder(spark, "streaming_campaign_totals")
     t = Tables(spark, root)
     counts = live.live_session_counts(stream_table(spark, root, "campaign_hits"), t.snapshot, report_as_of(t.snapshot))
     totals = live.LiveTotals(t.snapshot, t.custom_targets, t.excluded, f"{out}/totals")

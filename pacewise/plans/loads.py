@@ -112,13 +112,18 @@ def arrival_slices(raw: DataFrame, days: list[dt.date]) -> DataFrame:
     return raw.where(window).withColumn("load_day", utc_day(F.col("loaded_at"))).where(F.col("load_day").isin(*days))
 
 
-def _pending(spark: SparkSession, raw: DataFrame, log_path: str, max_slices: int | None) -> list[list[dt.date]]:
-    """Arrival days after the last logged one, grouped into runs of ``max_slices``."""
+def _pending(spark: SparkSession, raw: DataFrame, log_path: str, max_slices: int | None) -> list[tuple[list[dt.date], bool]]:
+    """Arrival days after the last logged one, in groups of ``max_slices``, and whether each group is finished.
+
+    More hits may still arrive on the latest day, so it is a group by itself
+    that is never logged: every run merges it anew until a later day exists.
+    """
     done = logged_steps(spark, log_path)
     last = max((dt.date.fromisoformat(s) for s in done), default=None)
     days = [d for d in arrival_days(raw) if last is None or d > last]
-    size = max_slices or max(len(days), 1)
-    return [days[i : i + size] for i in range(0, len(days), size)]
+    closed, latest = days[:-1], days[-1:]
+    size = max_slices or max(len(closed), 1)
+    return [(closed[i : i + size], True) for i in range(0, len(closed), size)] + [(latest, False)] * bool(latest)
 
 
 def merge_hit_slices(spark: SparkSession, raw: DataFrame, days: list[dt.date], table_path: str, rejects_path: str) -> None:
@@ -166,13 +171,15 @@ def merge_hit_log(
     """Merge every slice after the last one logged; returns the slices merged now.
 
     Pending slices are merged ``max_slices`` at a time (all at once by
-    default, when catching up) and logged after each group is in place.
+    default, when catching up) and logged after each group is in place. The
+    latest arrival day stays open and is merged again by the next run.
     """
     check_schema(raw.schema, SCHEMAS["campaign_hits"], "campaign_hits")
     merged = []
-    for group in _pending(spark, raw, log_path, max_slices):
+    for group, finished in _pending(spark, raw, log_path, max_slices):
         merge_hit_slices(spark, raw, group, table_path, rejects_path)
-        log_step(spark, log_path, *[day.isoformat() for day in group])
+        if finished:
+            log_step(spark, log_path, *[day.isoformat() for day in group])
         merged.extend(group)
     return merged
 
@@ -237,16 +244,18 @@ def merge_session_state(
     default). Each group writes a new state version ``v=<last day>`` from the
     previous version and is then logged; re-running a group rebuilds the same
     version. Replays share their arrival time, so a hit_id never spans two
-    slices and hit counts add up exactly. Returns the current version's path.
+    slices and hit counts add up exactly. The latest arrival day stays open: its
+    version is built anew from the last finished one by each run. Returns the current version's path.
     """
     done = sorted(logged_steps(spark, log_path))
     current = f"{state_path}/v={done[-1]}" if done else None
-    for group in _pending(spark, raw, log_path, max_slices):
+    for group, finished in _pending(spark, raw, log_path, max_slices):
         update = session_slice_state(clean_hits(arrival_slices(raw, group).drop("load_day")))
         target = f"{state_path}/v={max(group).isoformat()}"
         merged = update if current is None else upsert_session_state(spark.read.schema(STATE_SCHEMA).parquet(current), update)
         merged.write.mode("overwrite").parquet(target)
-        log_step(spark, log_path, *[d.isoformat() for d in group])
+        if finished:
+            log_step(spark, log_path, *[d.isoformat() for d in group])
         current = target
     return current
 

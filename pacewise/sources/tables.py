@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from pacewise.operators.joins import measure_tables, within_bounds
@@ -69,8 +70,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table and check it against its declared schema."""
-    df = spark.read.parquet(table_path(root, name))
+    """Read one input table and check it against its declared schema; a missing optional table is empty."""
+    try:
+        df = spark.read.parquet(table_path(root, name))
+    except AnalysisException as e:
+        if name in OPTIONAL and "PATH_NOT_FOUND" in str(e):
+            return spark.createDataFrame([], SCHEMAS[name])
+        raise
     check_schema(df.schema, SCHEMAS[name], name)
     return df
 
@@ -78,16 +84,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one input table as a stream of the files that land for it.
 
-    The source watches ``root`` for files named ``<name>*.parquet`` (for
-    example ``campaign_hits.parquet`` or ``campaign_hits-20240215T0600.parquet``)
-    and reads each new file once, in the order they arrive.
+    The source watches ``<name>.parquet``, a file or a folder of part files, and
+    files or folders that land beside it as ``<name>-*.parquet`` (for example
+    ``campaign_hits-20240215T0600.parquet``). Each new file is read once.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root.rstrip("/"))
+    return reader.parquet(f"{root.rstrip('/')}/{name}{{,-*}}.parquet")
 
 
+# Tables that analysts keep; a deployment without one of them has no such settings.
+OPTIONAL = (
+    "campaign_labels", "custom_targets", "category_presets", "excluded_campaigns", "maxed_out_campaigns", "analyst_notes",
+)
+
 # Tables small enough, as a rule, to broadcast after a size check.
 SMALL_CANDIDATES = (
     "monitor_output", "campaign_labels", "custom_targets", "category_presets",

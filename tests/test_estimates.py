@@ -30,7 +30,7 @@ def test_approx_sessions_within_five_percent(spark):
     _within(exact, approx)
 
 
-def _brute_force(rows, as_of, business):
+def _brute_force(rows, as_of):
     """Arrivals (first sighting per month) counted directly in Python."""
     first = {}
     for _, campaign, session, key, ts, _ in rows:
@@ -41,11 +41,7 @@ def _brute_force(rows, as_of, business):
     start = as_of - dt.timedelta(days=34)
     month_start = as_of.replace(day=1)
     mtd = sum(1 for (c, m, _), (d, _) in first.items() if m == month_start and d <= as_of)
-
-    def counted(ts):
-        return not business or (ts.weekday() < 5 and 8 <= ts.hour < 18)
-
-    window = sum(1 for (d, ts) in first.values() if start <= d <= as_of and counted(ts))
+    window = sum(1 for d, _ in first.values() if start <= d <= as_of)
     return mtd, window
 
 
@@ -61,7 +57,7 @@ def test_forecasts_match_a_direct_computation(spark, scratch):
     as_of = dt.date(2024, 2, 15)
     for monitor, business in ((MONITOR_7D, False), (MONITOR_10H, True)):
         got = forecast.monitor_forecast(hit_ops.prepare_hits(t.hits), t.snapshot, as_of, monitor).first()
-        mtd, window = _brute_force(rows, as_of, business)
+        mtd, window = _brute_force(rows, as_of)
         assert got.mtd_sessions == mtd
         lookback = [as_of - dt.timedelta(days=d) for d in range(35)]
         units = sum(10 for d in lookback if d.weekday() < 5) if business else 35
@@ -74,6 +70,18 @@ def test_forecasts_match_a_direct_computation(spark, scratch):
         assert got.remaining_units == (weekdays_left * 10 if business else days_left)
 
 
+def test_forecasts_meet_the_month_end_of_steady_arrivals(spark, scratch):
+    start = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    # One new session every four hours, day and night: 174 by the end of February.
+    stamps = [start + dt.timedelta(hours=4 * i) for i in range(46 * 6)]
+    rows = [hit(i, "A", f"s{i}", ts.date(), ts, ts) for i, ts in enumerate(stamps)]
+    snapshot = [snap("A", monitor=m) for m in (MONITOR_10H, MONITOR_7D)]
+    t = Tables(spark, write_tables(spark, scratch, campaign_hits=rows, monitor_output=snapshot))
+    for monitor in (MONITOR_10H, MONITOR_7D):
+        got = forecast.monitor_forecast(hit_ops.prepare_hits(t.hits), t.snapshot, dt.date(2024, 2, 15), monitor).first()
+        assert abs(got.projected_engagements - 174) < 0.05 * 174, monitor
+
+
 def test_forecast_drift_compares_stored_and_recomputed(spark, scratch):
     ts = dt.datetime(2024, 2, 12, 9, tzinfo=UTC)
     rows = [hit(i, "A", f"s{i}", ts.date(), ts, ts) for i in range(10)]

@@ -60,16 +60,29 @@ def test_merge_resumes_and_reruns_change_nothing(spark, scratch):
     assert loads.merge_hit_log(spark, first_two, table, rejects, log, max_slices=1) == [
         dt.date(2024, 2, 1), dt.date(2024, 2, 2)
     ]
-    # A stop, then a restart over the full log: only the third slice is new.
-    assert loads.merge_hit_log(spark, raw, table, rejects, log) == [dt.date(2024, 2, 3)]
+    # More hits may still arrive on the latest day, so it is not finished.
+    assert logged_steps(spark, log) == {"2024-02-01"}
+    # A stop, then a restart over the full log: the open day is merged again with the new one.
+    assert loads.merge_hit_log(spark, raw, table, rejects, log) == [dt.date(2024, 2, 2), dt.date(2024, 2, 3)]
     # Re-running an already merged slice replaces exactly what it wrote.
     loads.merge_hit_slices(spark, raw, [dt.date(2024, 2, 2)], table, rejects)
-    assert logged_steps(spark, log) == {"2024-02-01", "2024-02-02", "2024-02-03"}
+    assert logged_steps(spark, log) == {"2024-02-01", "2024-02-02"}
     expected = loads.clean_hits(raw)
     assert_same_rows(rows_of_spark(loads.read_merged(spark, table)), rows_of_spark(expected))
     assert_same_rows(rows_of_spark(loads.read_rejects(spark, rejects)), rows_of_spark(loads.rejected_hits(raw)))
 
 
+def test_hits_that_arrive_later_on_a_merged_day_are_loaded(spark, scratch):
+    raw = spark.createDataFrame(_arrivals(), Tables(spark, data_dir("sf0.001")).hits.schema)
+    midday = raw.where(F.col("loaded_at") < F.lit(dt.datetime(2024, 2, 3, 12, tzinfo=UTC)))
+    for arrived in (midday, raw):
+        loads.merge_hit_log(spark, arrived, f"{scratch}/hits", f"{scratch}/rejects", f"{scratch}/log")
+        state = loads.merge_session_state(spark, arrived, f"{scratch}/state", f"{scratch}/slog")
+    assert sorted(r.hit_id for r in loads.read_merged(spark, f"{scratch}/hits").collect()) == [1, 2, 3, 6, 7]
+    hits = {(r.campaign, r.session_key): r.hits for r in spark.read.schema(loads.STATE_SCHEMA).parquet(state).collect()}
+    assert hits == {("A", "s1"): 2, ("A", "s2"): 1, ("A", ""): 1}
+
+
 def test_merge_jobs_equal_the_full_load(spark):
     root = data_dir("odd")
     want = rows_of_spark(jobs.hit_log_load(spark, root))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pacewise.operators import hits as hit_ops
 from pacewise.operators import config, snapshot as snap_ops, totals as tot
-from pacewise.plans import loads
+from pacewise.plans import jobs, loads
 from pacewise.sources.tables import Tables, stream_table
 from pacewise.streaming import ingest, live
 from pacewise.streaming.tables import read_current, upsert_batch
@@ -93,3 +93,17 @@ def test_a_redelivered_batch_is_applied_once(spark, scratch):
     assert upsert_batch(second.withColumn("n", F.lit(7).cast("bigint")), 1, scratch, ["campaign"]) is None
     got = sorted(tuple(r) for r in read_current(spark, scratch, first.schema).collect())
     assert got == [("A", 5), ("B", 2)]
+
+
+def test_stream_jobs_read_a_hit_log_of_several_files(spark, scratch):
+    pieces = os.path.join(scratch, "campaign_hits.parquet")
+    os.makedirs(pieces)
+    for i, piece in enumerate(_parts(4)):
+        pq.write_table(piece, os.path.join(pieces, f"part-{i}.parquet"))
+    pq.write_table(_parts(4)[0], os.path.join(scratch, "campaign_hits_old.parquet"))
+    pq.write_table(pq.read_table(os.path.join(data_dir("odd"), "monitor_output.parquet")), os.path.join(scratch, "monitor_output.parquet"))
+    lasting = os.path.join(scratch, "lasting")
+    for _ in range(2):
+        got = rows_of_spark(jobs.streaming_lifetime_sessions(spark, scratch, out=lasting))
+        assert_same_rows(got, rows_of_spark(jobs.lifetime_sessions(spark, scratch)))
+    assert_same_rows(rows_of_spark(jobs.hit_stream_ingest(spark, scratch)), rows_of_spark(jobs.hit_log_load(spark, scratch)))
