@@ -12,6 +12,11 @@ several documents go on, several neighbouring windows in one stretch of text.
 A task then grows the subtree of one group at a time, splitting the suffixes by
 longer and longer prefixes until a branch holds a single document or is as deep
 as a window. Words are compared as they are, so no hash decides a result.
+
+A run that very many documents share would make a group too large for a task.
+Its suffixes are split by their longest prefix at once, the whole window: an
+aggregate finds the first document of each, and a join, which Spark can split,
+brings it to the others.
 """
 
 from __future__ import annotations
@@ -30,6 +35,8 @@ from pacewise.llm.batches import small_batches
 RUN = 4
 # Windows in one stretch at most, as their marks are the bits of one number.
 MOST = 32
+# Documents that share a run at most, for its group to go to one task.
+CROWD = 50_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _NO_ID = -(1 << 63)
 _STRETCH = "run bigint, text binary, ids array<bigint>, starts array<int>"
@@ -62,7 +69,10 @@ class Words:
         self.offsets = np.concatenate([[0], np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)) + 1)])
 
     def stretches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Neighbouring windows that name the same run: its hash, and the first and last of these windows."""
+        """Neighbouring windows that name the same run: its hash, and the first and last of these windows.
+
+        The lowest bit of the hash is left free.
+        """
         run, n = min(RUN, self.window), self.count - self.window + 1
         if n <= 0:
             return np.zeros(0, np.int64), np.zeros(0, int), np.zeros(0, int)
@@ -82,7 +92,7 @@ class Words:
         changes = np.concatenate([[0], np.flatnonzero(np.diff(hashes)) + 1, [n]])
         if (np.diff(changes) > MOST).any():
             changes = np.union1d(changes, np.arange(0, n, MOST))
-        return hashes[changes[:-1]].view(np.int64), changes[:-1], changes[1:] - 1
+        return hashes[changes[:-1]].view(np.int64) & -2, changes[:-1], changes[1:] - 1
 
 
 def _runs(docs: DataFrame, window: int) -> DataFrame:
@@ -98,7 +108,7 @@ def _runs(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _stretches(docs: DataFrame, window: int) -> DataFrame:
-    """The text of the windows that name one of their document's ``shared`` runs.
+    """The text of the windows that name one of their document's ``shared`` runs, but for the crowded ones.
 
     Documents of one batch that have the same stretch are listed in one row.
     """
@@ -124,6 +134,33 @@ def _stretches(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(run, _STRETCH)
 
 
+def _crowded_windows(docs: DataFrame, window: int) -> DataFrame:
+    """``(id, start, text)`` of each window that names one of its document's crowded runs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, size=1 << 20):
+            ids, places, texts = [], [], []
+            for doc, text, shared in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                words = Words(text.as_py(), window)
+                names, first, last = words.stretches()
+                chosen = np.isin(names | 1, shared.values.to_numpy())
+                for start, stop in zip(first[chosen].tolist(), last[chosen].tolist()):
+                    for i in range(start, stop + 1):
+                        ids.append(doc)
+                        places.append(i)
+                        texts.append(words.data[words.offsets[i] : words.offsets[i + window] - 1])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(texts, pa.binary())], ["id", "start", "text"])
+
+    return docs.mapInArrow(run, "id bigint, start int, text binary")
+
+
+def _covered_in_crowds(windows: DataFrame) -> DataFrame:
+    """As ``_covered``, for single windows that any number of documents may share."""
+    lowest = windows.groupBy(F.col("text").alias("of_text")).agg(F.min("id").alias("first"))
+    later = windows.join(lowest, (F.col("text") == F.col("of_text")) & (F.col("first") < F.col("id")))
+    return later.select("id", "start", F.lit(1).cast("bigint").alias("windows"))
+
+
 def deep_nodes(suffixes: list[tuple[list[bytes], int, int, object]], window: int) -> Iterator[tuple[int, list[object]]]:
     """The repeats among suffixes: the smallest document and all places of each.
 
@@ -189,22 +226,26 @@ def _covered(stretches: DataFrame, window: int) -> DataFrame:
     return stretches.repartition("run").sortWithinPartitions("run").mapInArrow(run, "id bigint, start int, windows bigint")
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text", crowd: int = CROWD) -> DataFrame:
     """``(id_col, n_words, n_removed, kept)`` of every row.
 
     ``kept`` is the text without each word that lies in a window of ``window``
     words (at most 64) which also starts in a document with a smaller id, joined by
     single spaces. Windows are judged on the texts as given. Ids are whole
     numbers; rows with one id count as one document, and rows with a null id
-    stay as they are. Null texts have no words.
+    stay as they are. Null texts have no words. ``crowd`` bounds the documents
+    whose passages one task compares; it doesn't change the result.
     """
     # Without nulls, both joins below take the same rows, and the texts are shuffled once for both.
     source = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(_NO_ID)).alias("id"), F.col(text_col).alias("text"))
     runs = _runs(source.where(F.col("id") != _NO_ID), window)
-    common = runs.groupBy("run").count().where("count > 1").select("run")
-    shared = runs.join(common, "run", "left_semi").groupBy(F.col("id").alias("of_id")).agg(F.collect_set("run").alias("shared"))
+    # Crowded runs are marked in the free bit of their names.
+    marked = F.col("run").bitwiseOR((F.col("count") > crowd).cast("bigint"))
+    common = runs.groupBy("run").count().where("count > 1").select("run", marked.alias("marked"))
+    shared = runs.join(common, "run").groupBy(F.col("id").alias("of_id")).agg(F.collect_set("marked").alias("shared"))
+    is_crowded = F.exists("shared", lambda x: x.bitwiseAND(F.lit(1)) == 1)
     candidates = source.join(shared, F.col("id") == F.col("of_id")).select("id", "text", "shared")
-    covered = _covered(_stretches(candidates, window), window)
+    covered = _covered(_stretches(candidates, window), window).union(_covered_in_crowds(_crowded_windows(candidates.where(is_crowded), window)))
     marks = covered.groupBy(F.col("id").alias("of_id")).agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -121,13 +121,14 @@ def test_decontamination_equals_a_plain_search(spark, docs):
             assert (r.n_words, r.n_hit, r["items"]) == (len(own), len(hit), sorted(found)), (i, pass_bytes)
 
 
-def test_repeats_equal_a_plain_search(spark, docs):
+@pytest.mark.parametrize("crowd", [1, 2, 1000])
+def test_repeats_equal_a_plain_search(spark, docs, crowd):
     first = {}
     split = [(t or "").encode().split() for t in ODD]
     for i, w in enumerate(split):
         for k in range(len(w) - 12):
             first.setdefault(tuple(w[k : k + 13]), i)
-    got = collected(repeats.remove_repeats(docs))
+    got = collected(repeats.remove_repeats(docs, crowd=crowd))
     assert got.keys() == collected(docs).keys()
     for i, w in enumerate(split if got else []):
         gone = {j for k in range(len(w) - 12) if first[tuple(w[k : k + 13])] < i for j in range(k, k + 13)}
