@@ -54,50 +54,54 @@ def arrivals(hits: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
-def _targets(snapshot: DataFrame, monitor: str) -> DataFrame:
-    """The campaign-level delivery target of the monitor's latest refresh."""
-    rows = snapshot.where((F.col("monitor_name") == monitor) & F.col("stream_name").isNull())
-    latest = rows.groupBy("campaign").agg(F.max(F.struct("refreshed_at", "delivery_target")).alias("m"))
-    return latest.select("campaign", F.col("m.delivery_target").alias("delivery_target"))
-
-
-def monitor_forecast(hits: DataFrame, snapshot: DataFrame, as_of: dt.date, monitor: str) -> DataFrame:
-    """Recomputed month-end projection per campaign of ``monitor`` in the snapshot."""
-    month_start, month_end = month_bounds(as_of)
-    window_start = as_of - dt.timedelta(days=LOOKBACK_DAYS - 1)
-    business = monitor == MONITOR_10H
-    if business:
-        window_units = _weekdays(window_start, as_of) * BUSINESS_HOURS
-        remaining = _weekdays(as_of + dt.timedelta(days=1), month_end) * BUSINESS_HOURS
-        unit = "business hour"
-    elif monitor == MONITOR_7D:
-        window_units = LOOKBACK_DAYS
-        remaining = (month_end - as_of).days
-        unit = "day"
-    else:
-        raise ValueError(f"no forecast rule for monitor {monitor!r}")
+def _latest(snapshot: DataFrame, column: str) -> DataFrame:
+    """The campaign-level value of ``column`` in each monitor's latest refresh."""
+    latest = snapshot.where(F.col("stream_name").isNull()).groupBy("campaign", "monitor_name").agg(
+        F.max(F.struct("refreshed_at", column)).alias("m")
+    )
+    return latest.select("campaign", "monitor_name", F.col(f"m.{column}").alias(column))
+
+
+def _units(monitor: str, as_of: dt.date) -> tuple[str, int, int]:
+    """What the monitor's rate is per, and how many of these the window and the rest of the month have."""
+    window_start, (_, month_end) = as_of - dt.timedelta(days=LOOKBACK_DAYS - 1), month_bounds(as_of)
+    if monitor == MONITOR_10H:
+        rest = _weekdays(as_of + dt.timedelta(days=1), month_end)
+        return "business hour", _weekdays(window_start, as_of) * BUSINESS_HOURS, rest * BUSINESS_HOURS
+    if monitor == MONITOR_7D:
+        return "day", LOOKBACK_DAYS, (month_end - as_of).days
+    raise ValueError(f"no forecast rule for monitor {monitor!r}")
+
+
+def monitor_forecast(hits: DataFrame, snapshot: DataFrame, as_of: dt.date, *monitors: str) -> DataFrame:
+    """Recomputed month-end projection per campaign and monitor of the snapshot, for ``monitors``."""
+    window_start, (month_start, _) = as_of - dt.timedelta(days=LOOKBACK_DAYS - 1), month_bounds(as_of)
+    units = {m: _units(m, as_of) for m in monitors}
+
+    def of_monitor(i: int) -> F.Column:
+        return F.coalesce(*[F.when(F.col("monitor_name") == m, F.lit(u[i])) for m, u in units.items()])
 
     # Arrivals are first sightings in a month, so whole months are needed, and none before the window's first.
     first = window_start.replace(day=1)
     recent = hits.where(datekey_range(first, as_of, F.col("datekey")) & F.col("hit_date").between(first, as_of))
-    a = arrivals(recent, snapshot)
     in_window = F.col("first_day").between(window_start, as_of)
     in_mtd = (F.col("month") == F.lit(month_start)) & (F.col("first_day") <= F.lit(as_of))
-    metrics = a.groupBy("campaign").agg(
+    metrics = arrivals(recent, snapshot).groupBy("campaign").agg(
         F.count(F.when(in_mtd, 1)).alias("mtd_sessions"),
         F.count(F.when(in_window, 1)).alias("window_arrivals"),
     )
-    campaigns = snapshot.where(F.col("monitor_name") == monitor).select("campaign").distinct()
+    reported = snapshot.where(F.col("monitor_name").isin(*monitors))
     out = (
-        campaigns.join(metrics, "campaign", "left")
-        .join(_targets(snapshot, monitor), "campaign", "left")
+        reported.select("campaign", "monitor_name").distinct()
+        .join(metrics, "campaign", "left")
+        .join(_latest(reported, "delivery_target"), ["campaign", "monitor_name"], "left")
         .select(
             "campaign",
-            F.lit(monitor).alias("monitor_name"),
+            "monitor_name",
             F.coalesce(F.col("mtd_sessions"), F.lit(0)).alias("mtd_sessions"),
-            (F.coalesce(F.col("window_arrivals"), F.lit(0)) / F.lit(float(window_units))).alias("rate"),
-            F.lit(unit).alias("rate_unit"),
-            F.lit(remaining).alias("remaining_units"),
+            (F.coalesce(F.col("window_arrivals"), F.lit(0)) / of_monitor(1).cast("double")).alias("rate"),
+            of_monitor(0).alias("rate_unit"),
+            of_monitor(2).alias("remaining_units"),
             "delivery_target",
         )
         .withColumn("projected_engagements", F.col("mtd_sessions") + F.col("rate") * F.col("remaining_units"))
@@ -114,28 +118,15 @@ def monitor_forecast(hits: DataFrame, snapshot: DataFrame, as_of: dt.date, monit
     )
 
 
-def stored_projection(snapshot: DataFrame, monitor: str) -> DataFrame:
-    """The campaign-level projected engagements of the monitor's latest refresh."""
-    rows = snapshot.where((F.col("monitor_name") == monitor) & F.col("stream_name").isNull())
-    latest = rows.groupBy("campaign").agg(F.max(F.struct("refreshed_at", "projected_engagements")).alias("m"))
-    return latest.select("campaign", F.col("m.projected_engagements").alias("stored_projection"))
-
-
 def forecast_drift(hits: DataFrame, snapshot: DataFrame, as_of: dt.date, monitors=(MONITOR_10H, MONITOR_7D)) -> DataFrame:
     """Stored against recomputed month-end projection per campaign and monitor.
 
     drift_pct = (recomputed - stored) / stored x 100, rounded to 2 places;
     NULL without a stored projection or when it is 0.
     """
-    parts = []
-    for monitor in monitors:
-        recomputed = monitor_forecast(hits, snapshot, as_of, monitor).select(
-            "campaign", "monitor_name", F.col("projected_engagements").alias("recomputed_projection")
-        )
-        parts.append(recomputed.join(stored_projection(snapshot, monitor), "campaign", "left"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    recomputed = monitor_forecast(hits, snapshot, as_of, *monitors).withColumnRenamed("projected_engagements", "recomputed_projection")
+    stored = _latest(snapshot, "projected_engagements").withColumnRenamed("projected_engagements", "stored_projection")
+    out = recomputed.join(stored, ["campaign", "monitor_name"], "left")
     drift = safe_divide(F.col("recomputed_projection") - F.col("stored_projection"), F.col("stored_projection"))
     return out.select(
         "campaign",

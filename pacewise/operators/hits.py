@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacewise.functions.dates import datekey_range, datekey_to_date, month_bounds
@@ -176,6 +176,40 @@ def monthly_sessions_history(hits: DataFrame, snapshot: DataFrame) -> DataFrame:
     return _distinct_sessions(_monitored(dated, snapshot), ["campaign", "month"], "month_sessions")
 
 
+def session_pace(hits: DataFrame, snapshot: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Lifetime sessions per monitored campaign, and how many of them were first seen from ``start`` to ``end``."""
+    per_session = (
+        _monitored(hits.select("campaign", "session_key", "hit_date"), snapshot)
+        .groupBy("campaign", "session_key")
+        .agg(F.min("hit_date").alias("first_day"))
+    )
+    return per_session.groupBy("campaign").agg(
+        F.count("session_key").alias("lifetime_sessions"),
+        F.count(F.when(F.col("first_day").between(start, end), F.col("session_key"))).alias("new_sessions"),
+    )
+
+
+def manufacturer_statement(hits: DataFrame, manufacturers: DataFrame) -> DataFrame:
+    """Delivery per manufacturer and month, and in total (``month`` NULL).
+
+    ``delivered_sessions`` counts a session once for each campaign it reached,
+    ``visitors`` once for the manufacturer. Each session goes through one row per campaign and
+    month, so the distinct counts spread over all tasks.
+    """
+    dated = hits.where(F.col("hit_date").isNotNull()).select(
+        "campaign", "session_key", F.trunc("hit_date", "month").alias("month")
+    )
+    labelled = dated.distinct().join(broadcast_if_small(manufacturers), "campaign")
+    session = F.col("session_key")
+    return labelled.groupingSets(
+        [[F.col("manufacturer"), F.col("month")], [F.col("manufacturer")]], F.col("manufacturer"), F.col("month")
+    ).agg(
+        F.count_distinct("campaign").alias("campaigns"),
+        F.count_distinct(F.when(session.isNotNull(), F.struct("campaign", session))).alias("delivered_sessions"),
+        F.count_distinct(session).alias("visitors"),
+    )
+
+
 def mtd_session_curve(hits: DataFrame, snapshot: DataFrame, as_of: dt.date) -> DataFrame:
     """Month-to-date distinct sessions per monitored campaign for each day up to ``as_of``.
 
@@ -187,25 +221,19 @@ def mtd_session_curve(hits: DataFrame, snapshot: DataFrame, as_of: dt.date) -> D
         datekey_range(start, as_of, F.col("datekey")) & F.col("hit_date").between(start, as_of)
     ).select("campaign", "session_key", "hit_date")
     monitored = _monitored(dated, snapshot)
+    # Hits without a session key count for nothing, but give their campaign its days.
     first_seen = (
-        monitored.where(F.col("session_key").isNotNull())
-        .groupBy("campaign", "session_key")
-        .agg(F.min("hit_date").alias("day"))
-        .groupBy("campaign", "day")
-        .agg(F.count(F.lit(1)).alias("new_sessions"))
-    )
-    days = monitored.select("campaign").distinct().select(
-        "campaign", F.explode(F.sequence(F.lit(start), F.lit(as_of))).alias("day")
-    )
-    running = Window.partitionBy("campaign").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        days.join(first_seen, ["campaign", "day"], "left")
-        .select(
-            "campaign",
-            "day",
-            F.sum(F.coalesce(F.col("new_sessions"), F.lit(0))).over(running).cast("bigint").alias("mtd_sessions"),
-        )
+        monitored.groupBy("campaign", "session_key")
+        .agg(F.min("hit_date").alias("first_day"))
+        .groupBy("campaign", "first_day")
+        .agg(F.count("session_key").alias("new_sessions"))
     )
+    # At most one entry per day of the month.
+    months = first_seen.groupBy("campaign").agg(F.collect_list(F.struct("first_day", "new_sessions")).alias("seen"))
+    days = months.select("campaign", "seen", F.explode(F.sequence(F.lit(start), F.lit(as_of))).alias("day"))
+    so_far = F.filter("seen", lambda x: x["first_day"] <= F.col("day"))
+    total = F.aggregate(so_far, F.lit(0).cast("bigint"), lambda n, x: n + x["new_sessions"])
+    return days.select("campaign", "day", total.alias("mtd_sessions"))
 
 
 def unmonitored_hit_campaigns(hits: DataFrame, snapshot: DataFrame) -> DataFrame:

@@ -48,6 +48,27 @@ def mtd_completion(rows: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def contract_runout(rows: DataFrame, pace: DataFrame, days: int) -> DataFrame:
+    """Days until each campaign has delivered its contract, at the pace of the last ``days`` days.
+
+    ``pace`` is the output of ``session_pace`` for these days. Only new sessions
+    count, as returning visitors don't bring a contract nearer to its end.
+    """
+    contract = F.col("contracted_total")
+    contracts = rows.select("campaign", "contracted_total").where((contract > 0) & ~F.isnan(contract)).distinct()
+    left, daily = F.col("remaining_sessions"), F.col("daily_new_sessions")
+    return (
+        contracts.join(pace, "campaign", "left")
+        .select(
+            "campaign",
+            "contracted_total",
+            F.greatest(contract - F.coalesce("lifetime_sessions", F.lit(0)), F.lit(0.0)).alias("remaining_sessions"),
+            (F.coalesce("new_sessions", F.lit(0)) / F.lit(float(days))).alias("daily_new_sessions"),
+        )
+        .withColumn("days_left", F.when(left == 0, F.lit(0.0)).when(daily > 0, left / daily))
+    )
+
+
 def campaign_totals(rows: DataFrame, counts: DataFrame) -> DataFrame:
     """Both completions per campaign and (contract, target) pair.
 

@@ -7,7 +7,9 @@ the report run) write under a fresh folder in the shared folder named by
 ``spark.checkpoint.dir`` and return what they wrote, read back.
 
 The report date ``as_of`` defaults to the day of the snapshot's latest
-refresh: a report describes the month its forecasts were made in.
+refresh: a report describes the month its forecasts were made in. Jobs that
+depend on it take another date; the main report jobs also take a category or a
+preset of categories, of which the preset wins.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacewise.functions.dates import datekey_to_date, month_bounds, utc_day
+from pacewise.functions.dates import month_bounds, utc_day
 from pacewise.operators import config, forecast, geo, hits as hit_ops, snapshot as snap, totals as tot
 from pacewise.plans import loads
 from pacewise.plans.report import PacingReport, order_guide, order_rows
@@ -41,6 +43,8 @@ DEFAULT_PRESET = "cm"
 DEFAULT_CATEGORY = "Oncology"
 # Hits arriving more than this long after they happened count as late.
 LATENESS_HOURS = 24.0
+# Five whole weeks, over which a campaign's recent pace is taken.
+PACE_DAYS = 35
 # Length of the head of the totals sheet.
 TOP_K = 20
 # The daily report run is stamped with the report date at this UTC time.
@@ -59,9 +63,9 @@ def _written(spark: SparkSession, path: str | None, schema) -> DataFrame:
     return found if found is not None else spark.createDataFrame([], schema)
 
 
-def _report(spark: SparkSession, root: str, **kw) -> PacingReport:
+def _report(spark: SparkSession, root: str, as_of: dt.date | None, **kw) -> PacingReport:
     t = Tables(spark, root)
-    return PacingReport(t, report_as_of(t.snapshot), **kw)
+    return PacingReport(t, as_of or report_as_of(t.snapshot), **kw)
 
 
 # -- loads ---------------------------------------------------------------
@@ -215,34 +219,44 @@ def distinct_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snap.distinct_snapshot(t.snapshot, hit_ops.active_campaigns(hits, t.snapshot))
 
 
-def monitoring_table(spark: SparkSession, root: str) -> DataFrame:
+def monitoring_table(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Active forecast rows with custom targets applied and exclusions removed: the base of the report."""
-    return order_rows(_report(spark, root, share_scan=False, materialize=False).monitoring)
+    return order_rows(_report(spark, root, as_of, share_scan=False, materialize=False).monitoring)
 
 
-def monitoring_for_category(spark: SparkSession, root: str) -> DataFrame:
+def monitoring_for_category(
+    spark: SparkSession, root: str, as_of: dt.date | None = None, category: str = DEFAULT_CATEGORY
+) -> DataFrame:
     """Monitoring rows of the standing single-category review."""
-    return order_rows(_report(spark, root, category=DEFAULT_CATEGORY, share_scan=False, materialize=False).rows)
+    return order_rows(_report(spark, root, as_of, category=category, share_scan=False, materialize=False).rows)
 
 
-def monitoring_for_preset(spark: SparkSession, root: str) -> DataFrame:
+def monitoring_for_preset(
+    spark: SparkSession, root: str, as_of: dt.date | None = None, preset: str = DEFAULT_PRESET
+) -> DataFrame:
     """Monitoring rows of the standing preset of categories."""
-    return order_rows(_report(spark, root, preset=DEFAULT_PRESET, share_scan=False, materialize=False).rows)
+    return order_rows(_report(spark, root, as_of, preset=preset, share_scan=False, materialize=False).rows)
 
 
-def projection_10h(spark: SparkSession, root: str) -> DataFrame:
+def projection_10h(
+    spark: SparkSession, root: str, as_of: dt.date | None = None, category: str | None = None, preset: str | None = None
+) -> DataFrame:
     """The 10-business-hour forecast slice of the monitoring rows."""
-    return order_rows(snap.monitor_slice(_report(spark, root, share_scan=False, materialize=False).rows, snap.MONITOR_10H))
+    r = _report(spark, root, as_of, category=category, preset=preset, share_scan=False, materialize=False)
+    return order_rows(snap.monitor_slice(r.rows, snap.MONITOR_10H))
 
 
-def projection_7d(spark: SparkSession, root: str) -> DataFrame:
+def projection_7d(
+    spark: SparkSession, root: str, as_of: dt.date | None = None, category: str | None = None, preset: str | None = None
+) -> DataFrame:
     """The 7-day forecast slice of the monitoring rows."""
-    return order_rows(snap.monitor_slice(_report(spark, root, share_scan=False, materialize=False).rows, snap.MONITOR_7D))
+    r = _report(spark, root, as_of, category=category, preset=preset, share_scan=False, materialize=False)
+    return order_rows(snap.monitor_slice(r.rows, snap.MONITOR_7D))
 
 
-def target_disagreements(spark: SparkSession, root: str) -> DataFrame:
+def target_disagreements(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Campaigns whose report rows disagree on target or contract, which multiplies their totals."""
-    return snap.target_disagreements(_report(spark, root, share_scan=False, materialize=False).monitoring)
+    return snap.target_disagreements(_report(spark, root, as_of, share_scan=False, materialize=False).monitoring)
 
 
 # -- hits and sessions -----------------------------------------------------
@@ -257,10 +271,10 @@ def monitored_hits(spark: SparkSession, root: str) -> DataFrame:
     return hit_ops.monitored_hits(t.hits, t.snapshot)
 
 
-def month_hits(spark: SparkSession, root: str) -> DataFrame:
+def month_hits(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Raw hits whose day key falls in the report month."""
     t = Tables(spark, root)
-    return hit_ops.month_hits(t.hits, report_as_of(t.snapshot))
+    return hit_ops.month_hits(t.hits, as_of or report_as_of(t.snapshot))
 
 
 def active_campaigns(spark: SparkSession, root: str) -> DataFrame:
@@ -275,10 +289,10 @@ def lifetime_sessions(spark: SparkSession, root: str) -> DataFrame:
     return hit_ops.lifetime_sessions(h, t.snapshot)
 
 
-def month_sessions(spark: SparkSession, root: str) -> DataFrame:
+def month_sessions(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Exact distinct sessions per monitored campaign this month: the numerator of month completion."""
     t, h = _hits(spark, root)
-    return hit_ops.month_sessions(h, t.snapshot, report_as_of(t.snapshot))
+    return hit_ops.month_sessions(h, t.snapshot, as_of or report_as_of(t.snapshot))
 
 
 def daily_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -305,10 +319,16 @@ def monthly_sessions_history(spark: SparkSession, root: str) -> DataFrame:
     return hit_ops.monthly_sessions_history(h, t.snapshot)
 
 
-def mtd_session_curve(spark: SparkSession, root: str) -> DataFrame:
+def manufacturer_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery per manufacturer and month with a total per manufacturer, the basis of client statements."""
+    t, h = _hits(spark, root)
+    return hit_ops.manufacturer_statement(h, config.campaign_manufacturers(t.labels))
+
+
+def mtd_session_curve(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Month-to-date distinct sessions per monitored campaign for each day up to the report date."""
     t, h = _hits(spark, root)
-    return hit_ops.mtd_session_curve(h, t.snapshot, report_as_of(t.snapshot))
+    return hit_ops.mtd_session_curve(h, t.snapshot, as_of or report_as_of(t.snapshot))
 
 
 def unmonitored_hit_campaigns(spark: SparkSession, root: str) -> DataFrame:
@@ -328,144 +348,157 @@ def late_hits(spark: SparkSession, root: str) -> DataFrame:
     return hit_ops.late_hits(Tables(spark, root).hits, LATENESS_HOURS)
 
 
-def monitor_forecast_10h(spark: SparkSession, root: str) -> DataFrame:
+def monitor_forecast_10h(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """The 10-business-hour month-end projection rebuilt from the hits."""
     t, h = _hits(spark, root)
-    return forecast.monitor_forecast(h, t.snapshot, report_as_of(t.snapshot), snap.MONITOR_10H)
+    return forecast.monitor_forecast(h, t.snapshot, as_of or report_as_of(t.snapshot), snap.MONITOR_10H)
 
 
-def monitor_forecast_7d(spark: SparkSession, root: str) -> DataFrame:
+def monitor_forecast_7d(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """The 7-day month-end projection rebuilt from the hits."""
     t, h = _hits(spark, root)
-    return forecast.monitor_forecast(h, t.snapshot, report_as_of(t.snapshot), snap.MONITOR_7D)
+    return forecast.monitor_forecast(h, t.snapshot, as_of or report_as_of(t.snapshot), snap.MONITOR_7D)
 
 
-def forecast_drift(spark: SparkSession, root: str) -> DataFrame:
+def forecast_drift(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Stored month-end projections beside the ones recomputed from the hits, per monitor."""
     t, h = _hits(spark, root)
-    return forecast.forecast_drift(h, t.snapshot, report_as_of(t.snapshot))
+    return forecast.forecast_drift(h, t.snapshot, as_of or report_as_of(t.snapshot))
 
 
 # -- totals ----------------------------------------------------------------
-def campaign_totals(spark: SparkSession, root: str) -> DataFrame:
+def campaign_totals(
+    spark: SparkSession, root: str, as_of: dt.date | None = None, category: str | None = None, preset: str | None = None
+) -> DataFrame:
     """Contract and month completion per campaign and (contract, target) pair."""
-    return tot.order_totals(_report(spark, root).totals)
+    return tot.order_totals(_report(spark, root, as_of, category=category, preset=preset).totals)
 
 
-def campaign_totals_for_preset(spark: SparkSession, root: str) -> DataFrame:
+def campaign_totals_for_preset(
+    spark: SparkSession, root: str, as_of: dt.date | None = None, preset: str = DEFAULT_PRESET
+) -> DataFrame:
     """Campaign totals paired from the preset's monitoring rows only."""
-    return tot.order_totals(_report(spark, root, preset=DEFAULT_PRESET).totals)
+    return tot.order_totals(_report(spark, root, as_of, preset=preset).totals)
 
 
-def contract_completion(spark: SparkSession, root: str) -> DataFrame:
+def contract_completion(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Contract completion for every monitoring row."""
-    r = _report(spark, root)
+    r = _report(spark, root, as_of)
     return tot.contract_completion(r.monitoring, r.counts)
 
 
-def mtd_completion(spark: SparkSession, root: str) -> DataFrame:
+def mtd_completion(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Month-to-date completion for every monitoring row."""
-    r = _report(spark, root)
+    r = _report(spark, root, as_of)
     return tot.mtd_completion(r.monitoring, r.counts)
 
 
-def over_contract_campaigns(spark: SparkSession, root: str) -> DataFrame:
+def over_contract_campaigns(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Campaigns that delivered more distinct sessions than contracted."""
-    return tot.over_contract_campaigns(_report(spark, root).totals)
+    return tot.over_contract_campaigns(_report(spark, root, as_of).totals)
 
 
-def month_target_met(spark: SparkSession, root: str) -> DataFrame:
+def month_target_met(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Campaigns that reached their monthly target this month."""
-    return tot.month_target_met(_report(spark, root).totals)
+    return tot.month_target_met(_report(spark, root, as_of).totals)
 
 
-def top_contract_completion(spark: SparkSession, root: str) -> DataFrame:
+def top_contract_completion(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """The campaigns furthest through their contracts (ties at the boundary kept)."""
-    return tot.top_contract_completion(_report(spark, root).totals, TOP_K).orderBy("rank", "campaign")
+    return tot.top_contract_completion(_report(spark, root, as_of).totals, TOP_K).orderBy("rank", "campaign")
 
 
-def monthly_totals_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Month completion for every month from the first hit's month to the report month."""
-    r = _report(spark, root)
+def monthly_totals_backfill(
+    spark: SparkSession, root: str, as_of: dt.date | None = None, first: dt.date | None = None
+) -> DataFrame:
+    """Month completion for every month from that of ``first`` (by default the first hit's) to the report month."""
+    r = _report(spark, root, as_of, share_scan=False)
     history = hit_ops.monthly_sessions_history(r.hits, r.t.snapshot)
-    first = (
-        r.t.hits.select(datekey_to_date(F.col("datekey")).alias("d"))
-        .agg(F.min("d").alias("d"))
-        .first()["d"]
-    )
-    start, _ = month_bounds(r.as_of)
-    first_month = month_bounds(first)[0] if first else start
-    return tot.monthly_totals_backfill(r.monitoring, history, first_month, start)
+    first = first or r.hits.agg(F.min("hit_date").alias("d")).first()["d"] or r.as_of
+    return tot.monthly_totals_backfill(r.monitoring, history, month_bounds(first)[0], month_bounds(r.as_of)[0])
+
+
+def contract_runout(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Days until each campaign has delivered its contract at its recent pace, to plan renewals and stops in time."""
+    r = _report(spark, root, as_of, share_scan=False, materialize=False)
+    first = r.as_of - dt.timedelta(days=PACE_DAYS - 1)
+    return tot.contract_runout(r.monitoring, hit_ops.session_pace(r.hits, r.t.snapshot, first, r.as_of), PACE_DAYS)
 
 
-def month_pace(spark: SparkSession, root: str) -> DataFrame:
+def month_pace(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Month-to-date completion against the elapsed share of the month, per campaign and target."""
-    r = _report(spark, root)
+    r = _report(spark, root, as_of)
     return tot.month_pace(r.totals, r.as_of)
 
 
 # -- proposals and the guide -------------------------------------------
-def raw_threshold_proposals(spark: SparkSession, root: str) -> DataFrame:
+def raw_threshold_proposals(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """The throttle that would bring each 10-hour forecast row in at the goal."""
-    return _report(spark, root).raw_proposals
+    return _report(spark, root, as_of, share_scan=False, materialize=False).raw_proposals
 
 
-def restricted_proposals(spark: SparkSession, root: str) -> DataFrame:
+def restricted_proposals(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Raw proposals after the ordered clamp, suppress and stop rules, with the deciding rule."""
-    return _report(spark, root).restricted_proposals
+    return _report(spark, root, as_of).restricted_proposals
 
 
-def open_override_proposals(spark: SparkSession, root: str) -> DataFrame:
+def open_override_proposals(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Final proposals: subscription and maxed-out campaigns are left open."""
-    return _report(spark, root).open_override_proposals
+    return _report(spark, root, as_of).open_override_proposals
 
 
-def proposals_all_monitors(spark: SparkSession, root: str) -> DataFrame:
+def proposals_all_monitors(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Final proposals computed from every monitor's forecast, to compare monitors."""
-    return _report(spark, root).proposals_all_monitors
+    return _report(spark, root, as_of).proposals_all_monitors
 
 
-def maxed_out_flags(spark: SparkSession, root: str) -> DataFrame:
+def maxed_out_flags(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Whether each reported campaign has exhausted its audience."""
-    return _report(spark, root, share_scan=False, materialize=False).maxed_out_flags()
+    return _report(spark, root, as_of, share_scan=False, materialize=False).maxed_out_flags()
 
 
-def quick_guide(spark: SparkSession, root: str) -> DataFrame:
+def quick_guide(
+    spark: SparkSession, root: str, as_of: dt.date | None = None, category: str | None = None, preset: str | None = None
+) -> DataFrame:
     """The flagship report: current throttle, completion, projection and proposal per 10-hour row."""
-    return order_guide(_report(spark, root).quick_guide)
+    return order_guide(_report(spark, root, as_of, category=category, preset=preset).quick_guide)
 
 
-def quick_guide_for_preset(spark: SparkSession, root: str) -> DataFrame:
+def quick_guide_for_preset(
+    spark: SparkSession, root: str, as_of: dt.date | None = None, preset: str = DEFAULT_PRESET
+) -> DataFrame:
     """The quick guide of the standing preset of categories."""
-    return order_guide(_report(spark, root, preset=DEFAULT_PRESET).quick_guide)
+    return order_guide(_report(spark, root, as_of, preset=preset).quick_guide)
 
 
-def quick_guide_for_category(spark: SparkSession, root: str) -> DataFrame:
+def quick_guide_for_category(
+    spark: SparkSession, root: str, as_of: dt.date | None = None, category: str = DEFAULT_CATEGORY
+) -> DataFrame:
     """The quick guide of the standing single-category review."""
-    return order_guide(_report(spark, root, category=DEFAULT_CATEGORY).quick_guide)
+    return order_guide(_report(spark, root, as_of, category=category).quick_guide)
 
 
-def stop_candidates(spark: SparkSession, root: str) -> DataFrame:
+def stop_candidates(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Campaigns the guide proposes to stop because their month target is met."""
-    return _report(spark, root).stop_candidates()
+    return _report(spark, root, as_of).stop_candidates()
 
 
-def threshold_change_list(spark: SparkSession, root: str) -> DataFrame:
+def threshold_change_list(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """The throttle changes to apply, by manufacturer."""
-    changes = _report(spark, root).threshold_change_list()
+    changes = _report(spark, root, as_of).threshold_change_list()
     return changes.orderBy(
         F.asc_nulls_last("manufacturer"), "campaign", F.asc_nulls_last("threshold_label"), F.asc_nulls_last("proposed_threshold")
     )
 
 
-def category_pacing_summary(spark: SparkSession, root: str) -> DataFrame:
+def category_pacing_summary(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Per category, how many guide rows propose a stop, an opening or no change."""
-    return _report(spark, root).category_pacing_summary()
+    return _report(spark, root, as_of).category_pacing_summary()
 
 
-def campaigns_without_manufacturer(spark: SparkSession, root: str) -> DataFrame:
+def campaigns_without_manufacturer(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Reported campaigns without a manufacturer label."""
-    return _report(spark, root, share_scan=False, materialize=False).campaigns_without_manufacturer()
+    return _report(spark, root, as_of, share_scan=False, materialize=False).campaigns_without_manufacturer()
 
 
 def write_report(report: PacingReport, out_root: str, stamp: str, fmt: str = "parquet") -> dict[str, str]:
@@ -478,20 +511,28 @@ def write_report(report: PacingReport, out_root: str, stamp: str, fmt: str = "pa
     return paths
 
 
-def campaign_report_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def campaign_report_run(
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    as_of: dt.date | None = None,
+    category: str | None = None,
+    preset: str | None = None,
+) -> DataFrame:
     """Write the full report under the run stamp of the report date; returns row counts.
 
     The stamp is ``as_of`` at ``REPORT_RUN_TIME`` (``yyyyMMdd_HHmmss``), so a
     rerun for the same date replaces the same four datasets in ``out``, by
-    default one folder for each input folder. The shared
+    default one folder for each input folder and filter. The shared
     monitoring rows and session counts are checkpointed once and feed all
     four outputs.
     """
     t = Tables(spark, root)
-    as_of = report_as_of(t.snapshot)
-    report = PacingReport(t, as_of, materialize=True)
+    as_of = as_of or report_as_of(t.snapshot)
+    report = PacingReport(t, as_of, category, preset, materialize=True)
     stamp = dt.datetime.combine(as_of, REPORT_RUN_TIME).strftime(REPORT_STAMP)
-    out = out or f"{shared_dir(spark)}/pacewise/reports/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+    scope = [root.rstrip("/")] + [f"{k}={v}" for k, v in (("category", category), ("preset", preset)) if v]
+    out = out or f"{shared_dir(spark)}/pacewise/reports/{hashlib.sha256(chr(0).join(scope).encode()).hexdigest()[:16]}"
     paths = write_report(report, out, stamp)
     return row_counts(spark, paths)
 
@@ -553,11 +594,13 @@ def streaming_lifetime_sessions(spark: SparkSession, root: str, out: str | None
     return live.read_live(spark, f"{out}/table", live.LIFETIME_SCHEMA)
 
 
-def streaming_month_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def streaming_month_sessions(
+    spark: SparkSession, root: str, out: str | None = None, as_of: dt.date | None = None
+) -> DataFrame:
     """Live month sessions per monitored campaign over the hits landed so far."""
     out = out or run_folder(spark, "streaming_month_sessions")
     t = Tables(spark, root)
-    counts = live.live_month_sessions(stream_table(spark, root, "campaign_hits"), t.snapshot, report_as_of(t.snapshot))
+    counts = live.live_month_sessions(stream_table(spark, root, "campaign_hits"), t.snapshot, as_of or report_as_of(t.snapshot))
     _run_all([live.run_live(counts, ["campaign"], f"{out}/table", f"{out}/checkpoint")])
     return live.read_live(spark, f"{out}/table", live.MONTH_SCHEMA)
 
@@ -570,11 +613,13 @@ def streaming_daily_sessions(spark: SparkSession, root: str, out: str | None = N
     return live.read_live(spark, f"{out}/table", live.DAILY_SCHEMA)
 
 
-def streaming_campaign_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def streaming_campaign_totals(
+    spark: SparkSession, root: str, out: str | None = None, as_of: dt.date | None = None
+) -> DataFrame:
     """Live campaign totals, refreshed after every micro-batch of hits."""
     out = out or run_folder(spark, "streaming_campaign_totals")
     t = Tables(spark, root)
-    counts = live.live_session_counts(stream_table(spark, root, "campaign_hits"), t.snapshot, report_as_of(t.snapshot))
+    counts = live.live_session_counts(stream_table(spark, root, "campaign_hits"), t.snapshot, as_of or report_as_of(t.snapshot))
     totals = live.LiveTotals(t.snapshot, t.custom_targets, t.excluded, f"{out}/totals")
     _run_all([live.run_live(counts, ["campaign"], f"{out}/counts", f"{out}/checkpoint", after_batch=totals)])
     return tot.order_totals(live.read_live_totals(spark, f"{out}/counts", f"{out}/totals"))

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from pacewise.functions.dates import datekey_is_valid, datekey_to_date, utc_day
 from pacewise.operators.snapshot import latest_refresh, snapshot_typed
-from pacewise.sources.sinks import log_step, logged_steps, read_if_exists
+from pacewise.sources.sinks import last_step, log_step, read_if_exists
 from pacewise.sources.tables import SCHEMAS, check_schema
 
 CLEAN_SCHEMA = T.StructType(
@@ -95,6 +95,8 @@ def read_clean(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 # -- incremental merge by arrival slice --------------------------------
+# Days merged together when catching up: bounds the work lost to a stop, and what one merge reads.
+CATCH_UP_DAYS = 7
 SLICED_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("load_day", T.DateType())])
 
 
@@ -112,18 +114,16 @@ def arrival_slices(raw: DataFrame, days: list[dt.date]) -> DataFrame:
     return raw.where(window).withColumn("load_day", utc_day(F.col("loaded_at"))).where(F.col("load_day").isin(*days))
 
 
-def _pending(spark: SparkSession, raw: DataFrame, log_path: str, max_slices: int | None) -> list[tuple[list[dt.date], bool]]:
+def _pending(spark: SparkSession, raw: DataFrame, log_path: str, max_slices: int) -> list[tuple[list[dt.date], bool]]:
     """Arrival days after the last logged one, in groups of ``max_slices``, and whether each group is finished.
 
     More hits may still arrive on the latest day, so it is a group by itself
     that is never logged: every run merges it anew until a later day exists.
     """
-    done = logged_steps(spark, log_path)
-    last = max((dt.date.fromisoformat(s) for s in done), default=None)
-    days = [d for d in arrival_days(raw) if last is None or d > last]
+    done = last_step(spark, log_path)
+    days = [d for d in arrival_days(raw) if done is None or d.isoformat() > done]
     closed, latest = days[:-1], days[-1:]
-    size = max_slices or max(len(closed), 1)
-    return [(closed[i : i + size], True) for i in range(0, len(closed), size)] + [(latest, False)] * bool(latest)
+    return [(closed[i : i + max_slices], True) for i in range(0, len(closed), max_slices)] + [(latest, False)] * bool(latest)
 
 
 def merge_hit_slices(spark: SparkSession, raw: DataFrame, days: list[dt.date], table_path: str, rejects_path: str) -> None:
@@ -166,12 +166,12 @@ def merge_hit_log(
     table_path: str,
     rejects_path: str,
     log_path: str,
-    max_slices: int | None = None,
+    max_slices: int = CATCH_UP_DAYS,
 ) -> list[dt.date]:
     """Merge every slice after the last one logged; returns the slices merged now.
 
-    Pending slices are merged ``max_slices`` at a time (all at once by
-    default, when catching up) and logged after each group is in place. The
+    A run each night merges one slice. After a longer pause, pending slices are
+    merged ``max_slices`` at a time and logged after each group is in place. The
     latest arrival day stays open and is merged again by the next run.
     """
     check_schema(raw.schema, SCHEMAS["campaign_hits"], "campaign_hits")
@@ -236,19 +236,18 @@ STATE_SCHEMA = T.StructType(
 
 
 def merge_session_state(
-    spark: SparkSession, raw: DataFrame, state_path: str, log_path: str, max_slices: int | None = None
+    spark: SparkSession, raw: DataFrame, state_path: str, log_path: str, max_slices: int = CATCH_UP_DAYS
 ) -> str:
     """Upsert every arrival slice after the last logged one into the session state.
 
-    Pending slices are folded ``max_slices`` at a time (all at once by
-    default). Each group writes a new state version ``v=<last day>`` from the
+    Pending slices are folded ``max_slices`` at a time. Each group writes a new state version ``v=<last day>`` from the
     previous version and is then logged; re-running a group rebuilds the same
     version. Replays share their arrival time, so a hit_id never spans two
     slices and hit counts add up exactly. The latest arrival day stays open: its
     version is built anew from the last finished one by each run. Returns the current version's path.
     """
-    done = sorted(logged_steps(spark, log_path))
-    current = f"{state_path}/v={done[-1]}" if done else None
+    done = last_step(spark, log_path)
+    current = f"{state_path}/v={done}" if done else None
     for group, finished in _pending(spark, raw, log_path, max_slices):
         update = session_slice_state(clean_hits(arrival_slices(raw, group).drop("load_day")))
         target = f"{state_path}/v={max(group).isoformat()}"

@@ -79,9 +79,12 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType, fmt: st
         raise
 
 
-def logged_steps(spark: SparkSession, log_path: str) -> set[str]:
-    """Steps recorded in the log; empty when the log does not exist yet."""
+def logged_steps(spark: SparkSession, log_path: str) -> DataFrame:
+    """``(step)`` of every commit; no rows when the log does not exist yet."""
     log = read_if_exists(spark, log_path, _LOG_SCHEMA, "json")
-    if log is None:
-        return set()
-    return {r["step"] for r in log.select("step").distinct().collect()}
+    return (log if log is not None else spark.createDataFrame([], _LOG_SCHEMA)).select("step")
+
+
+def last_step(spark: SparkSession, log_path: str) -> str | None:
+    """The greatest step recorded in the log, as text; None before the first."""
+    return logged_steps(spark, log_path).agg(F.max("step").alias("last")).first()["last"]

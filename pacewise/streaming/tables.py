@@ -11,6 +11,7 @@ counts. Readers always see the last logged version.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pacewise.sources.sinks import log_step, logged_steps
@@ -24,10 +25,13 @@ def _version(root: str, batch_id: int) -> str:
     return f"{root}/versions/v={batch_id}"
 
 
+def _batches(spark: SparkSession, root: str) -> DataFrame:
+    return logged_steps(spark, _log(root)).select(F.col("step").cast("bigint").alias("batch"))
+
+
 def last_version(spark: SparkSession, root: str) -> int | None:
     """The last committed micro-batch, or None before the first."""
-    steps = logged_steps(spark, _log(root))
-    return max((int(s) for s in steps), default=None)
+    return _batches(spark, root).agg(F.max("batch").alias("last")).first()["last"]
 
 
 def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -46,14 +50,17 @@ def upsert_batch(batch: DataFrame, batch_id: int, root: str, keys: list[str], be
     place whenever the batch counts as done.
     """
     spark = batch.sparkSession
-    steps = {int(s) for s in logged_steps(spark, _log(root))}
-    if batch_id in steps:
+    batch_col = F.col("batch")
+    log = _batches(spark, root).agg(
+        F.max(batch_col == batch_id).alias("done"), F.max(F.when(batch_col < batch_id, batch_col)).alias("previous")
+    ).first()
+    if log["done"]:
         return None
-    previous = [v for v in steps if v < batch_id]
+    previous = log["previous"]
     batch = batch.persist()
     try:
-        if previous:
-            old = spark.read.schema(batch.schema).parquet(_version(root, max(previous)))
+        if previous is not None:
+            old = spark.read.schema(batch.schema).parquet(_version(root, previous))
             new = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
         else:
             new = batch

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pacewise.plans import jobs, loads
 from pacewise.plans.report import PacingReport
-from pacewise.sources.sinks import logged_steps
+from pacewise.sources.sinks import last_step, logged_steps
 from pacewise.sources.tables import SchemaMismatch, Tables
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_dir
@@ -61,12 +61,12 @@ def test_merge_resumes_and_reruns_change_nothing(spark, scratch):
         dt.date(2024, 2, 1), dt.date(2024, 2, 2)
     ]
     # More hits may still arrive on the latest day, so it is not finished.
-    assert logged_steps(spark, log) == {"2024-02-01"}
+    assert last_step(spark, log) == "2024-02-01"
     # A stop, then a restart over the full log: the open day is merged again with the new one.
     assert loads.merge_hit_log(spark, raw, table, rejects, log) == [dt.date(2024, 2, 2), dt.date(2024, 2, 3)]
     # Re-running an already merged slice replaces exactly what it wrote.
     loads.merge_hit_slices(spark, raw, [dt.date(2024, 2, 2)], table, rejects)
-    assert logged_steps(spark, log) == {"2024-02-01", "2024-02-02"}
+    assert sorted(r.step for r in logged_steps(spark, log).collect()) == ["2024-02-01", "2024-02-02"]
     expected = loads.clean_hits(raw)
     assert_same_rows(rows_of_spark(loads.read_merged(spark, table)), rows_of_spark(expected))
     assert_same_rows(rows_of_spark(loads.read_rejects(spark, rejects)), rows_of_spark(loads.rejected_hits(raw)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pacewise.plans import jobs
+from pacewise.sources.tables import SCHEMAS
 from tests.conftest import data_dir
 from tests.tables import hit, snap, write_tables
 
@@ -62,3 +63,32 @@ def test_report_orders(spark):
     guide = [(r.category, r.campaign) for r in jobs.quick_guide(spark, root).collect()]
     keyed = [(c is None, c or "", n) for c, n in guide]
     assert keyed == sorted(keyed)
+
+
+def test_contract_runout_counts_new_sessions_only(spark, scratch):
+    hits = [
+        hit(1, "A", "old", D(2024, 1, 11)), hit(2, "A", "old", D(2024, 2, 1)),  # returns, so it isn't new
+        hit(3, "A", "s1", D(2024, 1, 12)), hit(4, "A", "s2", D(2024, 2, 15)), hit(5, "A", "s3", D(2024, 2, 16)),
+        hit(6, "A", "s4", "20240230"), hit(7, "B", "s1", D(2023, 12, 1)), hit(8, "C", "s1", D(2024, 2, 1)),
+    ]
+    snapshot = [snap("A", contract=12.0), snap("B", contract=4.0), snap("C", contract=1.0), snap("C", contract=0.0)]
+    root = write_tables(spark, scratch, campaign_hits=hits, monitor_output=snapshot)
+    got = {r.campaign: tuple(r)[1:] for r in jobs.contract_runout(spark, root).collect()}
+    assert got == {"A": (12.0, 7.0, 2 / 35, 7.0 / (2 / 35)), "B": (4.0, 3.0, 0.0, None), "C": (1.0, 0.0, 1 / 35, 0.0)}
+
+
+def test_manufacturer_statement_totals_count_returning_sessions_once(spark, scratch):
+    hits = [
+        hit(1, "A", "s1", D(2024, 1, 5)), hit(2, "A", "s1", D(2024, 2, 5)), hit(3, "B", "s1", D(2024, 2, 6)),
+        hit(4, "B", "", D(2024, 2, 6)), hit(5, "B", None, D(2024, 2, 7)), hit(6, "A", "s2", "20240230"),
+    ]
+    labels = [("A", "Manufacturer", "Acme"), ("B", "Manufacturer", "Acme"), ("B", "Manufacturer", "Bolt"), ("A", "Other", "Bolt")]
+    names = SCHEMAS["campaign_labels"].fieldNames()
+    order = [("group_name", "label_category", "label_name").index(n) for n in names]
+    root = write_tables(spark, scratch, campaign_hits=hits, campaign_labels=[tuple(r[i] for i in order) for r in labels])
+    got = {(r.manufacturer, r.month): tuple(r)[2:] for r in jobs.manufacturer_statement(spark, root).collect()}
+    jan, feb = D(2024, 1, 1), D(2024, 2, 1)
+    assert got == {
+        ("Acme", jan): (1, 1, 1), ("Acme", feb): (2, 3, 2), ("Acme", None): (2, 3, 2),
+        ("Bolt", feb): (1, 2, 2), ("Bolt", None): (1, 2, 2),
+    }
