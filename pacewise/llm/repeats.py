@@ -13,7 +13,8 @@ A task then grows the subtree of one group at a time, splitting the suffixes by
 longer and longer prefixes until a branch holds a single document or is as deep
 as a window. Words are compared as they are, so no hash decides a result.
 
-A run that very many documents share would make a group too large for a task.
+A run that very many stretches name, in many documents or many times in a few,
+would make a group too large for a task.
 Its suffixes are split by their longest prefix at once, the whole window: an
 aggregate finds the first document of each, and a join, which Spark can split,
 brings it to the others.
@@ -35,7 +36,7 @@ from pacewise.llm.batches import small_batches
 RUN = 4
 # Windows in one stretch at most, as their marks are the bits of one number.
 MOST = 32
-# Documents that share a run at most, for its group to go to one task.
+# Stretches that name a run at most, for its group to go to one task.
 CROWD = 50_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _NO_ID = -(1 << 63)
@@ -96,15 +97,16 @@ class Words:
 
 
 def _runs(docs: DataFrame, window: int) -> DataFrame:
-    """``(run, id)`` of the runs that each document's windows name."""
+    """``(run, id, stretches)``: the runs that each document's windows name, and in how many stretches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            found = [np.unique(Words(t.as_py(), window).stretches()[0]) for t in batch.column(1)]
-            ids = np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(ids)], ["run", "id"])
+            names, counts = zip(*(np.unique(Words(t.as_py(), window).stretches()[0], return_counts=True) for t in batch.column(1)))
+            ids = np.repeat(batch.column(0).to_numpy(), [len(n) for n in names])
+            columns = [pa.array(np.concatenate(names)), pa.array(ids), pa.array(np.concatenate(counts), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["run", "id", "stretches"])
 
-    return docs.mapInArrow(run, "run bigint, id bigint")
+    return docs.mapInArrow(run, "run bigint, id bigint, stretches bigint")
 
 
 def _stretches(docs: DataFrame, window: int) -> DataFrame:
@@ -233,16 +235,17 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     words (at most 64) which also starts in a document with a smaller id, joined by
     single spaces. Windows are judged on the texts as given. Ids are whole
     numbers; rows with one id count as one document, and rows with a null id
-    stay as they are. Null texts have no words. ``crowd`` bounds the documents
-    whose passages one task compares; it doesn't change the result.
+    stay as they are. Null texts have no words. ``crowd`` bounds the stretches
+    of text that one task compares at once; it doesn't change the result.
     """
     # Without nulls, both joins below take the same rows, and the texts are shuffled once for both.
     source = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(_NO_ID)).alias("id"), F.col(text_col).alias("text"))
     runs = _runs(source.where(F.col("id") != _NO_ID), window)
     # Crowded runs are marked in the free bit of their names.
-    marked = F.col("run").bitwiseOR((F.col("count") > crowd).cast("bigint"))
-    common = runs.groupBy("run").count().where("count > 1").select("run", marked.alias("marked"))
-    shared = runs.join(common, "run").groupBy(F.col("id").alias("of_id")).agg(F.collect_set("marked").alias("shared"))
+    marked = F.col("run").bitwiseOR((F.col("stretches") > crowd).cast("bigint"))
+    sizes = runs.groupBy("run").agg(F.count("*").alias("docs"), F.sum("stretches").alias("stretches"))
+    common = sizes.where("docs > 1").select("run", marked.alias("marked"))
+    shared = runs.select("run", "id").join(common, "run").groupBy(F.col("id").alias("of_id")).agg(F.collect_set("marked").alias("shared"))
     is_crowded = F.exists("shared", lambda x: x.bitwiseAND(F.lit(1)) == 1)
     candidates = source.join(shared, F.col("id") == F.col("of_id")).select("id", "text", "shared")
     covered = _covered(_stretches(candidates, window), window).union(_covered_in_crowds(_crowded_windows(candidates.where(is_crowded), window)))

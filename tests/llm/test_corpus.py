@@ -135,6 +135,16 @@ def test_repeats_equal_a_plain_search(spark, docs, crowd):
         assert got[i].kept.encode() == b" ".join(x for j, x in enumerate(w) if j not in gone) and got[i].n_removed == len(gone)
 
 
+def test_a_passage_repeated_within_few_documents_is_split_too(spark, monkeypatch):
+    footer, compared, covered = "posted by a member", [], repeats._covered
+    monkeypatch.setattr(repeats, "_covered", lambda stretches, window: compared.append(stretches) or covered(stretches, window))
+    texts = [f"{SHARED} " + " ".join(f"{words(100 * i + k, 12)} {footer}" for k in range(60)) for i in range(3)]
+    got = collected(repeats.remove_repeats(table(spark, texts), crowd=20))
+    assert [got[i].n_removed for i in range(3)] == [0, len(SHARED.split()), len(SHARED.split())]
+    sizes = compared[0].groupBy("run").agg(F.sum(F.size("ids")).alias("n")).collect()
+    assert sizes and max(r.n for r in sizes) <= 20
+
+
 def test_archives_round_trip_in_small_ranges(spark, scratch, docs):
     pages = docs.select(F.col("doc_id").alias("page_id"), F.lit("http://a.example/").alias("url"), F.col("text").alias("html"))
     warc.write_archives(pages, f"file://{scratch}/a")
