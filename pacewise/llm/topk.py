@@ -14,7 +14,8 @@ memory and each posting segment is read once for the whole block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -73,8 +74,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id"
 
     Both tables have an id and a list of integers. A row is no answer to the
     query with its own id; ties go to the smaller id; with fewer than ``k``
-    other rows all are returned. Rows with a null id or vector, a null
-    component, or another length than the first query take no part.
+    other rows all are returned. A query is compared with the rows of its own
+    length. Rows with a null id or vector or a null component take no part.
 
     Each pass sends a bounded number of queries to all rows; more queries take
     more passes, so the query set may grow with the corpus.
@@ -97,33 +98,51 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id"
 
 
 def _one_pass(rows: DataFrame, queries: list[tuple[int, list[int]]], k: int) -> DataFrame:
-    size = len(queries[0][1]) if queries else 0
-    queries = [q for q in queries if len(q[1]) == size]
-    query_ids = np.array([q[0] for q in queries], np.int64)
-    matrix = np.array([q[1] for q in queries], np.int64).reshape(len(queries), size)
-    shared = rows.sparkSession.sparkContext.broadcast((query_ids, matrix))
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The rows of a task in blocks of one index each."""
-        ids, values, held = [], [], 0
+    by_size: dict[int, list[tuple[int, list[int]]]] = defaultdict(list)
+    for query in queries:
+        by_size[len(query[1])].append(query)
+    # The ids and vectors of the queries of each length.
+    asked_by_size = {
+        size: (np.array([q[0] for q in same], np.int64), np.array([q[1] for q in same], np.int64).reshape(len(same), size))
+        for size, same in by_size.items()
+    }
+    shared = rows.sparkSession.sparkContext.broadcast(asked_by_size)
+
+    def blocks(batches: Iterator[pa.RecordBatch], sizes: Iterable[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The rows of a task in blocks of one index and one length each."""
+        held: dict[int, tuple[list[np.ndarray], list[np.ndarray]]] = {}
+        counts: Counter[int] = Counter()
+
+        def block(size: int) -> tuple[int, np.ndarray, np.ndarray]:
+            """Takes at most one index of rows from those held."""
+            ids, values = (np.concatenate(parts) for parts in held.pop(size))
+            counts[size] -= min(counts[size], INDEX_ROWS)
+            if counts[size]:
+                held[size] = [ids[INDEX_ROWS:]], [values[INDEX_ROWS:]]
+            return size, ids[:INDEX_ROWS], values[:INDEX_ROWS]
+
         for batch in batches:
-            fits = np.diff(batch.column(1).offsets.to_numpy()) == size
-            flat = batch.column(1).filter(pa.array(fits)).flatten().to_numpy()
-            ids.append(batch.column(0).to_numpy()[fits])
-            values.append(flat.reshape(int(fits.sum()), size))
-            held += len(ids[-1])
-            while held >= INDEX_ROWS:
-                a, b = np.concatenate(ids), np.concatenate(values)
-                yield a[:INDEX_ROWS], b[:INDEX_ROWS]
-                ids, values, held = [a[INDEX_ROWS:]], [b[INDEX_ROWS:]], held - INDEX_ROWS
-        if held:
-            yield np.concatenate(ids), np.concatenate(values)
+            lengths = np.diff(batch.column(1).offsets.to_numpy())
+            for size in np.intersect1d(lengths, list(sizes)).tolist():
+                fits = lengths == size
+                ids, values = held.setdefault(size, ([], []))
+                ids.append(batch.column(0).to_numpy()[fits])
+                values.append(batch.column(1).filter(pa.array(fits)).flatten().to_numpy().reshape(int(fits.sum()), size))
+                counts[size] += len(ids[-1])
+                while counts[size] >= INDEX_ROWS:
+                    yield block(size)
+            # Rows of many lengths are not held until each length fills an index.
+            while counts.total() >= 4 * INDEX_ROWS:
+                yield block(max(counts, key=counts.get))
+        for size in list(held):
+            yield block(size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, matrix = shared.value
-        if not len(query_ids):
+        asked_by_size = shared.value
+        if not asked_by_size:
             return
-        for ids, values in blocks(batches):
+        for size, ids, values in blocks(batches, asked_by_size):
+            query_ids, matrix = asked_by_size[size]
             index = ImpactIndex(values)
             for at in range(0, len(query_ids), BLOCK_QUERIES):
                 asked = query_ids[at : at + BLOCK_QUERIES]

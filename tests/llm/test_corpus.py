@@ -181,6 +181,18 @@ def test_top_k_equals_scoring_all_rows(spark):
     assert topk.top_k(df.where("false"), df.where("false"), 5).count() == 0
 
 
+def test_top_k_compares_vectors_of_one_length(spark):
+    rng = np.random.default_rng(4)
+    vectors = [(i, rng.integers(-9, 9, size).tolist()) for i, size in enumerate([0, 0, *[6, 3] * 20])]
+    df = spark.createDataFrame(vectors, "vec_id bigint, vector array<bigint>").coalesce(1)
+    got = sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in topk.top_k(df, df, 3).collect())
+    want = []
+    for q, v in vectors:
+        best = sorted((-int(np.dot(v, w)), i) for i, w in vectors if i != q and len(w) == len(v))[:3]
+        want += [(q, n, i, -s) for n, (s, i) in enumerate(best, 1)]
+    assert got == want
+
+
 def test_toxic_words_are_found_in_unseen_forms(spark, docs):
     sample = [(i % 2, words(i, 60) + (f" vexor{'aeiou'[i % 5]} vexor{'aeiou'[i % 3]}" if i % 2 else "") + " " + words(i + 999, 20)) for i in range(300)]
     model = toxicity.fit(sample)
