@@ -15,15 +15,27 @@ from pacewise.llm.queries import MIN_SITES, TOXIC_SCORE, fit_toxicity, read_tabl
 from pacewise.session import run_folder
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``rejected``; rows with a null id stay."""
-    return docs.join(rejected.select(F.col("doc_id").alias("rejected_id")), F.col("doc_id") == F.col("rejected_id"), "left_anti")
+# The column that tells rows apart while a stage decides, as ids may be null or repeat.
+ROW = "row_key"
+
+
+def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, written so that every later read finds the same keys."""
+    folder = run_folder(spark, "keyed")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents but for the rows in ``rejected``."""
+    return keyed.join(rejected.select(ROW), ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model trained on the labelled ones doesn't find toxic."""
-    scored = toxicity.score_toxicity(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
-    return _without(docs, scored.where(F.col("score") >= TOXIC_SCORE))
+    keyed = _with_keys(spark, docs)
+    scored = toxicity.score_toxicity(keyed, fit_toxicity(docs, read_table(spark, sf_dir, "labels")), id_col=ROW)
+    return _without(keyed, scored.where(F.col("score") >= TOXIC_SCORE))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,14 +45,17 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    groups = simhash.near_duplicates(docs, words=4, max_bits=4)
-    return _without(docs, groups.where("component_id <> doc_id"))
+    """The document with the smallest id of each group of near copies; those without an id come last."""
+    keyed = _with_keys(spark, docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    groups = simhash.near_duplicates(keyed.select(place.alias("place"), "text"), words=4, max_bits=4, id_col="place")
+    return _without(keyed, groups.where(f"component_id.{ROW} <> place.{ROW}").select(f"place.{ROW}"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    return _without(docs, decontaminate.find_passages(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0"))
+    keyed = _with_keys(spark, docs)
+    return _without(keyed, decontaminate.find_passages(keyed, read_table(spark, sf_dir, "benchmark"), id_col=ROW).where("n_hit > 0"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pacewise.llm import bpe, decontaminate, language, lines, repeats, sharding, simhash, topk, toxicity, warc
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, row string, `id` int"
@@ -205,6 +206,23 @@ def test_toxic_words_are_found_in_unseen_forms(spark, docs):
     assert toxicity.fit([]).score(np.zeros(1))[0] < 0.7
 
 
+def test_stages_remove_rows_whose_ids_are_missing_or_repeated(spark, scratch, monkeypatch):
+    spark.createDataFrame([(1, SHARED)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id bigint, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    model = toxicity.fit([(i % 2, words(i, 60) + " vexora vexore" * (i % 2)) for i in range(300)])
+    monkeypatch.setattr(corpus_pipeline, "fit_toxicity", lambda docs, labels: model)
+
+    def left(stage, *rows):
+        docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+        return sorted(stage(spark, docs, scratch).collect(), key=str)
+
+    clean, copied = (7, words(70, 90)), words(71, 90)
+    assert left(corpus_pipeline.drop_near_duplicates, (None, copied), (8, copied), (8, copied), (9, copied), clean) == [clean, (8, copied)]
+    assert left(corpus_pipeline.drop_near_duplicates, (None, copied), (None, copied), clean) == [clean, (None, copied)]
+    assert left(corpus_pipeline.drop_contaminated, (None, SHARED), (7, SHARED), clean) == [clean]
+    assert left(corpus_pipeline.drop_toxic, (None, words(72, 50) + " vexora vexore"), clean) == [clean]
+
+
 def test_languages_of_held_out_texts(spark, docs):
     make = lambda seed, parts: " ".join("".join(random.Random(seed * 99 + k).choices(parts, k=3)) for k in range(40))
     parts = {"xa": ["ka", "lo", "mi", "tu"], "xb": ["sch", "er", "ung", "ein"]}
