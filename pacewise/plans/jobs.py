@@ -104,23 +104,17 @@ def snapshot_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/snapshot")
 
 
-def snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
+def snapshot_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply each day's refresh to the current-forecast table, newest first; returns the table.
 
     Applying older refreshes after newer ones shows that they never replace
-    a newer row.
+    a newer row. Forecasts that the table in ``out`` has from earlier runs stay
+    until a newer refresh replaces them.
     """
-    out = run_folder(spark, "snapshot_upsert")
+    out = out or run_folder(spark, "snapshot_upsert")
     snapshot = Tables(spark, root).snapshot
-    current = None
-    for i, day in enumerate(sorted(loads.refresh_days(snapshot), reverse=True)):
-        target = f"{out}/current/v={i}"
-        batch = snapshot.where(utc_day(F.col("refreshed_at")) == F.lit(day))
-        loads.upsert_snapshot(spark, current, batch, target)
-        current = target
-    if current is None:
-        return snapshot.limit(0)
-    return spark.read.schema(snapshot.schema).parquet(current)
+    current = loads.merge_snapshot(spark, snapshot, f"{out}/current", f"{out}/log")
+    return _written(spark, current, snapshot.schema)
 
 
 # -- configuration ---------------------------------------------------------

@@ -13,6 +13,7 @@ a commit log records finished slices so a restart resumes after the last one.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -288,3 +289,24 @@ def upsert_snapshot(spark: SparkSession, current_path: str | None, incoming: Dat
     schema = SCHEMAS["monitor_output"]
     merged = incoming if current_path is None else spark.read.schema(schema).parquet(current_path).unionByName(incoming)
     latest_refresh(merged).write.mode("overwrite").parquet(target_path)
+
+
+def merge_snapshot(spark: SparkSession, snapshot: DataFrame, table_path: str, log_path: str) -> str | None:
+    """Apply each day's refresh to the last finished version of the current-forecast table, newest first.
+
+    Each day writes a new version, and the last one is logged once all are
+    applied, so a stopped run changes nothing. Refreshes applied before may come
+    again. Returns the current version's path, or None while there is none.
+    """
+    done = last_step(spark, log_path)
+    current = f"{table_path}/v={done}" if done else None
+    number, version = int(done.split("-")[0]) if done else 0, None
+    for day in sorted(refresh_days(snapshot), reverse=True):
+        number += 1
+        # Numbers order the versions; the rest keeps what a stopped run left apart.
+        version = f"{number:09d}-{uuid.uuid4().hex}"
+        upsert_snapshot(spark, current, snapshot.where(utc_day(F.col("refreshed_at")) == F.lit(day)), f"{table_path}/v={version}")
+        current = f"{table_path}/v={version}"
+    if version:
+        log_step(spark, log_path, version)
+    return current

@@ -115,6 +115,17 @@ def test_snapshot_upsert_ignores_older_refreshes(spark, scratch):
     assert got == [("A", 5.0), ("B", 10.0)]
 
 
+def test_snapshot_upsert_keeps_forecasts_of_earlier_runs(spark, scratch):
+    schema = Tables(spark, data_dir("sf0.001")).snapshot.schema
+    first, second = (dt.datetime(2024, 2, d, 6, tzinfo=UTC) for d in (14, 15))
+    runs = {"a": [snap("A", refreshed=first), snap("B", refreshed=first)], "b": [snap("A", target=5.0, refreshed=second)]}
+    for name, rows in runs.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}/monitor_output.parquet")
+    for name, want in (("a", [("A", 10.0), ("B", 10.0)]), ("b", [("A", 5.0), ("B", 10.0)]), ("a", [("A", 5.0), ("B", 10.0)])):
+        got = jobs.snapshot_upsert(spark, f"{scratch}/{name}", out=f"{scratch}/table")
+        assert sorted((r.campaign, r.delivery_target) for r in got.collect()) == want
+
+
 def test_snapshot_load_fails_without_campaign(spark, scratch):
     schema = Tables(spark, data_dir("sf0.001")).snapshot.schema
     bad = spark.createDataFrame([snap(None)], schema)
