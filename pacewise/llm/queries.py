@@ -43,7 +43,10 @@ def boilerplate_free_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The predicted language of every document; one fold in five is never trained on."""
+    """The predicted language of every document; one fold in five is never trained on.
+
+    The model learns from up to 500 documents of each language, of at most 20,000 characters.
+    """
     docs = read_table(spark, sf_dir, "documents")
     held_out = fold("doc_id", 5) == 0
     model = language.fit(labelled_sample(docs.where(~held_out), "lang", rows_per_label=500, max_chars=20_000))
@@ -74,9 +77,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """A model from up to 600 toxic and 600 clean labelled documents of at most 6,000 characters."""
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    return toxicity.fit(labelled_sample(labelled, "toxic", rows_per_label=600, max_chars=6_000))
+    """A model from up to 2,000 toxic and 2,000 clean labelled documents of at most 6,000 characters."""
+    return toxicity.fit(labelled_sample(docs, "toxic", rows_per_label=2_000, max_chars=6_000, labels=labels))
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ Vectors are lists of integers. Each task indexes its own rows: for every
 dimension, the rows are cut into posting segments by quantised value. A search
 takes the segments in descending order of impact, that is, of how much they can
 still add to a score, and adds their quantised values to the running scores. It stops once these
-prove that no more than a few rows can be among the best k: a row's score can
-differ from its running score by no more than the unread impacts and the rounding.
+prove that no more than a few rows can be among the best k: by the Cauchy-Schwarz
+inequality, a row's score differs from its running score by no more than the
+length of the query times the length of what is unread or rounded in the row.
 All rows that can still be members are then scored exactly.
 
 Queries are handled together in blocks, so a block's running scores fit in
@@ -40,41 +41,58 @@ class ImpactIndex:
     def __init__(self, vectors: np.ndarray, levels: int = 16):
         self.vectors = vectors.astype(np.int64)
         largest = int(np.abs(self.vectors).max(initial=0))
-        self.step = largest // levels + 1
-        level = np.abs(self.vectors) // self.step
-        impacts = np.sign(self.vectors) * (level + 0.5) * self.step
-        self.sheets = [(l, np.where(level == l, impacts, 0)) for l in range(int(level.max(initial=0)), -1, -1)]
-
-    def search(self, queries: np.ndarray, k: int, own: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        step = largest // levels + 1
+        level = np.abs(self.vectors) // step
+        impacts = np.sign(self.vectors) * (level + 0.5) * step
+        # Per level its postings, and for each row the length of what is then still unknown.
+        self.sheets: list[tuple[np.ndarray, np.ndarray]] = []
+        unknown = self.vectors.astype(np.float64)
+        for l in range(int(level.max(initial=0)), -1, -1):
+            postings = np.where(level == l, impacts, 0)
+            unknown -= postings
+            self.sheets.append((postings, np.sqrt((unknown**2).sum(axis=1))))
+
+    def search(self, queries: np.ndarray, k: int, own: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each query: its number, the rows that may be among its best ``k``, and their exact scores.
 
-        ``own`` has for each query the row that is the query itself, or -1.
+        ``own`` lists rows and the numbers of the queries that they are no answer to.
         """
         n, asked = len(self.vectors), queries.T.astype(np.float64)
-        weight = np.abs(asked).sum(axis=0)
+        lengths = np.sqrt((asked**2).sum(axis=0))
         scores, possible = np.zeros((n, len(queries))), np.ones((n, len(queries)), bool)
-        for level, postings in self.sheets:
+        for postings, unknown in self.sheets:
             scores += postings @ asked
-            if n > k + 1:
-                # Postings read are off by half a step at most, those unread are smaller than this level.
-                slack = weight * max(self.step / 2, level * self.step)
-                # One more than k, as the query's own row may be among them.
-                floor = np.partition(scores, n - k - 1, axis=0)[n - k - 1] - slack
+            if n > k:
+                # A little more than the bound, for what floating point rounds off.
+                slack = np.outer(unknown, lengths) * (1 + 1e-9) + 1e-6 * (1 + np.abs(scores))
+                least = scores - slack
+                least[own] = -np.inf
+                floor = np.partition(least, n - k, axis=0)[n - k]
                 possible = scores + slack >= floor
                 if possible.sum(axis=0).max() <= 4 * k + 16:
                     break
+        possible[own] = False
         for q, query in enumerate(queries.astype(np.int64)):
             rows = np.flatnonzero(possible[:, q])
-            rows = rows[rows != own[q]]
             yield q, rows, self.vectors[rows] @ query
 
 
+def _own_rows(ids: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows with the id of a query, and the number of that query; ids may repeat among the rows."""
+    order = np.argsort(ids, kind="stable")
+    first, last = (np.searchsorted(ids, asked, side, sorter=order) for side in ("left", "right"))
+    counts = last - first
+    at = np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+    return order[at], np.repeat(np.arange(len(asked)), counts)
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "vector") -> DataFrame:
     """The ``k`` rows with the highest inner product for each query: ``(query_id, rank, id_col, score)``.
 
     Both tables have an id and a list of integers. A row is no answer to the
     query with its own id; ties go to the smaller id; with fewer than ``k``
-    other rows all are returned. A query is compared with the rows of its own
+    other rows all are returned. A query id that repeats is asked once, with its
+    smallest vector; a row that repeats is as many answers. A query is compared with the rows of its own
     length. Rows with a null id or vector or a null component take no part.
 
     Each pass sends a bounded number of queries to all rows; more queries take
@@ -82,7 +100,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id"
     """
     ready = F.col("id").isNotNull() & F.col("v").isNotNull() & ~F.exists("v", lambda x: x.isNull())
     pick = lambda df: df.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<bigint>").alias("v")).where(ready)
-    rows, asked = pick(vectors), pick(queries)
+    rows, asked = pick(vectors), pick(queries).groupBy("id").agg(F.min("v").alias("v"))
     n = asked.count()
     passes = 1 + n // PASS_QUERIES
     found = None
@@ -146,10 +164,8 @@ def _one_pass(rows: DataFrame, queries: list[tuple[int, list[int]]], k: int) ->
             index = ImpactIndex(values)
             for at in range(0, len(query_ids), BLOCK_QUERIES):
                 asked = query_ids[at : at + BLOCK_QUERIES]
-                place = {int(i): row for row, i in enumerate(ids)}
-                own = np.array([place.get(int(q), -1) for q in asked])
                 out: list[tuple[np.ndarray, ...]] = []
-                for q, members, scores in index.search(matrix[at : at + BLOCK_QUERIES], k, own):
+                for q, members, scores in index.search(matrix[at : at + BLOCK_QUERIES], k, _own_rows(ids, asked)):
                     best = np.lexsort((ids[members], -scores))[:k]
                     out.append((np.full(len(best), asked[q]), ids[members][best], scores[best]))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["query_id", "id", "score"])

@@ -28,15 +28,17 @@ from pyspark.sql import functions as F
 
 from pacewise.llm.batches import small_batches
 
-_PREFIXES = (3, 4, 5, 6)
+_PREFIXES = range(3, 9)
 # A-Z become a-z; ASCII other than letters parts words.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 _WORD = re.compile(rb"[^ ]+")
+SURE_RATIO = 4.0
 
 
 def features(word: bytes) -> list[int]:
-    """Hashed features: the word, and its first 3 to 6 bytes where it is longer."""
-    return [zlib.crc32(word), *(zlib.crc32(word[:n], n) for n in _PREFIXES if len(word) > n)]
+    """Hashed features: the word, and its first 3 to 8 characters where it is longer."""
+    letters = word.decode()
+    return [zlib.crc32(word), *(zlib.crc32(letters[:n].encode(), n) for n in _PREFIXES if len(letters) > n)]
 
 
 def _lanes(lengths: np.ndarray) -> tuple[np.ndarray, list[int]]:
@@ -108,25 +110,17 @@ def evidence(p: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def _label_words(docs: list[np.ndarray], rows: np.ndarray, size: int, toxic: np.ndarray) -> np.ndarray:
     """Which distinct words mark toxic documents, as a mask over ``rows`` (features by word, padded with ``size``).
 
-    Only features at least 50 times as frequent in toxic as in clean documents
-    can mark them. Those in 6% of the toxic documents do; for toxic documents
-    without any of these, the feature that most of them share is added, again
-    and again.
+    A feature marks them if it is surely more frequent in toxic than in clean
+    documents: the ratio of the two rates, less two standard errors of its
+    logarithm, must exceed ``SURE_RATIO``. Few clean documents with a word by
+    chance don't rule it out, and few toxic ones don't make it telling.
     """
     seen = [np.setdiff1d(rows[d], [size]) for d in docs]
-    count = lambda keep: np.bincount(np.concatenate([s for s, k in zip(seen, keep) if k] or [np.zeros(0, int)]).astype(int), minlength=size)
-    rate_clean = (count(~toxic) + 0.1) / ((~toxic).sum() + 1)
-    telling = (count(toxic) + 0.1) / (toxic.sum() + 1) > 50 * rate_clean
-    chosen = np.flatnonzero(telling & (count(toxic) >= max(5, 0.06 * toxic.sum()))).tolist()
-    open_docs = toxic & np.array([not np.isin(s, chosen).any() for s in seen])
-    while True:
-        left = np.where(telling, count(open_docs), 0)
-        best = int(left.argmax())
-        if left[best] < max(4, 0.01 * toxic.sum()):
-            break
-        chosen.append(best)
-        open_docs &= np.array([best not in s for s in seen])
-    return np.isin(rows, chosen).any(axis=1)
+    count = lambda keep: np.bincount(np.concatenate([s for s, k in zip(seen, keep) if k] or [np.zeros(0, int)]).astype(int), minlength=size) + 0.5
+    bad, good = count(toxic), count(~toxic)
+    ratio = np.log(bad / (toxic.sum() + 1)) - np.log(good / ((~toxic).sum() + 1))
+    telling = np.flatnonzero(ratio - 2 * np.sqrt(1 / bad + 1 / good) > np.log(SURE_RATIO))
+    return np.isin(rows, telling).any(axis=1)
 
 
 def _signature(text: str) -> int:

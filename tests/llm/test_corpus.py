@@ -11,7 +11,8 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pacewise.llm import bpe, decontaminate, language, lines, repeats, sharding, simhash, topk, toxicity, warc
+from pacewise.llm import bpe, decontaminate, language, lines, queries, repeats, sampling, sharding, simhash, topk, toxicity, warc
+from tests.conftest import data_dir
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, row string, `id` int"
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -182,6 +183,25 @@ def test_top_k_equals_scoring_all_rows(spark):
     assert topk.top_k(df.where("false"), df.where("false"), 5).count() == 0
 
 
+def test_top_k_with_repeated_queries_and_rows(spark):
+    rows = [(1, [2, 1]), (1, [2, 1]), (2, [3, 0]), (2, [3, 0]), (3, [1, 1]), (4, [0, 1]), (5, [1, 1])]
+    df = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>")
+    got = [(r.query_id, r["rank"], r.vec_id, r.score) for r in topk.top_k(df, df.where("vec_id < 3"), 4).orderBy("query_id", "rank").collect()]
+    assert got == [(1, 1, 2, 6), (1, 2, 2, 6), (1, 3, 3, 3), (1, 4, 5, 3), (2, 1, 1, 6), (2, 2, 1, 6), (2, 3, 3, 3), (2, 4, 5, 3)]
+
+
+def test_the_impact_index_stops_before_the_last_postings():
+    rng = np.random.default_rng(8)
+    vectors = np.where(rng.random((3000, 40)) < 0.2, rng.integers(200, 1000, (3000, 40)), rng.integers(-3, 4, (3000, 40)))
+    index = topk.ImpactIndex(vectors, levels=32)
+    # A read of the last sheet would fail.
+    index.sheets[-1] = (None, None)
+    none = np.zeros(0, int)
+    for q, rows, scores in index.search(vectors[:20], 5, (none, none)):
+        exact = vectors @ vectors[q]
+        assert len(rows) < 100 and sorted(scores)[-5:] == sorted(exact)[-5:]
+
+
 def test_top_k_compares_vectors_of_one_length(spark):
     rng = np.random.default_rng(4)
     vectors = [(i, rng.integers(-9, 9, size).tolist()) for i, size in enumerate([0, 0, *[6, 3] * 20])]
@@ -206,6 +226,27 @@ def test_toxic_words_are_found_in_unseen_forms(spark, docs):
     assert toxicity.fit([]).score(np.zeros(1))[0] < 0.7
 
 
+def test_toxic_documents_of_every_language_are_found(spark):
+    folder = data_dir("sf0.1")
+    docs, labels = (queries.read_table(spark, folder, t) for t in ("documents", "labels"))
+    scored = queries.document_toxicity(spark, folder).where("held_out").join(labels, "doc_id").join(docs.select("doc_id", "lang"), "doc_id")
+    found, flagged = {}, []
+    for r in scored.select("lang", "toxic", "predicted").collect():
+        (found.setdefault(r.lang, []) if r.toxic else flagged).append(r.predicted)
+    assert np.mean(sum(found.values(), [])) >= 0.9 and all(np.mean(f) >= 0.8 for f in found.values())
+    assert np.mean(flagged) <= 0.02
+
+
+def test_samples_are_whole_without_ranking_all_rows(spark):
+    rows = [(i, "ab"[i % 10 == 0], f"text {i}") for i in range(3000)] + [(None, "a", "x"), (5000, None, "x"), (5001, "c", ""), (5002, "d", "x" * 99)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, kind string, text string")
+    got = sampling.labelled_sample(docs, "kind", rows_per_label=200, max_chars=50)
+    assert sorted({k: sum(l == k for l, _ in got) for k in "abcd"}.items()) == [("a", 200), ("b", 200), ("c", 0), ("d", 0)]
+    kinds = docs.select("doc_id", "kind")
+    assert got == sampling.labelled_sample(docs.drop("kind"), "kind", rows_per_label=200, max_chars=50, labels=kinds)
+    assert sampling.labelled_sample(docs.where("false"), "kind", 5, 50) == []
+
+
 def test_stages_remove_rows_whose_ids_are_missing_or_repeated(spark, scratch, monkeypatch):
     spark.createDataFrame([(1, SHARED)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
     spark.createDataFrame([], "doc_id bigint, toxic int").write.parquet(f"{scratch}/labels.parquet")
