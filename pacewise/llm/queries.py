@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacewise.llm import bpe, decontaminate, language, lines, repeats, sharding, simhash, topk, toxicity, warc
+from pacewise.llm import bpe, decontaminate, language, lines, repeats, resampling, secret_scan, sharding, simhash, topk, toxicity, warc
 from pacewise.llm.sampling import fold, labelled_sample
 from pacewise.session import run_folder
 
@@ -102,3 +102,18 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = read_table(spark, sf_dir, "embeddings").where(F.col("embedding").isNotNull() & F.forall("embedding", finite))
     vectors = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     return topk.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5).select("query_id", "rank", "vec_id", "score")
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each known form, a digest of these, and all spans."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.fit(secret_scan.labelled_strings(docs)))
+    of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+    known = secret_scan.KINDS[:3]
+    return found.select("doc_id", *[F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in known], F.sha2(written(of(*known)), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Five percent of the documents, drawn by how much they read like the benchmark."""
+    return resampling.resample(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), percent=5)
