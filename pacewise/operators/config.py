@@ -18,23 +18,23 @@ from pacewise.operators.joins import anti_join_small
 MANUFACTURER = "Manufacturer"
 
 
-def _latest(df: DataFrame, key: str, value: str, time: str) -> DataFrame:
+def _latest(df: DataFrame, keys: tuple[str, ...], value: str, time: str) -> DataFrame:
     return (
         df.where(F.col(value).isNotNull())
-        .groupBy(key)
+        .groupBy(*keys)
         .agg(F.max(F.struct(F.col(time).alias("t"), F.col(value).alias("v"))).alias("m"))
-        .select(key, F.col("m.v").alias(value))
+        .select(*keys, F.col("m.v").alias(value))
     )
 
 
-def custom_targets_current(custom_targets: DataFrame) -> DataFrame:
+def custom_targets_current(custom_targets: DataFrame, keys: tuple[str, ...] = ("campaign",)) -> DataFrame:
     """The custom monthly target in force per campaign (latest set_at; ties: largest)."""
-    return _latest(custom_targets, "campaign", "custom_target", "set_at")
+    return _latest(custom_targets, keys, "custom_target", "set_at")
 
 
-def analyst_notes_current(notes: DataFrame) -> DataFrame:
+def analyst_notes_current(notes: DataFrame, keys: tuple[str, ...] = ("campaign",)) -> DataFrame:
     """The current note per campaign (latest noted_at; ties: greatest text), kept byte for byte."""
-    return _latest(notes, "campaign", "analyst_note", "noted_at")
+    return _latest(notes, keys, "analyst_note", "noted_at")
 
 
 def _conflicts(df: DataFrame, source: str, value: str, time: str) -> DataFrame:

@@ -92,6 +92,36 @@ def session_rollup(hits: DataFrame, snapshot: DataFrame, as_of: dt.date, small:
     )
 
 
+def rollup_by_run(hits: DataFrame, snapshot: DataFrame, runs: list[dt.datetime]) -> DataFrame:
+    """``session_rollup`` as it stood at each of several report runs, from one pass over the hits.
+
+    At a run, only hits that had arrived by then exist, and its month is the UTC
+    month of the run. Each session is reduced to when it first arrived at all and
+    in each of the runs' months; counts then add up from run to run. Returns ``run_at``,
+    ``campaign``, ``lifetime_sessions`` and ``month_sessions`` for campaigns with a hit by then.
+    """
+    runs = sorted(runs)
+    month_of = [month_bounds(r.astimezone(dt.timezone.utc).date())[0] for r in runs]
+    months = sorted(set(month_of))
+    arrived = hits.where(F.col("loaded_at") <= F.lit(runs[-1])).select("campaign", "session_key", "hit_date", "loaded_at")
+    first = [F.min("loaded_at").alias("ever")]
+    first += [F.min(F.when(F.trunc("hit_date", "month") == m, F.col("loaded_at"))).alias(f"month{i}") for i, m in enumerate(months)]
+    per_session = _monitored(arrived, snapshot).groupBy("campaign", "session_key").agg(*first)
+    scopes = [F.struct(F.lit(None).cast("date").alias("month"), F.col("ever").alias("at"))]
+    scopes += [F.struct(F.lit(m).alias("month"), F.col(f"month{i}").alias("at")) for i, m in enumerate(months)]
+    times = F.array(*map(F.lit, runs))
+    news = per_session.select("campaign", "session_key", F.explode(F.array(*scopes)).alias("s")).where("s.at is not null").select(
+        "campaign", "session_key", "s.month", F.size(F.filter(times, lambda r: r < F.col("s.at"))).alias("missed")
+    )
+    counts = news.groupBy("campaign", "month", "missed").agg(F.count("session_key").alias("n"))
+    later = F.slice(F.array(*[F.struct(F.lit(r).alias("run_at"), F.lit(m).alias("of")) for r, m in zip(runs, month_of)]), F.col("missed") + 1, F.lit(len(runs)))
+    by_run = counts.select("campaign", "month", "n", F.inline(later)).where("month is null or month = of")
+    return by_run.groupBy("run_at", "campaign").agg(
+        F.sum(F.when(F.col("month").isNull(), F.col("n"))).alias("lifetime_sessions"),
+        F.sum(F.when(F.col("month").isNotNull(), F.col("n"))).alias("month_sessions"),
+    )
+
+
 def active_campaigns(hits: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Monitored campaigns with at least one hit of any kind."""
     hit_names = hits.select("campaign").where(F.col("campaign").isNotNull())

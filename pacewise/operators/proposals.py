@@ -15,6 +15,7 @@ from pacewise.functions.pacing import GOAL_PCT, open_override, raw_proposal, res
 from pacewise.functions.text import is_control
 from pacewise.functions.thresholds import threshold_columns
 from pacewise.operators.joins import broadcast_if_small
+from pacewise.operators.snapshot import KEYS
 
 
 def with_thresholds(rows: DataFrame) -> DataFrame:
@@ -30,10 +31,10 @@ def raw_proposals(rows: DataFrame, goal: float = GOAL_PCT) -> DataFrame:
     )
 
 
-def with_completion(rows: DataFrame, totals: DataFrame) -> DataFrame:
+def with_completion(rows: DataFrame, totals: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
     """Attach contract and month completion from every totals row of the campaign (NULL if none)."""
     # Totals come from the hit scan; adaptive execution decides the join (see operators.joins).
-    return rows.join(totals.select("campaign", "contract_pct", "mtd_pct"), "campaign", "left")
+    return rows.join(totals.select(*keys, "contract_pct", "mtd_pct"), list(keys), "left")
 
 
 def maxed_out_flags(rows: DataFrame, maxed_out: DataFrame, small: bool | None = None) -> DataFrame:
@@ -50,7 +51,12 @@ def maxed_out_flags(rows: DataFrame, maxed_out: DataFrame, small: bool | None =
 
 
 def proposals(
-    rows: DataFrame, totals: DataFrame, maxed_out: DataFrame, goal: float = GOAL_PCT, small: bool | None = None
+    rows: DataFrame,
+    totals: DataFrame,
+    maxed_out: DataFrame,
+    goal: float = GOAL_PCT,
+    small: bool | None = None,
+    keys: tuple[str, ...] = KEYS,
 ) -> DataFrame:
     """Every step of the proposal for each report row, one row per matching totals row.
 
@@ -60,9 +66,9 @@ def proposals(
     maxed-out list is known to be small enough to broadcast.
     """
     listed = broadcast_if_small(
-        maxed_out.select("campaign").distinct().withColumn("_listed", F.lit(True)), small=small
+        maxed_out.select(*keys).distinct().withColumn("_listed", F.lit(True)), small=small
     )
-    staged = with_completion(raw_proposals(rows, goal), totals).join(listed, "campaign", "left")
+    staged = with_completion(raw_proposals(rows, goal), totals, keys).join(listed, list(keys), "left")
     rule, restricted = restriction(
         F.col("raw_proposal"), F.col("threshold"), F.col("threshold_kind"), F.col("mtd_pct"), is_control(F.col("campaign"))
     )

@@ -3,6 +3,9 @@
 The monitoring rows are the base of every report output: active forecast rows
 at the levels the report uses, projected onto 13 report columns, deduplicated,
 with analyst custom targets applied and excluded campaigns removed.
+
+Steps that take ``keys`` work on several reports at once when every table also
+has the column that tells the reports apart, for example ``("run_at", "campaign")``.
 """
 
 from __future__ import annotations
@@ -33,6 +36,9 @@ MONITORING_COLUMNS = [
     "is_subscription",
 ]
 
+# What rows of different tables are matched by.
+KEYS = ("campaign",)
+
 # Grain of a forecast row; NULLs compare equal.
 GRAIN = ["campaign", "monitor_name", "stream_name", "stream_level_projection", "rate_level_projection"]
 
@@ -68,15 +74,15 @@ def control_campaigns(snapshot: DataFrame, marker: str = CONTROL_MARKER) -> Data
     return snapshot.select("campaign").distinct().where(F.col("campaign").contains(marker))
 
 
-def exclude_campaigns(df: DataFrame, excluded: DataFrame, small: bool | None = None) -> DataFrame:
+def exclude_campaigns(df: DataFrame, excluded: DataFrame, small: bool | None = None, keys: tuple[str, ...] = KEYS) -> DataFrame:
     """Rows whose campaign is not on the exclusion list (exact names)."""
-    return anti_join_small(df, excluded.select("campaign"), "campaign", small=small)
+    return anti_join_small(df, excluded.select(*keys), list(keys), small=small)
 
 
-def report_projection(snapshot: DataFrame) -> DataFrame:
+def report_projection(snapshot: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
     """The 13 report columns of forecast rows, with the stored projection and no override."""
     return snapshot.select(
-        "campaign",
+        *keys,
         "monitor_name",
         F.col("rate_classification").alias("status"),
         F.col("delivery_target").alias("monthly_target"),
@@ -92,22 +98,24 @@ def report_projection(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def distinct_snapshot(snapshot: DataFrame, active: DataFrame) -> DataFrame:
+def distinct_snapshot(snapshot: DataFrame, active: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
     """Deduplicated report projection of active rows at the report's levels."""
     # ``active`` comes from the hit scan: no up-front measurement (see operators.joins).
-    rows = projection_level_filter(snapshot).join(active.select("campaign").distinct(), "campaign", "left_semi")
-    return report_projection(rows).distinct()
+    rows = projection_level_filter(snapshot).join(active.select(*keys).distinct(), list(keys), "left_semi")
+    return report_projection(rows, keys).distinct()
 
 
-def apply_custom_targets(rows: DataFrame, targets_current: DataFrame, small: bool | None = None) -> DataFrame:
+def apply_custom_targets(
+    rows: DataFrame, targets_current: DataFrame, small: bool | None = None, keys: tuple[str, ...] = KEYS
+) -> DataFrame:
     """Replace the monthly target by the campaign's current custom target, and reproject.
 
     With a custom target the projected percentage is recomputed from the
     projected engagements, halves to even, NULL for a target of 0.
     """
-    targets = broadcast_if_small(targets_current.select("campaign", F.col("custom_target").alias("_ct")), small=small)
+    targets = broadcast_if_small(targets_current.select(*keys, F.col("custom_target").alias("_ct")), small=small)
     has = F.col("_has")
-    joined = rows.join(targets.withColumn("_has", F.lit(True)), "campaign", "left")
+    joined = rows.join(targets.withColumn("_has", F.lit(True)), list(keys), "left")
     return joined.select(
         *[
             F.when(has, F.col("_ct")).otherwise(F.col("monthly_target")).alias("monthly_target")
@@ -117,7 +125,7 @@ def apply_custom_targets(rows: DataFrame, targets_current: DataFrame, small: boo
             .alias("projected_pct")
             if c == "projected_pct"
             else F.col(c)
-            for c in MONITORING_COLUMNS
+            for c in rows.columns
         ]
     )
 
@@ -128,6 +136,7 @@ def monitoring_table(
     targets_current: DataFrame,
     excluded: DataFrame,
     small=None,
+    keys: tuple[str, ...] = KEYS,
 ) -> DataFrame:
     """Active forecast rows with custom targets applied and exclusions removed.
 
@@ -135,8 +144,8 @@ def monitoring_table(
     is known to be small enough to broadcast; otherwise sides are measured.
     """
     known = small or (lambda name: None)
-    rows = distinct_snapshot(exclude_campaigns(snapshot, excluded, known("excluded_campaigns")), active)
-    return apply_custom_targets(rows, targets_current, known("custom_targets"))
+    rows = distinct_snapshot(exclude_campaigns(snapshot, excluded, known("excluded_campaigns"), keys), active, keys)
+    return apply_custom_targets(rows, targets_current, known("custom_targets"), keys)
 
 
 def filter_category(rows: DataFrame, category: str | None) -> DataFrame:

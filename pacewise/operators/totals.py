@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from pacewise.functions.dates import month_bounds
 from pacewise.functions.numeric import percent
+from pacewise.operators.snapshot import KEYS
+
 
 def contract_pct_col() -> Column:
     """0 without a lifetime count, else sessions / contract * 100 (2 places, halves to even)."""
@@ -29,9 +31,9 @@ def mtd_pct_col() -> Column:
     )
 
 
-def _with_counts(df: DataFrame, counts: DataFrame, cols: list[str]) -> DataFrame:
+def _with_counts(df: DataFrame, counts: DataFrame, cols: list[str], keys: tuple[str, ...] = KEYS) -> DataFrame:
     # Counts come from the hit scan; adaptive execution decides the join (see operators.joins).
-    return df.join(counts.select("campaign", *cols), "campaign", "left")
+    return df.join(counts.select(*keys, *cols), list(keys), "left")
 
 
 def contract_completion(rows: DataFrame, counts: DataFrame) -> DataFrame:
@@ -69,20 +71,20 @@ def contract_runout(rows: DataFrame, pace: DataFrame, days: int) -> DataFrame:
     )
 
 
-def campaign_totals(rows: DataFrame, counts: DataFrame) -> DataFrame:
+def campaign_totals(rows: DataFrame, counts: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
     """Both completions per campaign and (contract, target) pair.
 
     Every distinct contracted total of a campaign pairs with every distinct
     monthly target of it, across all monitors; NULLs compare equal. A
     campaign whose rows disagree therefore gets one row per combination.
     """
-    contracts = rows.select("campaign", "contracted_total").distinct()
-    targets = rows.select("campaign", "monthly_target").distinct()
-    pairs = contracts.join(targets, "campaign")
+    contracts = rows.select(*keys, "contracted_total").distinct()
+    targets = rows.select(*keys, "monthly_target").distinct()
+    pairs = contracts.join(targets, list(keys))
     return (
-        _with_counts(pairs, counts, ["lifetime_sessions", "month_sessions"])
+        _with_counts(pairs, counts, ["lifetime_sessions", "month_sessions"], keys)
         .select(
-            "campaign",
+            *keys,
             "contracted_total",
             contract_pct_col().alias("contract_pct"),
             "month_sessions",

@@ -15,14 +15,16 @@ preset of categories, of which the preset wins.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacewise.functions.dates import month_bounds, utc_day
-from pacewise.operators import config, forecast, geo, hits as hit_ops, snapshot as snap, totals as tot
-from pacewise.plans import loads
+from pacewise.functions.thresholds import with_threshold
+from pacewise.operators import audience, config, forecast, geo, hits as hit_ops, snapshot as snap, totals as tot
+from pacewise.plans import history, loads
 from pacewise.plans.report import PacingReport, order_guide, order_rows
 from pacewise.session import run_folder, shared_dir
 from pacewise.sources.sinks import (
@@ -31,11 +33,13 @@ from pacewise.sources.sinks import (
     dataset_path,
     read_dataset,
     read_if_exists,
+    read_runs,
     row_counts,
     write_dataset,
+    write_runs,
 )
-from pacewise.sources.tables import Tables, stream_table
-from pacewise.streaming import ingest, live
+from pacewise.sources.tables import CATALOG, Tables, read_table, stream_table
+from pacewise.streaming import alerts, ingest, live, tables as live_tables
 
 # Standing filters used by the filtered report jobs: one analyst's preset of
 # categories and a single-category review.
@@ -319,6 +323,12 @@ def manufacturer_statement(spark: SparkSession, root: str) -> DataFrame:
     return hit_ops.manufacturer_statement(h, config.campaign_manufacturers(t.labels))
 
 
+def audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of campaigns that reach the same sessions, to see which compete before a throttle is opened."""
+    t, h = _hits(spark, root)
+    return audience.audience_overlap(h, t.snapshot)
+
+
 def mtd_session_curve(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Month-to-date distinct sessions per monitored campaign for each day up to the report date."""
     t, h = _hits(spark, root)
@@ -360,6 +370,12 @@ def forecast_drift(spark: SparkSession, root: str, as_of: dt.date | None = None)
     return forecast.forecast_drift(h, t.snapshot, as_of or report_as_of(t.snapshot))
 
 
+def forecast_accuracy(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """How far each monitor's past forecasts were from what the month delivered, to decide which to trust."""
+    t, h = _hits(spark, root)
+    return history.forecast_accuracy(h, t.history, as_of or report_as_of(t.snapshot))
+
+
 # -- totals ----------------------------------------------------------------
 def campaign_totals(
     spark: SparkSession, root: str, as_of: dt.date | None = None, category: str | None = None, preset: str | None = None
@@ -495,6 +511,77 @@ def campaigns_without_manufacturer(spark: SparkSession, root: str, as_of: dt.dat
     return _report(spark, root, as_of, share_scan=False, materialize=False).campaigns_without_manufacturer()
 
 
+def trigger_updates(spark: SparkSession, root: str, as_of: dt.date | None = None, out: str | None = None) -> DataFrame:
+    """Write the proposed throttles into the trigger texts, under the run stamp; returns the changed ones.
+
+    A text without a throttle has none to change, so its new text is NULL.
+    """
+    r = _report(spark, root, as_of)
+    updates = r.proposals_10h.where("final_proposal is not null").select(
+        "campaign", "trigger_text", "threshold", F.rint("final_proposal").cast("bigint").alias("new_threshold")
+    )
+    updates = updates.where("not threshold <=> new_threshold").select("campaign", "trigger_text", "new_threshold").distinct()
+    out = out or run_folder(spark, "trigger_updates")
+    path = dataset_path(out, dt.datetime.combine(r.as_of, REPORT_RUN_TIME).strftime(REPORT_STAMP), "trigger_updates")
+    write_dataset(updates.withColumn("new_trigger_text", with_threshold(F.col("trigger_text"), F.col("new_threshold"))), path)
+    return read_dataset(spark, path)
+
+
+# -- past and nightly runs ---------------------------------------------
+def pacing_history(spark: SparkSession, root: str, out: str | None = None, runs: list[dt.datetime] | None = None) -> DataFrame:
+    """The throttle proposals of past report runs as they stood then, kept by run in one lasting table.
+
+    ``runs`` picks the runs to compute, by default all; other runs in ``out`` stay as they are.
+    """
+    out = out or run_folder(spark, "pacing_history")
+    t = Tables(spark, root)
+    runs = history.past_runs(t.history) if runs is None else sorted(runs)
+    if runs:
+        write_runs(history.PastReports(t, runs).pacing(), runs, f"{out}/pacing")
+    elif read_if_exists(spark, f"{out}/pacing", history.PACING_SCHEMA) is None:
+        return spark.createDataFrame([], history.PACING_SCHEMA)
+    return read_runs(spark, f"{out}/pacing", history.PACING_SCHEMA)
+
+
+def nightly_cycle(spark: SparkSession, root: str, out: str | None = None, nights: int | None = None) -> DataFrame:
+    """Add each night's new hits to the clean hit table and write its report; returns counts for every night so far.
+
+    Goes on after the last finished night in ``out``, for ``nights`` nights or all that are due.
+    """
+    out = out or run_folder(spark, "nightly_cycle")
+    t = Tables(spark, root)
+    if not history.run_nights(t, out, nights) and not history.past_runs(t.history):
+        return spark.createDataFrame([], "run_at timestamp, new_hits bigint, total_hits bigint, totals_rows bigint, guide_rows bigint")
+    return history.night_counts(spark, out)
+
+
+def throttle_effect(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Sessions in the week before and after each throttle change, to learn whether it did what it was meant to."""
+    t, h = _hits(spark, root)
+    return history.throttle_effect(h, t.history, as_of or report_as_of(t.snapshot))
+
+
+PUBLISHED = (
+    "campaign_hits", "monitor_output", "campaign_labels", "custom_targets", "category_presets",
+    "excluded_campaigns", "maxed_out_campaigns", "analyst_notes",
+)
+
+
+def publish_input_tables(spark: SparkSession, root: str, out: str | None = None, database: str = "default") -> DataFrame:
+    """Publish the report's inputs as named tables; returns how many rows each has when read by name.
+
+    Jobs read them with ``catalog:<database>`` as their input folder. The names last as
+    long as the session's catalogue does. A missing hit log, snapshot or label table
+    fails; other missing tables are published empty.
+    """
+    out = out or run_folder(spark, "input_tables")
+    tables = {name: read_table(spark, root, name) for name in PUBLISHED}
+    for name, df in tables.items():
+        df.write.mode("overwrite").option("path", f"{out}/{name}").saveAsTable(f"{database}.{name}")
+    counts = [read_table(spark, f"{CATALOG}{database}", n).agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for n in PUBLISHED]
+    return functools.reduce(DataFrame.union, counts)
+
+
 def write_report(report: PacingReport, out_root: str, stamp: str, fmt: str = "parquet") -> dict[str, str]:
     """Write the four report datasets under ``out_root/stamp``; returns their paths."""
     paths = {}
@@ -617,3 +704,13 @@ def streaming_campaign_totals(
     totals = live.LiveTotals(t.snapshot, t.custom_targets, t.excluded, f"{out}/totals")
     _run_all([live.run_live(counts, ["campaign"], f"{out}/counts", f"{out}/checkpoint", after_batch=totals)])
     return tot.order_totals(live.read_live_totals(spark, f"{out}/counts", f"{out}/totals"))
+
+
+def target_reached_alerts(spark: SparkSession, root: str, out: str | None = None, as_of: dt.date | None = None) -> DataFrame:
+    """When each campaign reached its monthly target, alerted as hits arrive so that it can be stopped in time."""
+    out = out or run_folder(spark, "target_reached_alerts")
+    t = Tables(spark, root)
+    rows = live.LiveTotals(t.snapshot, t.custom_targets, t.excluded, out).base()
+    changes = alerts.arrival_changes(stream_table(spark, root, "campaign_hits"), t.snapshot, as_of or report_as_of(t.snapshot))
+    _run_all([alerts.run_alerts(changes, alerts.open_targets(rows), out)])
+    return live_tables.read_current(spark, f"{out}/alerts", alerts.ALERT_SCHEMA)

@@ -42,6 +42,9 @@ class PacingReport:
     preset wins when both are given. Session counts always come from all hits.
     """
 
+    # What the rows of the tables are matched by.
+    keys: tuple[str, ...] = snap.KEYS
+
     def __init__(
         self,
         tables: Tables,
@@ -89,20 +92,20 @@ class PacingReport:
     def active(self) -> DataFrame:
         """Monitored campaigns with any hit, read off the session rollup when the scan is shared."""
         if self.share_scan:
-            return self.counts.select("campaign")
+            return self.counts.select(*self.keys)
         return hit_ops.active_campaigns(self.hits, self.t.snapshot)
 
     @cached_property
     def targets_current(self) -> DataFrame:
         """The custom monthly target in force per campaign."""
-        return config.custom_targets_current(self.t.custom_targets)
+        return config.custom_targets_current(self.t.custom_targets, self.keys)
 
     @cached_property
     def monitoring(self) -> DataFrame:
         """Unfiltered monitoring rows."""
         return self._keep(
             snap.monitoring_table(
-                self.t.snapshot, self.active, self.targets_current, self.t.excluded, small=self.t.small
+                self.t.snapshot, self.active, self.targets_current, self.t.excluded, self.t.small, self.keys
             )
         )
 
@@ -116,7 +119,7 @@ class PacingReport:
     @cached_property
     def totals(self) -> DataFrame:
         """Campaign totals paired from the filtered monitoring rows."""
-        return tot.campaign_totals(self.rows, self.counts)
+        return tot.campaign_totals(self.rows, self.counts, self.keys)
 
     @cached_property
     def manufacturers(self) -> DataFrame:
@@ -126,7 +129,7 @@ class PacingReport:
     @cached_property
     def notes_current(self) -> DataFrame:
         """The analyst note shown per campaign."""
-        return config.analyst_notes_current(self.t.notes)
+        return config.analyst_notes_current(self.t.notes, self.keys)
 
     # -- proposals -----------------------------------------------------
     @cached_property
@@ -145,7 +148,7 @@ class PacingReport:
     def proposals_10h(self) -> DataFrame:
         """Every proposal step for the 10-hour rows, one row per matching totals row."""
         return prop_ops.proposals(
-            self.rows_10h, self.totals, self.t.maxed_out, self.goal, self.t.small("maxed_out_campaigns")
+            self.rows_10h, self.totals, self.t.maxed_out, self.goal, self.t.small("maxed_out_campaigns"), self.keys
         )
 
     @cached_property
@@ -180,7 +183,7 @@ class PacingReport:
         notes = broadcast_if_small(self.notes_current, small=self.t.small("analyst_notes"))
         return (
             self.proposals_10h.join(makers, "campaign", "left")
-            .join(notes, "campaign", "left")
+            .join(notes, list(self.keys), "left")
             .withColumnRenamed("final_proposal", "proposed_threshold")
         )
 

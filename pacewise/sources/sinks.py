@@ -56,6 +56,43 @@ def row_counts(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet")
     return out
 
 
+# -- tables kept by report run ------------------------------------------
+def run_stamp(run_at: dt.datetime) -> str:
+    """The stamp of a report run, in UTC."""
+    return run_at.astimezone(dt.timezone.utc).strftime(REPORT_STAMP)
+
+
+def write_runs(df: DataFrame, runs: list[dt.datetime], path: str, *partition_by: str) -> None:
+    """Replace the rows of ``runs`` in the lasting table at ``path``; the rows of other runs stay.
+
+    ``df`` has the column ``run_at``. Each run also gets a row that only says it
+    was written, so a run without rows replaces what it had before.
+    """
+    spark = df.sparkSession
+    written = spark.createDataFrame([(r,) for r in runs], "run_at timestamp")
+    utc = F.to_utc_timestamp("run_at", F.current_timezone())
+    rows = df.withColumn("is_row", F.lit(True)).unionByName(written, allowMissingColumns=True)
+    (
+        rows.withColumn("run", F.date_format(utc, "yyyyMMdd_HHmmss"))
+        .hint("rebalance", "run", *partition_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run", *partition_by)
+        .parquet(path)
+    )
+
+
+def read_runs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of every run in a table written by ``write_runs``."""
+    marked = T.StructType(schema.fields + [T.StructField("is_row", T.BooleanType())])
+    return spark.read.schema(marked).parquet(path).where("is_row").select(*schema.names)
+
+
+def rows_by_run(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """``(run_at, name)``: how many rows each run has in a table written by ``write_runs``, also if none."""
+    return spark.read.schema("run_at timestamp, is_row boolean").parquet(path).groupBy("run_at").agg(F.count("is_row").alias(name))
+
+
 # -- commit log -------------------------------------------------------
 # A folder of small JSON files, one appended per committed step. Appends are
 # published atomically by the output committer, so the log never shows a

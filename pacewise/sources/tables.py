@@ -23,6 +23,17 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
+_FORECAST = (
+    ("campaign", _S), ("monitor_name", _S), ("stream_name", _S),
+    ("rate_classification", _S), ("delivery_target", _D),
+    ("delivered_engagements", _L), ("projected_engagements", _D),
+    ("projected_over_under_budget", _D), ("datediffs", _S),
+    ("condition_category", _S), ("total_engagements", _D),
+    ("avg_target_per_month", _D), ("notes", _S), ("subscription_program", _S),
+    ("stream_level_projection", _B), ("rate_level_projection", _B),
+    ("refreshed_at", _TS),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     # One recorded campaign event; replays repeat the whole row.
     "campaign_hits": _schema(
@@ -30,16 +41,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("datekey", _S), ("hit_ts", _TS), ("loaded_at", _TS),
     ),
     # Forecast snapshot: campaign x monitor x stream or rate level.
-    "monitor_output": _schema(
-        ("campaign", _S), ("monitor_name", _S), ("stream_name", _S),
-        ("rate_classification", _S), ("delivery_target", _D),
-        ("delivered_engagements", _L), ("projected_engagements", _D),
-        ("projected_over_under_budget", _D), ("datediffs", _S),
-        ("condition_category", _S), ("total_engagements", _D),
-        ("avg_target_per_month", _D), ("notes", _S), ("subscription_program", _S),
-        ("stream_level_projection", _B), ("rate_level_projection", _B),
-        ("refreshed_at", _TS),
-    ),
+    "monitor_output": _schema(*_FORECAST),
+    # The forecast snapshots that past report runs read.
+    "monitor_history": _schema(("run_at", _TS), *_FORECAST),
     "campaign_labels": _schema(("group_name", _S), ("label_category", _S), ("label_name", _S)),
     "custom_targets": _schema(("campaign", _S), ("custom_target", _D), ("set_at", _TS)),
     "category_presets": _schema(("preset", _S), ("category", _S)),
@@ -49,6 +53,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "geo_lists": _schema(
         ("list_id", _L), ("campaign", _S), ("raw_list", _S), ("created_at", _TS)
     ),
+    "campaign_markets": _schema(("campaign", _S), ("market", _S)),
+    # Hours worked per market and day; a day without a row has none.
+    "business_calendar": _schema(("market", _S), ("day", T.DateType()), ("business_hours", _D)),
 }
 
 
@@ -69,12 +76,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# A root of this form stands for the named tables of a database in the session's catalogue.
+CATALOG = "catalog:"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table and check it against its declared schema; a missing optional table is empty."""
+    """Read one input table and check it against its declared schema; a missing optional table is empty.
+
+    ``root`` is a folder, or ``catalog:<database>`` for tables read by name.
+    """
     try:
-        df = spark.read.parquet(table_path(root, name))
+        if root.startswith(CATALOG):
+            df = spark.table(f"{root.removeprefix(CATALOG)}.{name}")
+        else:
+            df = spark.read.parquet(table_path(root, name))
     except AnalysisException as e:
-        if name in OPTIONAL and "PATH_NOT_FOUND" in str(e):
+        if name in OPTIONAL and e.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
             return spark.createDataFrame([], SCHEMAS[name])
         raise
     check_schema(df.schema, SCHEMAS[name], name)
@@ -96,7 +113,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
 
 # Tables that analysts keep; a deployment without one of them has no such settings.
 OPTIONAL = (
-    "campaign_labels", "custom_targets", "category_presets", "excluded_campaigns", "maxed_out_campaigns", "analyst_notes",
+    "custom_targets", "category_presets", "excluded_campaigns", "maxed_out_campaigns", "analyst_notes",
 )
 
 # Tables small enough, as a rule, to broadcast after a size check.
@@ -185,3 +202,15 @@ class Tables:
     @cached_property
     def geo_lists(self) -> DataFrame:
         return self._read("geo_lists")
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return self._read("monitor_history")
+
+    @cached_property
+    def markets(self) -> DataFrame:
+        return self._read("campaign_markets")
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        return self._read("business_calendar")

@@ -17,6 +17,7 @@ from pacewise.session import build_session
 TABLES = [
     "campaign_hits", "monitor_output", "campaign_labels", "custom_targets", "category_presets",
     "excluded_campaigns", "maxed_out_campaigns", "analyst_notes", "geo_lists",
+    "monitor_history", "campaign_markets", "business_calendar",
 ]
 
 

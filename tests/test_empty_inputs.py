@@ -13,5 +13,7 @@ def test_every_job_handles_empty_tables(spark, scratch):
         if name == "campaign_report_run":
             assert sorted(r.output for r in rows) == ["campaign_totals", "projection_10h", "projection_7d", "quick_guide"]
             assert all(r.row_count == 0 for r in rows)
+        elif name == "publish_input_tables":
+            assert len(rows) == 8 and all(r.row_count == 0 for r in rows)
         else:
             assert rows == [], name
