@@ -264,6 +264,29 @@ def test_stages_remove_rows_whose_ids_are_missing_or_repeated(spark, scratch, mo
     assert left(corpus_pipeline.drop_toxic, (None, words(72, 50) + " vexora vexore"), clean) == [clean]
 
 
+def test_the_pipeline_keeps_all_columns_until_the_last_stage(spark, scratch, monkeypatch):
+    menu = "home | about | contact"
+    texts = [f"{words(900 + i, 60)}\n{menu}" for i in range(12)] + [words(990, 50) + " vexora vexore", words(991, 30) + " " + SHARED, words(905, 60) + f"\n{menu}", None, ""]
+    rows = [(i, t, f"site{i}", len(t or ""), i, i + 1, i + 2, f"k{i}") for i, t in enumerate(texts)]
+    schema = "doc_id bigint, text string, source string, n_chars bigint, row_key int, n_lines int, n_removed int, `row` string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, SHARED)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id bigint, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    model = toxicity.fit([(i % 2, words(i, 60) + " vexora vexore" * (i % 2)) for i in range(300)])
+    monkeypatch.setattr(corpus_pipeline, "fit_toxicity", lambda docs, labels: model)
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch)
+        assert docs.schema == spark.read.parquet(f"{scratch}/documents.parquet").schema, name
+    left = {r.doc_id: r for r in docs.collect()}
+    assert sorted(left) == [*range(12), 15]
+    for i, r in left.items():
+        text = texts[i].replace(f"\n{menu}", "") if 0 < i < 12 else texts[i]
+        assert tuple(r) == (i, text, f"site{i}", text and len(text), i, i + 1, i + 2, f"k{i}")
+    tokens = corpus_pipeline.run(spark, scratch)
+    assert sorted(r.doc_id for r in tokens.collect()) == sorted(left)
+
+
 def test_languages_of_held_out_texts(spark, docs):
     make = lambda seed, parts: " ".join("".join(random.Random(seed * 99 + k).choices(parts, k=3)) for k in range(40))
     parts = {"xa": ["ka", "lo", "mi", "tu"], "xb": ["sch", "er", "ung", "ein"]}
