@@ -7,55 +7,65 @@ their tokens. ``sf_dir`` holds the side tables ``labels`` and ``benchmark``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacewise.llm import bpe, decontaminate, lines, simhash, toxicity
 from pacewise.llm.queries import MIN_SITES, TOXIC_SCORE, fit_toxicity, read_table
-from pacewise.session import run_folder
+from pacewise.operators.joins import broadcast_if_small
+from pacewise.session import ensure_checkpoint_dir, run_folder
 
 
-# The column that tells rows apart while a stage decides, as ids may be null or repeat.
-ROW = "row_key"
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Each row as ``row``, with a ``key`` of its own (ids may be null or repeat), its ``doc_id`` and its ``text``.
 
-
-def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a key for each row, written so that every later read finds the same keys."""
-    folder = run_folder(spark, "keyed")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(folder)
-    return spark.read.parquet(folder)
+    A row read from a file is known by its place there; other rows are written first.
+    """
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at")).alias("key")
+    try:
+        return docs.select(whole, place, "doc_id", "text")
+    except AnalysisException:
+        folder = run_folder(spark, "rows")
+        docs.select(whole).write.parquet(folder)
+        return spark.read.parquet(folder).select("row", place, "row.doc_id", "row.text")
 
 
 def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents but for the rows in ``rejected``."""
-    return keyed.join(rejected.select(ROW), ROW, "left_anti").drop(ROW)
+    """The documents but for the ``key``s in ``rejected``; few of them are sent to the documents, not the other way round."""
+    ensure_checkpoint_dir(keyed.sparkSession)
+    return keyed.join(broadcast_if_small(rejected.checkpoint()), "key", "left_anti").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model trained on the labelled ones doesn't find toxic."""
-    keyed = _with_keys(spark, docs)
-    scored = toxicity.score_toxicity(keyed, fit_toxicity(docs, read_table(spark, sf_dir, "labels")), id_col=ROW)
-    return _without(keyed, scored.where(F.col("score") >= TOXIC_SCORE))
+    keyed = _keyed(spark, docs)
+    scored = toxicity.score_toxicity(keyed, fit_toxicity(docs, read_table(spark, sf_dir, "labels")), id_col="key")
+    return _without(keyed, scored.where(F.col("score") >= TOXIC_SCORE).select("key"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that many sites share."""
-    cleaned = lines.remove_boilerplate(docs, MIN_SITES).withColumn("n_chars", F.length("text").cast("bigint"))
-    return cleaned.select(*docs.columns)
+    """All documents, without the lines that many sites share; ``n_chars`` follows the text."""
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    cleaned = lines.remove_boilerplate(docs.select(whole, "doc_id", "text", "source"), MIN_SITES)
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return cleaned.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies; those without an id come last."""
-    keyed = _with_keys(spark, docs)
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
-    groups = simhash.near_duplicates(keyed.select(place.alias("place"), "text"), words=4, max_bits=4, id_col="place")
-    return _without(keyed, groups.where(f"component_id.{ROW} <> place.{ROW}").select(f"place.{ROW}"))
+    keyed = _keyed(spark, docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key").alias("place")
+    groups = simhash.near_duplicates(keyed.select(place, "text"), words=4, max_bits=4, id_col="place")
+    return _without(keyed, groups.where("component_id.key <> place.key").select("place.key"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    keyed = _with_keys(spark, docs)
-    return _without(keyed, decontaminate.find_passages(keyed, read_table(spark, sf_dir, "benchmark"), id_col=ROW).where("n_hit > 0"))
+    keyed = _keyed(spark, docs)
+    found = decontaminate.find_passages(keyed, read_table(spark, sf_dir, "benchmark"), id_col="key")
+    return _without(keyed, found.where("n_hit > 0").select("key"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
