@@ -1,12 +1,23 @@
-"""Smaller Arrow batches, for work that needs several times the memory of its texts."""
+"""Memory of Python workers: smaller Arrow batches, and what is kept from one task to the next."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import functools
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+
+
+@functools.lru_cache(maxsize=1)
+def remembered[T](build: Callable[[Broadcast], T], shared: Broadcast) -> T:
+    """What ``build`` makes of a broadcast, kept for a worker's next tasks.
+
+    A worker keeps one such thing at a time, so the next operator has the memory of the last one.
+    """
+    return build(shared)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: int = 1, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,6 @@ give repeated results.
 from __future__ import annotations
 
 import base64
-import functools
 import os
 import re
 import sys
@@ -32,7 +31,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacewise.llm.batches import small_batches
+from pacewise.llm.batches import remembered, small_batches
 
 # The split pattern of the public rank files. White space is spelled out as the
 # Unicode property: Python's own class also takes in some control characters.
@@ -243,9 +242,7 @@ class Encoder:
         ]
 
 
-@functools.lru_cache(maxsize=1)
 def _encoder(shared: Broadcast) -> Encoder:
-    """A worker keeps its encoder for all batches that come with the same broadcast."""
     return Encoder(shared.value)
 
 
@@ -257,7 +254,7 @@ def encode(docs: DataFrame, ranks: Ranks, id_col: str = "doc_id", text_col: str
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared)
+        encoder = remembered(_encoder, shared)
         for batch in small_batches(batches):
             packed = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
             offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)

@@ -14,7 +14,6 @@ labelled words.
 
 from __future__ import annotations
 
-import functools
 import re
 import zlib
 from collections.abc import Iterator
@@ -26,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacewise.llm.batches import small_batches
+from pacewise.llm.batches import remembered, small_batches
 
 _PREFIXES = range(3, 9)
 # A-Z become a-z; ASCII other than letters parts words.
@@ -129,9 +128,11 @@ def _signature(text: str) -> int:
     return min((zlib.crc32(b" ".join(words[i : i + 3])) for i in range(max(1, len(words) - 2))), default=0)
 
 
-def fit(sample: list[tuple[int, str]], rounds: int = 80) -> ToxicityModel:
+def fit(sample: list[tuple[int, str]], rounds: int = 80, prior: float = 0.1) -> ToxicityModel:
     """Train on ``(label, text)`` rows, label 1 for toxic. Without both labels every score is low.
 
+    A sample often has more toxic documents than the corpus; scores are probabilities where their share is ``prior``.
+
     Of near copies one is used, as what they share would look telling.
     """
     model = ToxicityModel()
@@ -146,7 +147,10 @@ def fit(sample: list[tuple[int, str]], rounds: int = 80) -> ToxicityModel:
     place: dict[int, int] = {}
     own = [[place.setdefault(f, len(place)) for f in features(w)] for w in number]
     size = len(place)
-    rows = np.array([r + [size] * (width - len(r)) for r in own]).reshape(-1, width)
+    rows = np.array([r + [size] * (width - len(r)) for r in own], np.int32).reshape(-1, width)
+    # Features of one or two documents say nothing about others; without them the model stays small.
+    used = np.bincount(np.concatenate([np.unique(rows[np.unique(d)]) for d in docs]), minlength=size + 1)
+    rows[used[rows] < 3] = size
     lengths = np.array([len(d) for d in docs])
     words = np.concatenate(docs)
     tags = (_label_words([np.unique(d) for d in docs], rows, size, toxic)[words] & np.repeat(toxic, lengths)).astype(float)
@@ -179,10 +183,10 @@ def fit(sample: list[tuple[int, str]], rounds: int = 80) -> ToxicityModel:
     model.moves = np.array([[0.0, extra[1]], [extra[2], extra[3]]])
     p = model.probabilities((weights[rows].sum(axis=1) + extra[0])[words], lengths)
     x = np.log(evidence(p, lengths) + 1e-3)
-    line = np.zeros(2)
+    line, share = np.zeros(2), np.where(toxic, prior / toxic.mean(), (1 - prior) / (1 - toxic.mean()))
     for _ in range(500):
         q = 1 / (1 + np.exp(-np.clip(line[0] * x + line[1], -30, 30)))
-        line += 0.1 * (np.array([((toxic - q) * x).mean(), (toxic - q).mean()]) - 1e-3 * line)
+        line += 0.1 * (np.array([(share * (toxic - q) * x).mean(), (share * (toxic - q)).mean()]) - 1e-3 * line)
     model.slope, model.offset = float(max(line[0], 1e-3)), float(line[1])
     return model
 
@@ -201,13 +205,12 @@ class _Scores(dict):
 
     def __missing__(self, word: bytes) -> float:
         score = self.model.bias + sum(self.model.weights.get(f, 0.0) for f in features(word))
-        if len(self) >= 200_000:
+        if len(self) >= 100_000:
             self.clear()
         self[word] = score
         return score
 
 
-@functools.lru_cache(maxsize=1)
 def _scores(shared: Broadcast) -> _Scores:
     return _Scores(shared.value)
 
@@ -238,8 +241,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     span_type = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, scores = shared.value, _scores(shared)
-        for batch in small_batches(batches, size=16 << 20):
+        model, scores = shared.value, remembered(_scores, shared)
+        for batch in small_batches(batches, size=8 << 20):
             texts = batch.column(1).to_pylist()
             own = [np.array([scores[w] for w in words_of(t)], np.float64) for t in texts]
             lengths = np.array([len(s) for s in own], int)
