@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pacewise.functions.dates import month_bounds, utc_day
 from pacewise.functions.thresholds import with_threshold
-from pacewise.operators import audience, config, forecast, geo, hits as hit_ops, snapshot as snap, totals as tot
+from pacewise.operators import audience, config, forecast, gaps, geo, geo_audit, hits as hit_ops, snapshot as snap, streams, totals as tot, updates
 from pacewise.plans import history, loads
 from pacewise.plans.report import PacingReport, order_guide, order_rows
 from pacewise.session import run_folder, shared_dir
@@ -49,6 +49,8 @@ DEFAULT_CATEGORY = "Oncology"
 LATENESS_HOURS = 24.0
 # Five whole weeks, over which a campaign's recent pace is taken.
 PACE_DAYS = 35
+# Months before the report month that totals are recomputed for.
+BACKFILL_MONTHS = 5
 # Length of the head of the totals sheet.
 TOP_K = 20
 # The daily report run is stamped with the report date at this UTC time.
@@ -252,6 +254,12 @@ def projection_7d(
     return order_rows(snap.monitor_slice(r.rows, snap.MONITOR_7D))
 
 
+def stream_pacing(spark: SparkSession, root: str) -> DataFrame:
+    """Each stream's forecast against its own target, to see which streams make a campaign miss or exceed its goal."""
+    t, h = _hits(spark, root)
+    return streams.stream_pacing(t.snapshot, hit_ops.active_campaigns(h, t.snapshot), t.excluded)
+
+
 def target_disagreements(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Campaigns whose report rows disagree on target or contract, which multiplies their totals."""
     return snap.target_disagreements(_report(spark, root, as_of, share_scan=False, materialize=False).monitoring)
@@ -329,6 +337,12 @@ def audience_overlap(spark: SparkSession, root: str) -> DataFrame:
     return audience.audience_overlap(h, t.snapshot)
 
 
+def delivery_gaps(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Business days on which a monitored campaign delivered nothing, so that a broken trigger is noticed in time."""
+    t, h = _hits(spark, root)
+    return gaps.delivery_gaps(h, t.snapshot, t.markets, t.calendar, as_of or report_as_of(t.snapshot))
+
+
 def mtd_session_curve(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Month-to-date distinct sessions per monitored campaign for each day up to the report date."""
     t, h = _hits(spark, root)
@@ -421,11 +435,12 @@ def top_contract_completion(spark: SparkSession, root: str, as_of: dt.date | Non
 def monthly_totals_backfill(
     spark: SparkSession, root: str, as_of: dt.date | None = None, first: dt.date | None = None
 ) -> DataFrame:
-    """Month completion for every month from that of ``first`` (by default the first hit's) to the report month."""
+    """Month completion for every month from that of ``first`` (by default five months earlier) to the report month."""
     r = _report(spark, root, as_of, share_scan=False)
-    history = hit_ops.monthly_sessions_history(r.hits, r.t.snapshot)
-    first = first or r.hits.agg(F.min("hit_date").alias("d")).first()["d"] or r.as_of
-    return tot.monthly_totals_backfill(r.monitoring, history, month_bounds(first)[0], month_bounds(r.as_of)[0])
+    by_month = hit_ops.monthly_sessions_history(r.hits, r.t.snapshot)
+    month = month_bounds(r.as_of)[0]
+    earlier = dt.date(month.year - (month.month <= BACKFILL_MONTHS), (month.month - BACKFILL_MONTHS - 1) % 12 + 1, 1)
+    return tot.monthly_totals_backfill(r.monitoring, by_month, month_bounds(first)[0] if first else earlier, month)
 
 
 def contract_runout(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
@@ -555,6 +570,22 @@ def nightly_cycle(spark: SparkSession, root: str, out: str | None = None, nights
     return history.night_counts(spark, out)
 
 
+def campaign_updates(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """What changed on each campaign between report runs, so analysts see what was done before they act.
+
+    The current snapshot counts as the run of the report date.
+    """
+    t = Tables(spark, root)
+    runs = history.past_runs(t.history)
+    snapshot = t.snapshot
+    if not snapshot.isEmpty():
+        now = dt.datetime.combine(as_of or report_as_of(snapshot), REPORT_RUN_TIME, dt.timezone.utc)
+        runs.append(now)
+    else:
+        now = None
+    return updates.campaign_updates(t.history.unionByName(snapshot.withColumn("run_at", F.lit(now).cast("timestamp"))), runs)
+
+
 def throttle_effect(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Sessions in the week before and after each throttle change, to learn whether it did what it was meant to."""
     t, h = _hits(spark, root)
@@ -653,6 +684,12 @@ def geo_zip_frequency(spark: SparkSession, root: str) -> DataFrame:
     return geo.geo_zip_frequency(Tables(spark, root).geo_lists)
 
 
+def geo_trigger_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Whether live triggers carry their campaign's newest geo list, to find outdated or missing targeting."""
+    t = Tables(spark, root)
+    return geo_audit.geo_trigger_audit(t.geo_lists, t.snapshot)
+
+
 # -- streaming ---------------------------------------------------------
 def _run_all(queries) -> None:
     for q in queries:
