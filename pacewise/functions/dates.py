@@ -40,13 +40,3 @@ def datekey_range(start: dt.date, end: dt.date, key: Column) -> Column:
 def utc_day(ts: Column) -> Column:
     """UTC calendar day of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
-
-
-def utc_hour(ts: Column) -> Column:
-    """UTC hour of day (0-23) of an instant."""
-    return (F.pmod(F.unix_seconds(ts), F.lit(86400)) / F.lit(3600)).cast("int")
-
-
-def utc_weekday(ts: Column) -> Column:
-    """UTC day of week of an instant, Monday = 0 ... Sunday = 6 (1970-01-01 was a Thursday)."""
-    return F.pmod(F.floor(F.unix_seconds(ts) / F.lit(86400)) + F.lit(3), F.lit(7)).cast("int")

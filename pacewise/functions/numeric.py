@@ -3,8 +3,7 @@
 Two rounding rules are in use. Forecast percentages read from the snapshot
 round halves away from zero; everything computed downstream (reprojections,
 completion percentages, proposals) rounds halves to even. Both scale first
-and round to an integer, so a value such as 2.675 (stored as 2.67499...)
-rounds the way its binary value says.
+and round the product to an integer: 2.675 becomes exactly 267.5, and so 2.68.
 """
 
 from __future__ import annotations

@@ -47,10 +47,10 @@ def arrivals(hits: DataFrame, snapshot: DataFrame) -> DataFrame:
     """First sighting of each session in each calendar month, per monitored campaign."""
     dated = hits.where(F.col("hit_date").isNotNull() & F.col("session_key").isNotNull())
     monitored = semi_join_small(
-        dated.select("campaign", "session_key", "hit_date", "hit_ts"), monitored_campaigns(snapshot), "campaign"
+        dated.select("campaign", "session_key", "hit_date"), monitored_campaigns(snapshot), "campaign"
     )
     return monitored.groupBy("campaign", F.trunc("hit_date", "month").alias("month"), "session_key").agg(
-        F.min("hit_date").alias("first_day"), F.min("hit_ts").alias("first_ts")
+        F.min("hit_date").alias("first_day")
     )
 
 

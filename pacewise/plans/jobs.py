@@ -99,8 +99,8 @@ def hit_log_merge(spark: SparkSession, root: str, out: str | None = None) -> Dat
 def session_state_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Maintain the per-session state table slice by slice; returns the final state."""
     out = out or run_folder(spark, "session_state_merge")
-    current = loads.merge_session_state(spark, Tables(spark, root).hits, f"{out}/state", f"{out}/log")
-    return _written(spark, current, loads.STATE_SCHEMA)
+    loads.merge_session_state(spark, Tables(spark, root).hits, f"{out}/state", f"{out}/log")
+    return loads.read_session_state(spark, f"{out}/state")
 
 
 def snapshot_load(spark: SparkSession, root: str) -> DataFrame:
@@ -657,11 +657,10 @@ def write_geo_expressions(geo_lists: DataFrame, out_root: str, run_ts: dt.dateti
     return path
 
 
-def geo_expressions(spark: SparkSession, root: str) -> DataFrame:
-    """Validate and render every geo list, stamped with the newest list's time; returns what was written."""
-    t = Tables(spark, root)
-    run_ts = t.geo_lists.agg(F.max("created_at").alias("m")).first()["m"] or dt.datetime.now(dt.timezone.utc)
-    return read_dataset(spark, write_geo_expressions(t.geo_lists, run_folder(spark, "geo_expressions"), run_ts))
+def geo_expressions(spark: SparkSession, root: str, out: str | None = None, run_at: dt.datetime | None = None) -> DataFrame:
+    """Validate and render every geo list under the stamp of the run, by default now in UTC; returns what was written."""
+    run_at = run_at or dt.datetime.now(dt.timezone.utc)
+    return read_dataset(spark, write_geo_expressions(Tables(spark, root).geo_lists, out or run_folder(spark, "geo_expressions"), run_at))
 
 
 def geo_tokens(spark: SparkSession, root: str) -> DataFrame:

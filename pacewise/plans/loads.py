@@ -101,16 +101,21 @@ CATCH_UP_DAYS = 7
 SLICED_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("load_day", T.DateType())])
 
 
-def arrival_days(raw: DataFrame) -> list[dt.date]:
-    """The UTC days of ``loaded_at``, in order: one per slice."""
+def _midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+
+
+def arrival_days(raw: DataFrame, after: dt.date | None = None) -> list[dt.date]:
+    """The UTC days of ``loaded_at`` later than ``after``, in order: one per slice. Earlier hits are not read."""
+    if after:
+        raw = raw.where(F.col("loaded_at") >= F.lit(_midnight(after + dt.timedelta(days=1))))
     rows = raw.select(utc_day(F.col("loaded_at")).alias("d")).distinct().orderBy("d").collect()
     return [r["d"] for r in rows]
 
 
 def arrival_slices(raw: DataFrame, days: list[dt.date]) -> DataFrame:
     """The raw rows of the given arrival days, tagged with their slice (``load_day``)."""
-    first = dt.datetime.combine(min(days), dt.time(), dt.timezone.utc)
-    last = dt.datetime.combine(max(days), dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
+    first, last = _midnight(min(days)), _midnight(max(days) + dt.timedelta(days=1))
     window = (F.col("loaded_at") >= F.lit(first)) & (F.col("loaded_at") < F.lit(last))
     return raw.where(window).withColumn("load_day", utc_day(F.col("loaded_at"))).where(F.col("load_day").isin(*days))
 
@@ -122,7 +127,7 @@ def _pending(spark: SparkSession, raw: DataFrame, log_path: str, max_slices: int
     that is never logged: every run merges it anew until a later day exists.
     """
     done = last_step(spark, log_path)
-    days = [d for d in arrival_days(raw) if done is None or d.isoformat() > done]
+    days = arrival_days(raw, dt.date.fromisoformat(done) if done else None)
     closed, latest = days[:-1], days[-1:]
     return [(closed[i : i + max_slices], True) for i in range(0, len(closed), max_slices)] + [(latest, False)] * bool(latest)
 
@@ -137,7 +142,8 @@ def merge_hit_slices(spark: SparkSession, raw: DataFrame, days: list[dt.date], t
     """
     piece = arrival_slices(raw, days)
     # Replays share their arrival time, so all copies of a hit are in one slice.
-    new = clean_hits(piece).withColumn("load_day", utc_day(F.col("loaded_at")))
+    # They are deduplicated once, for the days they touch and for the merge.
+    slices = new = clean_hits(piece).withColumn("load_day", utc_day(F.col("loaded_at"))).persist()
     loaded = read_if_exists(spark, table_path, SLICED_SCHEMA)
     if loaded is not None:
         # Only the day partitions the slices touch can hold one of their hits.
@@ -151,6 +157,7 @@ def merge_hit_slices(spark: SparkSession, raw: DataFrame, days: list[dt.date], t
         .partitionBy("load_day", "hit_date")
         .parquet(table_path)
     )
+    slices.unpersist()
     rejects = piece.select("hit_id", "group_name", "datekey", reject_reason().alias("reason"), "load_day")
     (
         rejects.where(F.col("reason").isNotNull())
@@ -196,35 +203,8 @@ def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
 
 
 # -- session state merge -----------------------------------------------
-STATE_COLUMNS = ["campaign", "session_key", "first_hit_date", "last_hit_date", "hits"]
-
-
-def session_slice_state(clean: DataFrame) -> DataFrame:
-    """Per (campaign, session_key) of clean hits: first and last day, distinct hits."""
-    return (
-        clean.where(F.col("session_key").isNotNull())
-        .groupBy("campaign", "session_key")
-        .agg(
-            F.min("hit_date").alias("first_hit_date"),
-            F.max("hit_date").alias("last_hit_date"),
-            F.count_distinct("hit_id").alias("hits"),
-        )
-    )
-
-
-def upsert_session_state(state: DataFrame, update: DataFrame) -> DataFrame:
-    """Fold a slice's session rows into the state: earliest first day, latest last day, hits added."""
-    keys = ["campaign", "session_key"]
-    u = update.select(*keys, *[F.col(c).alias(f"u_{c}") for c in STATE_COLUMNS[2:]])
-    j = state.join(u, keys, "full_outer")
-    return j.select(
-        *keys,
-        F.least("first_hit_date", "u_first_hit_date").alias("first_hit_date"),
-        F.greatest("last_hit_date", "u_last_hit_date").alias("last_hit_date"),
-        (F.coalesce(F.col("hits"), F.lit(0)) + F.coalesce(F.col("u_hits"), F.lit(0))).cast("bigint").alias("hits"),
-    )
-
-
+# Slices of the state that one job writes when catching up.
+STATE_CATCH_UP_DAYS = 31
 STATE_SCHEMA = T.StructType(
     [
         T.StructField("campaign", T.StringType()),
@@ -236,28 +216,45 @@ STATE_SCHEMA = T.StructType(
 )
 
 
+def session_slice_state(slices: DataFrame) -> DataFrame:
+    """Per slice and (campaign, session_key) of its valid hits: first and last day, distinct hits."""
+    clean = clean_hits(slices).where(F.col("session_key").isNotNull()).withColumn("load_day", utc_day(F.col("loaded_at")))
+    return clean.groupBy("load_day", "campaign", "session_key").agg(
+        F.min("hit_date").alias("first_hit_date"), F.max("hit_date").alias("last_hit_date"), F.count(F.lit(1)).alias("hits")
+    )
+
+
 def merge_session_state(
-    spark: SparkSession, raw: DataFrame, state_path: str, log_path: str, max_slices: int = CATCH_UP_DAYS
-) -> str:
-    """Upsert every arrival slice after the last logged one into the session state.
-
-    Pending slices are folded ``max_slices`` at a time. Each group writes a new state version ``v=<last day>`` from the
-    previous version and is then logged; re-running a group rebuilds the same
-    version. Replays share their arrival time, so a hit_id never spans two
-    slices and hit counts add up exactly. The latest arrival day stays open: its
-    version is built anew from the last finished one by each run. Returns the current version's path.
+    spark: SparkSession, raw: DataFrame, state_path: str, log_path: str, max_slices: int = STATE_CATCH_UP_DAYS
+) -> None:
+    """Bring every arrival slice after the last logged one into the session state.
+
+    Each slice has its own partition of the state and writes nothing else, so a
+    merge costs what arrived and not what is there, and a slice run again replaces
+    its own rows. Replays share their arrival time, so a hit is in one slice only. Slices that
+    are due together are written in one job, ``max_slices`` at most; the latest day stays open.
     """
-    done = last_step(spark, log_path)
-    current = f"{state_path}/v={done}" if done else None
     for group, finished in _pending(spark, raw, log_path, max_slices):
-        update = session_slice_state(clean_hits(arrival_slices(raw, group).drop("load_day")))
-        target = f"{state_path}/v={max(group).isoformat()}"
-        merged = update if current is None else upsert_session_state(spark.read.schema(STATE_SCHEMA).parquet(current), update)
-        merged.write.mode("overwrite").parquet(target)
+        (
+            session_slice_state(arrival_slices(raw, group).drop("load_day"))
+            .hint("rebalance", "load_day")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("load_day")
+            .parquet(state_path)
+        )
         if finished:
             log_step(spark, log_path, *[d.isoformat() for d in group])
-        current = target
-    return current
+
+
+def read_session_state(spark: SparkSession, state_path: str) -> DataFrame:
+    """The state of every session: earliest first day, latest last day and all hits over its slices."""
+    slices = read_if_exists(spark, state_path, T.StructType(STATE_SCHEMA.fields + [T.StructField("load_day", T.DateType())]))
+    if slices is None:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return slices.groupBy("campaign", "session_key").agg(
+        F.min("first_hit_date").alias("first_hit_date"), F.max("last_hit_date").alias("last_hit_date"), F.sum("hits").alias("hits")
+    )
 
 
 # -- forecast snapshot -----------------------------------------------------

@@ -89,18 +89,18 @@ EXPRESSION = """(
         (
                ContainsAny(
                        PatientAnswer("Contact.CityStateZip"),
-                               ", 12345|
-                               , 23456|
-                               , AB|
-                               , CD|
-                               , 01234",
+                               ", 90210|
+                               , 00501|
+                               , MN|
+                               , tx|
+                               , 60614",
                        "|"
                )
         )
 )"""
 
 GEO_CASES = [
-    ("12345,23456,AB,CD,01234", EXPRESSION, None),
+    ("90210,00501,MN,tx,60614", EXPRESSION, None),
     ("ny , ny,ZZ", None, None),
     ("12345,1234,XYZ", None, "1234"),
     ("12345-6789", None, "12345-6789"),

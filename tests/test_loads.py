@@ -77,9 +77,9 @@ def test_hits_that_arrive_later_on_a_merged_day_are_loaded(spark, scratch):
     midday = raw.where(F.col("loaded_at") < F.lit(dt.datetime(2024, 2, 3, 12, tzinfo=UTC)))
     for arrived in (midday, raw):
         loads.merge_hit_log(spark, arrived, f"{scratch}/hits", f"{scratch}/rejects", f"{scratch}/log")
-        state = loads.merge_session_state(spark, arrived, f"{scratch}/state", f"{scratch}/slog")
+        loads.merge_session_state(spark, arrived, f"{scratch}/state", f"{scratch}/slog")
     assert sorted(r.hit_id for r in loads.read_merged(spark, f"{scratch}/hits").collect()) == [1, 2, 3, 6, 7]
-    hits = {(r.campaign, r.session_key): r.hits for r in spark.read.schema(loads.STATE_SCHEMA).parquet(state).collect()}
+    hits = {(r.campaign, r.session_key): r.hits for r in loads.read_session_state(spark, f"{scratch}/state").collect()}
     assert hits == {("A", "s1"): 2, ("A", "s2"): 1, ("A", ""): 1}
 
 
@@ -92,15 +92,18 @@ def test_merge_jobs_equal_the_full_load(spark):
 
 def test_session_state_is_the_same_whatever_the_slice_grouping(spark, scratch):
     raw = Tables(spark, data_dir("odd")).hits
-    one = loads.merge_session_state(spark, raw, f"{scratch}/a", f"{scratch}/alog")
-    grouped = loads.merge_session_state(spark, raw, f"{scratch}/b", f"{scratch}/blog", max_slices=40)
-    again = loads.merge_session_state(spark, raw, f"{scratch}/b", f"{scratch}/blog", max_slices=40)
-
-    def read(path):
-        return rows_of_spark(spark.read.schema(loads.STATE_SCHEMA).parquet(path))
-
-    assert_same_rows(read(grouped), read(one))
-    assert again == grouped
+    loads.merge_session_state(spark, raw.where("loaded_at < timestamp'2023-10-05'"), f"{scratch}/a", f"{scratch}/alog", max_slices=9)
+    loads.merge_session_state(spark, raw, f"{scratch}/a", f"{scratch}/alog", max_slices=400)
+    want = (
+        loads.clean_hits(raw).where("session_key is not null").groupBy("campaign", "session_key")
+        .agg(F.min("hit_date"), F.max("hit_date"), F.count_distinct("hit_id"))
+    )
+    assert_same_rows(rows_of_spark(loads.read_session_state(spark, f"{scratch}/a")), rows_of_spark(want))
+    # Nothing new has arrived, so only the open day is read and written again.
+    before = last_step(spark, f"{scratch}/alog")
+    assert loads.arrival_days(raw, dt.date.fromisoformat(before)) == loads.arrival_days(raw)[-1:]
+    loads.merge_session_state(spark, raw, f"{scratch}/a", f"{scratch}/alog")
+    assert_same_rows(rows_of_spark(loads.read_session_state(spark, f"{scratch}/a")), rows_of_spark(want))
 
 
 def test_snapshot_upsert_ignores_older_refreshes(spark, scratch):
