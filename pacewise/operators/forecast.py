@@ -12,8 +12,8 @@ measure the arrival rate over the trailing five weeks (35 days ending on
 * ``7d, 5w avg``: arrivals per day over all seven days of the week,
   projected over the remaining calendar days;
 * ``10 bizhr, 5w avg``: all arrivals, also those of nights and weekends,
-  spread over the window's business hours (ten on each weekday) and
-  projected over the remaining ones.
+  spread over the window's business hours and projected over the remaining
+  ones. These are the hours of the campaign's market, or ten on each weekday.
 
 projection = month-to-date sessions + rate x remaining units. The ratio to
 the campaign's current delivery target classifies the pace.
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from pacewise.functions.dates import datekey_range, month_bounds
 from pacewise.functions.numeric import nan_to_null, safe_divide
+from pacewise.operators.gaps import with_business_hours
 from pacewise.operators.hits import monitored_campaigns
 from pacewise.operators.joins import semi_join_small
 from pacewise.operators.snapshot import MONITOR_10H, MONITOR_7D
@@ -73,8 +74,24 @@ def _units(monitor: str, as_of: dt.date) -> tuple[str, int, int]:
     raise ValueError(f"no forecast rule for monitor {monitor!r}")
 
 
-def monitor_forecast(hits: DataFrame, snapshot: DataFrame, as_of: dt.date, *monitors: str) -> DataFrame:
-    """Recomputed month-end projection per campaign and monitor of the snapshot, for ``monitors``."""
+def business_hours(snapshot: DataFrame, markets: DataFrame, calendar: DataFrame, as_of: dt.date) -> DataFrame:
+    """``(campaign, window_hours, rest_hours)``: business hours of the trailing window and of the rest of the month."""
+    first, last = as_of - dt.timedelta(days=LOOKBACK_DAYS - 1), month_bounds(as_of)[1]
+    days = monitored_campaigns(snapshot).select("campaign", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+    past = F.col("day") <= F.lit(as_of)
+    return with_business_hours(days, markets, calendar).groupBy("campaign").agg(
+        F.sum(F.when(past, F.col("business_hours")).otherwise(0.0)).alias("window_hours"),
+        F.sum(F.when(past, 0.0).otherwise(F.col("business_hours"))).alias("rest_hours"),
+    )
+
+
+def monitor_forecast(
+    hits: DataFrame, snapshot: DataFrame, as_of: dt.date, *monitors: str, hours: DataFrame | None = None
+) -> DataFrame:
+    """Recomputed month-end projection per campaign and monitor of the snapshot, for ``monitors``.
+
+    ``hours`` is the output of ``business_hours``; without it every weekday has ten.
+    """
     window_start, (month_start, _) = as_of - dt.timedelta(days=LOOKBACK_DAYS - 1), month_bounds(as_of)
     units = {m: _units(m, as_of) for m in monitors}
 
@@ -91,17 +108,23 @@ def monitor_forecast(hits: DataFrame, snapshot: DataFrame, as_of: dt.date, *moni
         F.count(F.when(in_window, 1)).alias("window_arrivals"),
     )
     reported = snapshot.where(F.col("monitor_name").isin(*monitors))
+    if hours is None:
+        hours = reported.select("campaign", *[F.lit(None).cast("double").alias(c) for c in ("window_hours", "rest_hours")]).distinct()
+    by_hour = F.col("monitor_name") == MONITOR_10H
+    window_units = F.coalesce(F.when(by_hour, F.col("window_hours")), of_monitor(1).cast("double"))
+    rest_units = F.coalesce(F.when(by_hour, F.col("rest_hours")), of_monitor(2).cast("double"))
     out = (
         reported.select("campaign", "monitor_name").distinct()
         .join(metrics, "campaign", "left")
         .join(_latest(reported, "delivery_target"), ["campaign", "monitor_name"], "left")
+        .join(hours, "campaign", "left")
         .select(
             "campaign",
             "monitor_name",
             F.coalesce(F.col("mtd_sessions"), F.lit(0)).alias("mtd_sessions"),
-            (F.coalesce(F.col("window_arrivals"), F.lit(0)) / of_monitor(1).cast("double")).alias("rate"),
+            safe_divide(F.coalesce(F.col("window_arrivals"), F.lit(0)), window_units).alias("rate"),
             of_monitor(0).alias("rate_unit"),
-            of_monitor(2).alias("remaining_units"),
+            rest_units.alias("remaining_units"),
             "delivery_target",
         )
         .withColumn("projected_engagements", F.col("mtd_sessions") + F.col("rate") * F.col("remaining_units"))
@@ -118,13 +141,15 @@ def monitor_forecast(hits: DataFrame, snapshot: DataFrame, as_of: dt.date, *moni
     )
 
 
-def forecast_drift(hits: DataFrame, snapshot: DataFrame, as_of: dt.date, monitors=(MONITOR_10H, MONITOR_7D)) -> DataFrame:
+def forecast_drift(
+    hits: DataFrame, snapshot: DataFrame, as_of: dt.date, monitors=(MONITOR_10H, MONITOR_7D), hours: DataFrame | None = None
+) -> DataFrame:
     """Stored against recomputed month-end projection per campaign and monitor.
 
     drift_pct = (recomputed - stored) / stored x 100, rounded to 2 places;
     NULL without a stored projection or when it is 0.
     """
-    recomputed = monitor_forecast(hits, snapshot, as_of, *monitors).withColumnRenamed("projected_engagements", "recomputed_projection")
+    recomputed = monitor_forecast(hits, snapshot, as_of, *monitors, hours=hours).withColumnRenamed("projected_engagements", "recomputed_projection")
     stored = _latest(snapshot, "projected_engagements").withColumnRenamed("projected_engagements", "stored_projection")
     out = recomputed.join(stored, ["campaign", "monitor_name"], "left")
     drift = safe_divide(F.col("recomputed_projection") - F.col("stored_projection"), F.col("stored_projection"))

@@ -369,7 +369,9 @@ def late_hits(spark: SparkSession, root: str) -> DataFrame:
 def monitor_forecast_10h(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """The 10-business-hour month-end projection rebuilt from the hits."""
     t, h = _hits(spark, root)
-    return forecast.monitor_forecast(h, t.snapshot, as_of or report_as_of(t.snapshot), snap.MONITOR_10H)
+    as_of = as_of or report_as_of(t.snapshot)
+    hours = forecast.business_hours(t.snapshot, t.markets, t.calendar, as_of)
+    return forecast.monitor_forecast(h, t.snapshot, as_of, snap.MONITOR_10H, hours=hours)
 
 
 def monitor_forecast_7d(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
@@ -381,7 +383,9 @@ def monitor_forecast_7d(spark: SparkSession, root: str, as_of: dt.date | None =
 def forecast_drift(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Stored month-end projections beside the ones recomputed from the hits, per monitor."""
     t, h = _hits(spark, root)
-    return forecast.forecast_drift(h, t.snapshot, as_of or report_as_of(t.snapshot))
+    as_of = as_of or report_as_of(t.snapshot)
+    hours = forecast.business_hours(t.snapshot, t.markets, t.calendar, as_of)
+    return forecast.forecast_drift(h, t.snapshot, as_of, hours=hours)
 
 
 def forecast_accuracy(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:

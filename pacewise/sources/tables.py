@@ -114,6 +114,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
 # Tables that analysts keep; a deployment without one of them has no such settings.
 OPTIONAL = (
     "custom_targets", "category_presets", "excluded_campaigns", "maxed_out_campaigns", "analyst_notes",
+    "campaign_markets", "business_calendar",
 )
 
 # Tables small enough, as a rule, to broadcast after a size check.

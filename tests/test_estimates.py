@@ -97,3 +97,17 @@ def test_forecast_drift_compares_stored_and_recomputed(spark, scratch):
     assert a.drift_pct == round((a.recomputed_projection - 40.0) / 40.0 * 100, 2)
     b = got["B", MONITOR_10H]
     assert b.stored_projection == 0.0 and b.drift_pct is None
+
+
+def test_business_hours_follow_the_market(spark, scratch):
+    day = dt.date(2024, 2, 16)
+    root = write_tables(
+        spark, scratch,
+        monitor_output=[snap("A"), snap("B"), snap("C")],
+        campaign_hits=[hit(i, c, f"s{i}", dt.date(2024, 2, 14)) for i, c in enumerate("AABBC")],
+        campaign_markets=[("A", "north"), ("B", None)],
+        business_calendar=[("north", day, 0.0), ("north", day, None), ("north", dt.date(2024, 2, 17), 5.0), ("south", day, 1.0)],
+    )
+    got = {r.campaign: (r.remaining_units, r.rate) for r in jobs.monitor_forecast_10h(spark, root, as_of=dt.date(2024, 2, 15)).collect()}
+    # Ten weekdays are left from the 16th to the 29th; the north has the first one off and works half a Saturday.
+    assert got == {"A": (95.0, 2 / 250), "B": (100.0, 2 / 250), "C": (100.0, 1 / 250)}

@@ -166,6 +166,6 @@ def test_a_missing_label_table_fails_and_missing_settings_are_empty(spark, scrat
         if name != "campaign_labels":
             spark.createDataFrame([], SCHEMAS[name]).write.parquet(table_path(f"{scratch}/b", name))
     counts = {r.table_name: r.row_count for r in jobs.publish_input_tables(spark, f"{scratch}/a", out=f"{scratch}/named").collect()}
-    assert set(OPTIONAL) < set(counts) and set(counts.values()) == {0}
+    assert set(OPTIONAL) & set(jobs.PUBLISHED) < set(counts) and set(counts.values()) == {0}
     with pytest.raises(Exception, match="campaign_labels"):
         jobs.publish_input_tables(spark, f"{scratch}/b", out=f"{scratch}/named")
