@@ -11,7 +11,7 @@ Only built-in column expressions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacewise.session import ensure_checkpoint_dir
@@ -21,9 +21,10 @@ SKETCH_SIZE, MARGIN = 10, 0.15
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFrame:
-    """``(id, site, line)`` of every line that is not blank; ``line`` is its hash."""
-    lines = docs.select(F.col(id_col).alias("id"), F.col(site_col).cast("string").alias("site"), F.explode(F.split(F.col(text_col), "\n", -1)).alias("text"))
-    return lines.where(F.trim("text") != "").select("id", "site", F.xxhash64("text").alias("line"))
+    """``(id, site, of_text, at, line)`` of every line that is not blank: hashes of the text and the line, and the line's place."""
+    text = F.col(text_col)
+    lines = docs.select(F.col(id_col).alias("id"), F.col(site_col).cast("string").alias("site"), F.xxhash64(text).alias("of_text"), F.posexplode(F.split(text, "\n", -1)).alias("at", "text"))
+    return lines.where(F.trim("text") != "").select("id", "site", "of_text", "at", F.xxhash64("text").alias("line"))
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -46,6 +47,16 @@ def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return spread.where(sure).select("line", "first_id").union(spread.join(exact, "line", "left_semi").select("line", "first_id"))
 
 
+def _without_places(items: str, places: str) -> Column:
+    """``items`` without those at the ascending ``places``: the stretches between them, put together."""
+
+    def stretch(i: Column) -> Column:
+        start = F.coalesce(F.get(places, i - 1) + 1, F.lit(0))
+        return F.slice(items, start + 1, F.coalesce(F.get(places, i), F.size(items)) - start)
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(places)), stretch))
+
+
 def remove_boilerplate(docs: DataFrame, min_sites: int, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source") -> DataFrame:
     """``docs`` with the boilerplate lines taken out of ``text_col``.
 
@@ -56,15 +67,16 @@ def remove_boilerplate(docs: DataFrame, min_sites: int, id_col: str = "doc_id",
     ensure_checkpoint_dir(docs.sparkSession)
     lines = _lines(docs, id_col, text_col, site_col)
     boilerplate = boilerplate_lines(lines, min_sites)
+    # Equal texts lose the same lines, so rows without an id need no group in common.
     gone = (
         lines.join(boilerplate, "line").where(~F.col("id").eqNullSafe(F.col("first_id")))
-        .groupBy(F.col("id").alias("of_id")).agg(F.collect_set("line").alias("gone"))
+        .groupBy(F.col("id").alias("of_id"), "of_text").agg(F.sort_array(F.collect_set("at")).alias("gone"))
     )
     # The row travels as one column, so its names cannot clash with those used here.
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), F.split(F.col(text_col), "\n", -1).alias("before"))
-    rows = rows.join(gone, F.col("id").eqNullSafe(F.col("of_id")), "left")
-    kept = F.when(F.col("gone").isNull(), F.col("before")).otherwise(F.filter("before", lambda x: ~F.array_contains("gone", F.xxhash64(x))))
-    rows = rows.withColumn("kept", kept)
-    added = {text_col: F.array_join("kept", "\n"), "n_lines": F.coalesce(F.size("before"), F.lit(0)), "n_removed": F.coalesce(F.size("before") - F.size("kept"), F.lit(0))}
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("own_text"))
+    rows = rows.join(gone, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("own_text") == F.col("of_text")), "left")
+    rows = rows.withColumn("before", F.split(F.col(f"row.`{text_col}`"), "\n", -1))
+    rows = rows.withColumn("kept", F.when(F.col("gone").isNull(), F.col("before")).otherwise(_without_places("before", "gone")))
+    added = {text_col: F.array_join("kept", "\n"), "n_lines": F.coalesce(F.size("before"), F.lit(0)), "n_removed": F.coalesce(F.size("gone"), F.lit(0))}
     names = [*docs.columns, *(c for c in ("n_lines", "n_removed") if c not in docs.columns)]
     return rows.select(*[added.get(c, F.col(f"row.`{c}`")).alias(c) for c in names])
