@@ -2,10 +2,10 @@
 
 A fingerprint has 64 bits; two documents are near copies if their
 fingerprints differ in at most ``max_bits`` of them. The bits are cut into a
-ring of ``max_bits + 2`` segments. If the whole ring differs in at most
+ring of ``max_bits + equal`` segments. If the whole ring differs in at most
 ``max_bits`` bits, then
 
-* at least two segments are equal, which gives the join keys, and
+* at least ``equal`` segments are equal, which gives the join keys, and
 * from some segment on, every chain of consecutive segments stays within its
   proportional share of the budget (a chain of ``k`` of ``m`` segments
   differs in at most ``k * max_bits / m`` bits). Such a chain starts at an
@@ -13,6 +13,8 @@ ring of ``max_bits + 2`` segments. If the whole ring differs in at most
   from the key's own segments.
 
 Most chance candidates fail the chain check before the full distance is taken.
+More equal segments make more and longer keys: ``equal`` grows with the number of
+fingerprints, so that few of them share a key by chance.
 
 A key that very many fingerprints share (a large family of near copies) would
 give a square of pairs. The fingerprints of such keys are linked through what
@@ -75,9 +77,16 @@ def fingerprints(docs: DataFrame, words: int, id_col: str = "doc_id", text_col:
     return source.mapInArrow(run, f"id {kind}, fingerprint bigint").withColumnRenamed("id", id_col)
 
 
-def _segments(max_bits: int) -> list[int]:
-    """The bit masks of the ring's segments, as signed 64-bit integers."""
-    m = max_bits + 2
+def equal_segments(rows: int, max_bits: int) -> int:
+    """How many segments a key needs so that ``rows`` fingerprints rarely share one by chance."""
+    equal = 2
+    while equal < 5 and 64 * equal // (max_bits + equal) < rows.bit_length():
+        equal += 1
+    return equal
+
+
+def _segments(m: int) -> list[int]:
+    """The bit masks of a ring's ``m`` segments, as signed 64-bit integers."""
     edges = [64 * i // m for i in range(m + 1)]
     masks = [((1 << (b - a)) - 1) << a for a, b in zip(edges, edges[1:])]
     return [x - (1 << 64) if x >> 63 else x for x in masks]
@@ -92,31 +101,35 @@ def _chain_from(start: int, difference: Column, masks: list[int], max_bits: int)
     return within
 
 
-def links(prints: DataFrame, max_bits: int, crowd: int = 2000) -> DataFrame:
+def links(prints: DataFrame, max_bits: int, crowd: int = 2000, equal: int | None = None) -> DataFrame:
     """Links ``(a, b)`` that join the distinct fingerprints within ``max_bits`` of each other.
 
     ``prints`` has one distinct column ``fingerprint``. All pairs are given,
     except among the fingerprints of a key that more than ``crowd`` of them
-    share: those get enough links to reach each other.
+    share: those get enough links to reach each other. ``equal`` is the number of
+    segments in a key, by default what the number of fingerprints asks for.
     """
-    masks = _segments(max_bits)
-    pairs = list(combinations(range(len(masks)), 2))
-    keys = F.array(*[F.struct(F.lit(i).alias("pair"), F.col("fingerprint").bitwiseAND(F.lit(masks[a] | masks[b])).alias("bits")) for i, (a, b) in enumerate(pairs)])
+    equal = equal or equal_segments(prints.count(), max_bits)
+    masks = _segments(max_bits + equal)
+    # "choice" is the number of the segments chosen for a key.
+    choices = list(combinations(range(len(masks)), equal))
+    keys = F.array(*[F.struct(F.lit(i).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(sum(masks[s] for s in c))).alias("bits")) for i, c in enumerate(choices)])
     keyed = prints.select("fingerprint", F.explode(keys).alias("key")).select("fingerprint", "key.*")
-    crowded = keyed.groupBy("pair", "bits").count().where(F.col("count") > crowd).select("pair", "bits").checkpoint()
-    spread = keyed.join(crowded, ["pair", "bits"], "left_anti")
+    crowded = keyed.groupBy("choice", "bits").count().where(F.col("count") > crowd).select("choice", "bits").checkpoint()
+    spread = keyed.join(crowded, ["choice", "bits"], "left_anti")
     left, right = spread.withColumnRenamed("fingerprint", "a"), spread.withColumnRenamed("fingerprint", "b")
     difference = F.col("a").bitwiseXOR(F.col("b"))
     chains = F.lit(False)
-    for i, (x, y) in enumerate(pairs):
-        chains |= (left["pair"] == i) & (_chain_from(x, difference, masks, max_bits) | _chain_from(y, difference, masks, max_bits))
+    for start in range(len(masks)):
+        with_start = [i for i, c in enumerate(choices) if start in c]
+        chains |= left["choice"].isin(with_start) & _chain_from(start, difference, masks, max_bits)
     near = (
-        left.join(right, (left["pair"] == right["pair"]) & (left["bits"] == right["bits"]) & (F.col("a") < F.col("b")) & chains & (F.bit_count(difference) <= max_bits))
+        left.join(right, (left["choice"] == right["choice"]) & (left["bits"] == right["bits"]) & (F.col("a") < F.col("b")) & chains & (F.bit_count(difference) <= max_bits))
         .select("a", "b")
     )
     if crowded.isEmpty():
         return near
-    dense = keyed.join(crowded, ["pair", "bits"], "left_semi").select("fingerprint").distinct()
+    dense = keyed.join(crowded, ["choice", "bits"], "left_semi").select("fingerprint").distinct()
     return near.union(links_between(dense, max_bits))
 
 
