@@ -109,7 +109,7 @@ def balanced_shards(docs: DataFrame, shards: int, overhead: int = 16, id_col: st
     shared = F.broadcast(placed.where("heavy is null").select("bucket", F.col("shard").alias("common")))
     sharded = rows.join(alone, "grp", "left").join(shared, "bucket", "left").withColumn("shard", F.coalesce("own", "common"))
     # Numbering a whole shard in one task would not scale: number cells of it, and add the rows of the cells before.
-    sharded = sharded.withColumn("cell", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+    sharded = sharded.withColumn("cell", F.pmod(F.xxhash64("id", "grp"), F.lit(buckets)).cast("int"))
     counts = sharded.groupBy("shard", "cell").count()
     before = counts.select("shard", "cell", (F.sum("count").over(Window.partitionBy("shard").orderBy("cell")) - F.col("count")).alias("before"))
     within = F.row_number().over(Window.partitionBy("shard", "cell").orderBy("id", "size", "text_crc32"))
