@@ -74,19 +74,24 @@ def groups(prints, max_bits):
 
 
 @pytest.mark.parametrize("crowd", [2000, 3])
-@pytest.mark.parametrize("max_bits", [3, 4])
-def test_simhash_links_reach_what_all_pairs_reach(spark, crowd, max_bits):
+@pytest.mark.parametrize("max_bits,equal", [(3, None), (4, None), (4, 3), (4, 5)])
+def test_simhash_links_reach_what_all_pairs_reach(spark, crowd, max_bits, equal):
     rng = random.Random(max_bits)
     prints = {rng.getrandbits(64) - 2**63 for _ in range(12)}
     for p in list(prints):
         for _ in range(4):
             p ^= sum(1 << b for b in rng.sample(range(63), rng.randint(1, 4)))
             prints.add(p)
-    links = simhash.links(spark.createDataFrame([(p,) for p in prints], "fingerprint bigint"), max_bits, crowd)
+    links = simhash.links(spark.createDataFrame([(p,) for p in prints], "fingerprint bigint"), max_bits, crowd, equal)
     found = {r.node: r.root for r in simhash.connected_components(links).collect()}
     assert {p: found.get(p, p) for p in prints} == groups(sorted(prints), max_bits)
 
 
+def test_keys_grow_with_the_number_of_fingerprints():
+    sizes = [simhash.equal_segments(10**n, 4) for n in (0, 6, 7, 9, 12)]
+    assert sizes == [2, 2, 3, 4, 5]
+
+
 def test_near_duplicates_of_odd_rows(spark, docs):
     got = collected(simhash.near_duplicates(docs, 4, 4))
     assert len(got) == docs.count()
@@ -104,6 +109,27 @@ def test_boilerplate_goes_from_all_documents_but_the_first(spark, docs):
     assert {i: r.text for i, r in collected(unchanged).items()} == {i: r.text for i, r in collected(docs).items()}
 
 
+def test_boilerplate_equals_a_plain_count(spark):
+    rng = random.Random(9)
+    pool = [f"shared line {i}" for i in range(60)] + ["", "  ", "é"]
+    # Lines lie on 1 to 40 sites; some rows have no id or no site, and some rows repeat.
+    texts = ["\n".join(rng.choices(pool, weights=range(1, 64), k=rng.randint(0, 12))) for _ in range(160)]
+    rows = [(i if i % 9 else None, t, f"site{i % 40}" if i % 7 else None) for i, t in enumerate(texts)] + [(3, texts[3], "site3"), (3, "another text", "site3"), (None, texts[9], None)]
+    sites, first = {}, {}
+    for i, t, site in rows:
+        for line in filter(str.strip, t.split("\n")):
+            sites.setdefault(line, set()).update({site} - {None})
+            first[line] = min(first.get(line, 10**9), 10**9 if i is None else i)
+    for min_sites in (3, 12, 30):
+        want = []
+        for i, t, _ in rows:
+            kept = [x for x in t.split("\n") if len(sites.get(x, ())) < min_sites or i == first[x]]
+            want.append((str(i), "\n".join(kept), t.count("\n") + 1, t.count("\n") + 1 - len(kept)))
+        got = lines.remove_boilerplate(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), min_sites)
+        assert sorted((str(r.doc_id), r.text, r.n_lines, r.n_removed) for r in got.collect()) == sorted(want)
+    assert {len(s) >= 12 for s in sites.values()} == {True, False}
+
+
 def test_decontamination_equals_a_plain_search(spark, docs):
     items = [(1, SHARED), (2, "WORD"), (3, None), (4, " .. "), (5, words(1, 4000)[900:1100])]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
