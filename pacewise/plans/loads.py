@@ -135,26 +135,26 @@ def _pending(spark: SparkSession, raw: DataFrame, log_path: str, max_slices: int
 def merge_hit_slices(spark: SparkSession, raw: DataFrame, days: list[dt.date], table_path: str, rejects_path: str) -> None:
     """Merge the slices of ``days`` into the clean table by hit_id; known hit_ids stay as they are.
 
-    Each slice owns the ``load_day=<day>`` partitions and they are replaced
-    with dynamic partition overwrite, so re-running slices after a failure
-    rewrites exactly what they wrote before. Hits already loaded by other
-    slices are removed with an anti-join on (hit_date, hit_id).
+    Each slice owns the ``load_day=<day>`` partitions of the hit days it touches,
+    and they are replaced with dynamic partition overwrite, so re-running slices
+    after a failure rewrites exactly what they wrote before. Hits already loaded
+    by other slices are removed with an anti-join on (hit_date, hit_id). Only the
+    folders of the touched hit days are listed and read, however long the table is.
     """
     piece = arrival_slices(raw, days)
     # Replays share their arrival time, so all copies of a hit are in one slice.
     # They are deduplicated once, for the days they touch and for the merge.
     slices = new = clean_hits(piece).withColumn("load_day", utc_day(F.col("loaded_at"))).persist()
-    loaded = read_if_exists(spark, table_path, SLICED_SCHEMA)
+    touched = ",".join(r["hit_date"].isoformat() for r in new.select("hit_date").distinct().collect())
+    loaded = read_if_exists(spark, f"{table_path}/hit_date={{{touched}}}", SLICED_SCHEMA, base=table_path)
     if loaded is not None:
-        # Only the day partitions the slices touch can hold one of their hits.
-        touched = [r["hit_date"] for r in new.select("hit_date").distinct().collect()]
-        others = loaded.where(F.col("hit_date").isin(*touched) & ~F.col("load_day").isin(*days))
+        others = loaded.where(~F.col("load_day").isin(*days))
         new = new.join(others.select("hit_date", "hit_id"), ["hit_date", "hit_id"], "left_anti")
     (
         by_day(new.select(*CLEAN_COLUMNS, "load_day"), "load_day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_day", "hit_date")
+        .partitionBy("hit_date", "load_day")
         .parquet(table_path)
     )
     slices.unpersist()

@@ -102,14 +102,23 @@ _LOG_SCHEMA = T.StructType([T.StructField("step", T.StringType()), T.StructField
 
 def log_step(spark: SparkSession, log_path: str, *steps: str) -> None:
     """Record that ``steps`` are committed, in one appended file."""
-    now = dt.datetime.now(dt.timezone.utc)
-    spark.createDataFrame([(s, now) for s in steps], _LOG_SCHEMA).coalesce(1).write.mode("append").json(log_path)
+    # Literals need no Python worker, so a nightly run pays little for its entry.
+    entries = spark.range(0, 1, numPartitions=1).select(
+        F.explode(F.array(*map(F.lit, steps))).alias("step"), F.current_timestamp().alias("at")
+    )
+    entries.write.mode("append").json(log_path)
+
 
+def read_if_exists(
+    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", base: str | None = None
+) -> DataFrame | None:
+    """The dataset at ``path``, or None when nothing has been written there yet.
 
-def read_if_exists(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame | None:
-    """The dataset at ``path``, or None when nothing has been written there yet."""
+    ``base`` is the folder of the whole table when ``path`` names some of its partitions.
+    """
+    reader = spark.read.schema(schema).format(fmt)
     try:
-        return spark.read.schema(schema).format(fmt).load(path)
+        return (reader.option("basePath", base) if base else reader).load(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e):
             return None

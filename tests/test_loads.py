@@ -72,6 +72,21 @@ def test_merge_resumes_and_reruns_change_nothing(spark, scratch):
     assert_same_rows(rows_of_spark(loads.read_rejects(spark, rejects)), rows_of_spark(loads.rejected_hits(raw)))
 
 
+def test_a_known_hit_stays_and_a_slice_may_hold_only_bad_rows(spark, scratch):
+    day, (first, again, last) = dt.date(2024, 2, 1), (dt.datetime(2024, 2, d, 9, tzinfo=UTC) for d in (1, 2, 3))
+    rows = [
+        hit(1, "A", "s1", day, first, first),
+        hit(1, "A", "s1", day, first, again),
+        hit(2, "A", "s2", day, first, again),
+        hit(3, None, "s3", day, first, last),
+    ]
+    raw = spark.createDataFrame(rows, Tables(spark, data_dir("sf0.001")).hits.schema)
+    loads.merge_hit_log(spark, raw, f"{scratch}/hits", f"{scratch}/rejects", f"{scratch}/log", max_slices=1)
+    merged = loads.read_merged(spark, f"{scratch}/hits").select("hit_id", F.dayofmonth("loaded_at")).collect()
+    assert sorted(map(tuple, merged)) == [(1, 1), (2, 2)]
+    assert [r.hit_id for r in loads.read_rejects(spark, f"{scratch}/rejects").collect()] == [3]
+
+
 def test_hits_that_arrive_later_on_a_merged_day_are_loaded(spark, scratch):
     raw = spark.createDataFrame(_arrivals(), Tables(spark, data_dir("sf0.001")).hits.schema)
     midday = raw.where(F.col("loaded_at") < F.lit(dt.datetime(2024, 2, 3, 12, tzinfo=UTC)))
