@@ -751,6 +751,6 @@ def target_reached_alerts(spark: SparkSession, root: str, out: str | None = None
     out = out or run_folder(spark, "target_reached_alerts")
     t = Tables(spark, root)
     rows = live.LiveTotals(t.snapshot, t.custom_targets, t.excluded, out).base()
-    changes = alerts.arrival_changes(stream_table(spark, root, "campaign_hits"), t.snapshot, as_of or report_as_of(t.snapshot))
-    _run_all([alerts.run_alerts(changes, alerts.open_targets(rows), out)])
+    arrivals = alerts.month_arrivals(stream_table(spark, root, "campaign_hits"), t.snapshot, as_of or report_as_of(t.snapshot))
+    _run_all([alerts.run_alerts(arrivals, alerts.open_targets(rows), out)])
     return live_tables.read_current(spark, f"{out}/alerts", alerts.ALERT_SCHEMA)

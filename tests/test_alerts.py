@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pacewise.plans import jobs
-from pacewise.streaming.alerts import sessions_needed
+from pacewise.sources.tables import Tables, stream_table
+from pacewise.streaming.alerts import first_arrival_changes, month_arrivals, sessions_needed
 from tests.tables import hit, snap, write_tables
 
 
@@ -56,3 +57,19 @@ def test_alert_times_do_not_depend_on_the_pieces(spark, scratch, pieces, shuffle
                 first.setdefault(r[2], r[5])
         want.append((campaign, float(target), sorted(first.values())[target - 1]))
     assert sorted((r.campaign, r.monthly_target, r.reached_at.astimezone(dt.timezone.utc)) for r in got.collect()) == want
+
+
+def test_only_new_sessions_and_earlier_arrivals_are_news(spark):
+    schema = "campaign string, session_key string, arrived bigint"
+    known = spark.createDataFrame([("A", "later", 5), ("A", "same", 5), ("A", "moved", 9), ("A", "moved", 7), ("B", "new", 1)], schema)
+    firsts = spark.createDataFrame([("A", "later", 6), ("A", "same", 5), ("A", "moved", 3), ("A", "new", 4)], schema)
+    columns = ["session_key", "arrived", "replaced"]
+    assert sorted(map(tuple, first_arrival_changes(firsts, known).select(columns).collect())) == [("moved", 3, 7), ("new", 4, None)]
+    assert first_arrival_changes(firsts, None).where("replaced is null").count() == 4
+
+
+def test_sessions_are_not_handed_to_python_one_by_one(spark, scratch, capsys):
+    root = write_tables(spark, f"{scratch}/in", monitor_output=[snap("A")], campaign_hits=[hit(1, "A", "s", dt.date(2024, 2, 3))])
+    month_arrivals(stream_table(spark, root, "campaign_hits"), Tables(spark, root).snapshot, dt.date(2024, 2, 15)).explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "Python" not in plan and "Pandas" not in plan
