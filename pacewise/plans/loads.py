@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 
 from pacewise.functions.dates import datekey_is_valid, datekey_to_date, utc_day
 from pacewise.operators.snapshot import latest_refresh, snapshot_typed
+from pacewise.session import run_folder
 from pacewise.sources.sinks import last_step, log_step, read_if_exists
 from pacewise.sources.tables import SCHEMAS, check_schema
 
@@ -55,11 +57,16 @@ def clean_hits(raw: DataFrame) -> DataFrame:
     campaigns or days; partial aggregation drops replays before the shuffle.
     """
     valid = raw.where(F.col("group_name").isNotNull() & datekey_is_valid(F.col("datekey")))
+    return _one_per_hit(valid.withColumn("hit_date", datekey_to_date(F.col("datekey"))))
+
+
+def _one_per_hit(valid: DataFrame) -> DataFrame:
+    """The clean rows of valid raw rows that have their ``hit_date``."""
     return valid.dropDuplicates(["hit_id"]).select(
         "hit_id",
         F.col("group_name").alias("campaign"),
         F.col("portal_session_key").alias("session_key"),
-        datekey_to_date(F.col("datekey")).alias("hit_date"),
+        "hit_date",
         "hit_ts",
         "loaded_at",
     )
@@ -114,26 +121,45 @@ def arrival_days(raw: DataFrame, after: dt.date | None = None) -> list[dt.date]:
 
 
 def arrival_slices(raw: DataFrame, days: list[dt.date]) -> DataFrame:
-    """The raw rows of the given arrival days, tagged with their slice (``load_day``)."""
+    """The raw rows of the given arrival days with their slice (``load_day``), ``hit_date`` and reject ``reason``."""
     first, last = _midnight(min(days)), _midnight(max(days) + dt.timedelta(days=1))
     window = (F.col("loaded_at") >= F.lit(first)) & (F.col("loaded_at") < F.lit(last))
-    return raw.where(window).withColumn("load_day", utc_day(F.col("loaded_at"))).where(F.col("load_day").isin(*days))
+    rows = raw.where(window).withColumn("load_day", utc_day(F.col("loaded_at"))).where(F.col("load_day").isin(*days))
+    return rows.withColumns({"hit_date": datekey_to_date(F.col("datekey")), "reason": reject_reason()})
 
 
-def _pending(spark: SparkSession, raw: DataFrame, log_path: str, max_slices: int) -> list[tuple[list[dt.date], bool]]:
-    """Arrival days after the last logged one, in groups of ``max_slices``, and whether each group is finished.
+def _pending(
+    spark: SparkSession, raw: DataFrame, log_path: str, max_slices: int
+) -> Iterator[tuple[list[dt.date], bool, DataFrame]]:
+    """Arrival days after the last logged one, in groups of ``max_slices``: the days, whether they are finished, their rows.
 
     More hits may still arrive on the latest day, so it is a group by itself
     that is never logged: every run merges it anew until a later day exists.
+    The rows of all groups are split by day in one pass, so the hit log is not
+    searched again for each group, in whatever order its files hold the days.
     """
     done = last_step(spark, log_path)
     days = arrival_days(raw, dt.date.fromisoformat(done) if done else None)
+    if not days:
+        return
     closed, latest = days[:-1], days[-1:]
-    return [(closed[i : i + max_slices], True) for i in range(0, len(closed), max_slices)] + [(latest, False)] * bool(latest)
+    path = run_folder(spark, "arrival_slices")
+    slices = arrival_slices(raw, days)
+    slices.hint("rebalance", "load_day").write.partitionBy("load_day").parquet(path)
+    staged = spark.read.schema(slices.schema).parquet(path)
+    for group in [closed[i : i + max_slices] for i in range(0, len(closed), max_slices)] + [latest]:
+        yield group, group is not latest, staged.where(F.col("load_day").isin(*group))
+    # Everything is merged: empty the folder written above.
+    spark.range(0).write.mode("overwrite").parquet(path)
 
 
 def merge_hit_slices(spark: SparkSession, raw: DataFrame, days: list[dt.date], table_path: str, rejects_path: str) -> None:
-    """Merge the slices of ``days`` into the clean table by hit_id; known hit_ids stay as they are.
+    """Merge the slices of ``days`` into the clean table by hit_id; known hit_ids stay as they are."""
+    _merge_slices(spark, arrival_slices(raw, days), days, table_path, rejects_path)
+
+
+def _merge_slices(spark: SparkSession, slices: DataFrame, days: list[dt.date], table_path: str, rejects_path: str) -> None:
+    """Merge ``slices``, the rows of ``days`` as ``arrival_slices`` gives them.
 
     Each slice owns the ``load_day=<day>`` partitions of the hit days it touches,
     and they are replaced with dynamic partition overwrite, so re-running slices
@@ -141,15 +167,15 @@ def merge_hit_slices(spark: SparkSession, raw: DataFrame, days: list[dt.date], t
     by other slices are removed with an anti-join on (hit_date, hit_id). Only the
     folders of the touched hit days are listed and read, however long the table is.
     """
-    piece = arrival_slices(raw, days)
+    valid = slices.where("reason is null")
+    touched = ",".join(r["hit_date"].isoformat() for r in valid.select("hit_date").distinct().collect())
     # Replays share their arrival time, so all copies of a hit are in one slice.
-    # They are deduplicated once, for the days they touch and for the merge.
-    slices = new = clean_hits(piece).withColumn("load_day", utc_day(F.col("loaded_at"))).persist()
-    touched = ",".join(r["hit_date"].isoformat() for r in new.select("hit_date").distinct().collect())
+    new = _one_per_hit(valid).withColumn("load_day", utc_day(F.col("loaded_at")))
     loaded = read_if_exists(spark, f"{table_path}/hit_date={{{touched}}}", SLICED_SCHEMA, base=table_path)
     if loaded is not None:
-        others = loaded.where(~F.col("load_day").isin(*days))
-        new = new.join(others.select("hit_date", "hit_id"), ["hit_date", "hit_id"], "left_anti")
+        others = loaded.where(~F.col("load_day").isin(*days)).selectExpr("hit_id as known_id", "hit_date as known_date")
+        # Deduplication has dealt the rows by hit_id; with the date as a second key they would be shuffled again.
+        new = new.join(others, F.expr("hit_id = known_id and datediff(hit_date, known_date) = 0"), "left_anti")
     (
         by_day(new.select(*CLEAN_COLUMNS, "load_day"), "load_day")
         .write.mode("overwrite")
@@ -157,10 +183,9 @@ def merge_hit_slices(spark: SparkSession, raw: DataFrame, days: list[dt.date], t
         .partitionBy("hit_date", "load_day")
         .parquet(table_path)
     )
-    slices.unpersist()
-    rejects = piece.select("hit_id", "group_name", "datekey", reject_reason().alias("reason"), "load_day")
     (
-        rejects.where(F.col("reason").isNotNull())
+        slices.where("reason is not null")
+        .select(*REJECT_COLUMNS, "load_day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_day")
@@ -184,8 +209,8 @@ def merge_hit_log(
     """
     check_schema(raw.schema, SCHEMAS["campaign_hits"], "campaign_hits")
     merged = []
-    for group, finished in _pending(spark, raw, log_path, max_slices):
-        merge_hit_slices(spark, raw, group, table_path, rejects_path)
+    for group, finished, rows in _pending(spark, raw, log_path, max_slices):
+        _merge_slices(spark, rows, group, table_path, rejects_path)
         if finished:
             log_step(spark, log_path, *[day.isoformat() for day in group])
         merged.extend(group)
@@ -234,9 +259,9 @@ def merge_session_state(
     its own rows. Replays share their arrival time, so a hit is in one slice only. Slices that
     are due together are written in one job, ``max_slices`` at most; the latest day stays open.
     """
-    for group, finished in _pending(spark, raw, log_path, max_slices):
+    for group, finished, rows in _pending(spark, raw, log_path, max_slices):
         (
-            session_slice_state(arrival_slices(raw, group).drop("load_day"))
+            session_slice_state(rows)
             .hint("rebalance", "load_day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -98,6 +98,24 @@ def test_hits_that_arrive_later_on_a_merged_day_are_loaded(spark, scratch):
     assert hits == {("A", "s1"): 2, ("A", "s2"): 1, ("A", ""): 1}
 
 
+def test_a_catch_up_reads_the_hit_log_twice_however_many_slices_are_due(spark, scratch):
+    start = dt.datetime(2024, 2, 1, 9, tzinfo=UTC)
+    rows = [hit(i, "A", f"s{i}", dt.date(2024, 2, 1), start, start + dt.timedelta(days=i)) for i in range(8)]
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            seen.add(b.num_rows)
+            yield b
+
+    schema = Tables(spark, data_dir("sf0.001")).hits.schema
+    raw = spark.createDataFrame(rows, schema).mapInArrow(counted, schema)
+    loads.merge_hit_log(spark, raw, f"{scratch}/hits", f"{scratch}/rejects", f"{scratch}/log", max_slices=1)
+    # Once for the arrival days and once to split the rows by day.
+    assert seen.value == 2 * len(rows)
+    assert sorted(r.hit_id for r in loads.read_merged(spark, f"{scratch}/hits").collect()) == list(range(8))
+
+
 def test_merge_jobs_equal_the_full_load(spark):
     root = data_dir("odd")
     want = rows_of_spark(jobs.hit_log_load(spark, root))
